@@ -183,7 +183,10 @@ def satellite_load(
 
     Only the key, digest and load time of stored rows are read.
     """
-    rows = stage.select(*columns).dropDuplicates([hk, ts, diff])
+    # The payload is a function of (key, load time, digest), so a distinct over
+    # the selected columns drops exactly the repeated tuples, as a hash
+    # aggregate with map-side combine.
+    rows = stage.select(*columns).distinct()
     order = Window.partitionBy(hk).orderBy(F.col(ts), F.col(diff))
     prev: Column = F.lag(diff).over(order)
     if existing is not None:

@@ -1,6 +1,6 @@
 """Stages and raw-vault datasets of the order warehouse.
 
-``load_rows(name, stages, existing)`` returns what a load inserts into one
+``raw_vault_rows(name, stage, existing)`` returns what a load inserts into one
 incremental dataset (or the whole content of a rebuilt one). With every
 batch staged and no stored rows it returns the dataset's full content, which
 equals loading the batches one after another.
@@ -97,7 +97,7 @@ def sat_rows(name: str, stage: StageLookup, existing=None) -> DataFrame:
         rows = valid_keys(rows, first_key, -1)
     if spec.rebuilt:
         # No history: every distinct payload of each key in the newest batch.
-        return newest_batch(rows, "load_ts").select(*spec.columns).dropDuplicates([spec.hk, spec.diff])
+        return newest_batch(rows, "load_ts").select(*spec.columns).distinct()
     return loaders.satellite_load(rows, spec.hk, spec.diff, spec.columns,
                                   existing=_existing(existing, name))
 
