@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hubsat.operators.current import PRESENT, SOFT_DELETED, latest_single
-from hubsat.operators.profiling import BATCH_BROADCAST_ROWS, next_batches
-from hubsat.operators.util import broadcast_if_bounded
+from hubsat.operators.profiling import with_next_batch
 
 NEW = "NEW"
 CHANGED = "CHANGED"
@@ -27,17 +26,13 @@ def change_events(stage: DataFrame, key: str, diff: str, ts: str = "load_ts") ->
     same key and digest one batch earlier, so no set is ever collected.
     """
     versions = stage.where(F.col(key).isNotNull()).select(key, ts, diff).distinct()
-    batches = broadcast_if_bounded(
-        next_batches(stage, ts).select(F.col(ts).alias("_b"), F.col("_next_ts").alias("_next")),
-        BATCH_BROADCAST_ROWS,
-    )
     present = versions.groupBy(key, ts).agg(F.count(F.lit(1)).alias("payloads"))
-    present = present.join(batches, F.col(ts) == F.col("_b")).drop("_b")
+    present = with_next_batch(present, ts, times_from=stage).withColumnRenamed("_next_ts", "_next")
     first = present.groupBy(key).agg(F.min(ts).alias("_first"))
     # Payloads shared with the previous batch: this batch's digest joined to
     # the same key and digest at the batch before it.
-    earlier = versions.join(batches, F.col(ts) == F.col("_b")).select(
-        key, diff, F.col("_next").alias(ts)
+    earlier = with_next_batch(versions, ts, times_from=stage).select(
+        key, diff, F.col("_next_ts").alias(ts)
     )
     common = versions.join(earlier, [key, ts, diff]).groupBy(key, ts).agg(
         F.count(F.lit(1)).alias("_common")

@@ -129,8 +129,15 @@ def bdv_customer_actual(table: TableLookup) -> DataFrame:
     )
 
 
+GEOGRAPHY = "_geography"
+
+
 def geography(table: TableLookup) -> DataFrame:
-    """Nation and region names keyed by nation number, broadcast when proven small."""
+    """Nation and region names keyed by nation number, broadcast when proven small.
+
+    Lookups that memoize datasets serve this under ``GEOGRAPHY``, so the size
+    check runs once per run.
+    """
     geo = table("bdv_nation_region_actual").select(
         F.col("nation_nk").alias("_nation_nk"), "nation_name", "region_name"
     )

@@ -17,15 +17,22 @@ from hubsat.functions.dates import (
     iso_day_of_week,
 )
 from hubsat.operators.current import PRESENT
-from hubsat.plans.business_vault import TableLookup, geography
+from hubsat.plans.business_vault import GEOGRAPHY, TableLookup, geography
 
 AMOUNT = DecimalType(38, 6)
 
 
+def _geography(table: TableLookup) -> DataFrame:
+    try:
+        return table(GEOGRAPHY)
+    except KeyError:
+        return geography(table)
+
+
 def dim_customer(table: TableLookup) -> DataFrame:
     """Present customers with nation and region names; a nation linked to two regions gives two rows."""
     rows = table("bdv_customer_actual").where(F.col("customer_status") == PRESENT)
-    rows = rows.join(geography(table), F.col("c_nationkey") == F.col("_nation_nk"), "left")
+    rows = rows.join(_geography(table), F.col("c_nationkey") == F.col("_nation_nk"), "left")
     return rows.select(
         "customer_hk", "customer_nk",
         F.col("c_name").alias("customer_name"),
@@ -40,7 +47,7 @@ def dim_customer(table: TableLookup) -> DataFrame:
 
 def dim_supplier(table: TableLookup) -> DataFrame:
     rows = table("bdv_supplier_actual")
-    rows = rows.join(geography(table), F.col("s_nationkey") == F.col("_nation_nk"), "left")
+    rows = rows.join(_geography(table), F.col("s_nationkey") == F.col("_nation_nk"), "left")
     return rows.select(
         "supplier_hk", "supplier_nk",
         F.col("s_name").alias("supplier_name"),

@@ -18,7 +18,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,16 +89,23 @@ class VaultStore:
 
     def stage_batch(self, feeds: Mapping[str, DataFrame]) -> None:
         """Stage one batch of every feed and store it, replacing the previous batch."""
-        for spec in STAGES.values():
-            sink_table(stage_feed(feeds[spec.feed], spec), self.path(spec.name))
+        _in_parallel([
+            (lambda spec=spec: sink_table(stage_feed(feeds[spec.feed], spec), self.path(spec.name)))
+            for spec in STAGES.values()
+        ])
 
     def load_incremental(self, names: Iterable[str] = INCREMENTAL) -> None:
-        """Append the rows each incremental dataset lacks, in dependency order."""
-        wanted = set(names)
-        for name in INCREMENTAL:
-            if name not in wanted:
-                continue
-            sink_append(self.insert_rows(name), self.path(name))
+        """Append the rows each incremental dataset lacks, in dependency order.
+
+        Only the customer-nation link reads another vault table (the nation
+        hub), so every other dataset loads concurrently first.
+        """
+        wanted = [n for n in INCREMENTAL if n in set(names)]
+        for phase in _phases(wanted, INCREMENTAL_AFTER):
+            _in_parallel([
+                (lambda name=name: sink_append(self.insert_rows(name), self.path(name)))
+                for name in phase
+            ])
 
     def insert_rows(self, name: str) -> DataFrame:
         """What loading the staged batch would insert into ``name`` now."""
@@ -107,16 +115,28 @@ class VaultStore:
         return raw_vault_rows(name, self.table, existing, hub_nation)
 
     def rebuild(self) -> None:
-        """Rebuild the line-item hub and satellite from the staged batch, then the marts."""
-        for name in REBUILT_VAULT:
-            sink_table(raw_vault_rows(name, self.table), self.path(name))
-        sink_table(marts.dim_date(self.spark, self.calendar_start, self.calendar_days),
-                   self.path("dim_date"))
-        for name in ("dim_customer", "dim_supplier", "dim_part"):
-            sink_table(marts.MART_BUILDERS[name](self.table), self.path(name))
-        sink_table(marts.fact_lineitem(self.table, self.calendar_start, self.calendar_days),
-                   self.path("fact_lineitem"), sort_within=["order_date_key"])
-        sink_table(marts.fact_line_item_summary(self.table), self.path("fact_line_item_summary"))
+        """Rebuild the line-item hub and satellite from the staged batch, then the marts.
+
+        Dimensions and the rebuilt line-item tables are independent; the facts
+        read them, so they follow.
+        """
+        first = [
+            (lambda name=name: sink_table(raw_vault_rows(name, self.table), self.path(name)))
+            for name in REBUILT_VAULT
+        ]
+        first.append(lambda: sink_table(
+            marts.dim_date(self.spark, self.calendar_start, self.calendar_days), self.path("dim_date")))
+        first += [
+            (lambda name=name: sink_table(marts.MART_BUILDERS[name](self.table), self.path(name)))
+            for name in ("dim_customer", "dim_supplier", "dim_part")
+        ]
+        _in_parallel(first)
+        _in_parallel([
+            lambda: sink_table(marts.fact_lineitem(self.table, self.calendar_start, self.calendar_days),
+                               self.path("fact_lineitem"), sort_within=["order_date_key"]),
+            lambda: sink_table(marts.fact_line_item_summary(self.table),
+                               self.path("fact_line_item_summary")),
+        ])
 
     def load_batch(self, feeds: Mapping[str, DataFrame], batch_ts) -> None:
         """Load one batch of every feed: stage, append to the vault, rebuild marts."""
@@ -137,16 +157,45 @@ class VaultStore:
             newest[name] = df.join(F.broadcast(newest_ts), F.col(SNAPSHOT_TS) == F.col("_t"),
                                    "left_semi")
         self.stage_batch(newest)
-        for name in INCREMENTAL:
+
+        def replace(name: str) -> None:
             hub_nation = self.read("hub_nation") if name == "link_customer_nation" else None
             sink_table(raw_vault_rows(name, self.table, None, hub_nation), self.path(name))
+
+        for phase in _phases(list(INCREMENTAL), INCREMENTAL_AFTER):
+            _in_parallel([(lambda name=name: replace(name)) for name in phase])
         self.rebuild()
 
     # ------------------------------------------------------------- audits
 
     def row_counts(self, names: Sequence[str] = VAULT_AND_MARTS) -> dict[str, int]:
         """Row count of each dataset (stored tables count from file metadata)."""
-        return {name: self.table(name).count() for name in names}
+        names = list(names)
+        counts = _in_parallel([(lambda name=name: self.table(name).count()) for name in names])
+        return dict(zip(names, counts))
+
+
+# Datasets that read other vault tables during a load, and what they read.
+INCREMENTAL_AFTER = {"link_customer_nation": ("hub_nation",)}
+# Concurrent Spark jobs a load submits; each is small, so overlapping them
+# hides per-job scheduling latency without oversubscribing the cluster.
+PARALLEL_JOBS = 8
+
+
+def _phases(names: Sequence[str], after: Mapping[str, Sequence[str]]) -> list[list[str]]:
+    """Split ``names`` into phases so each dataset follows what it reads."""
+    first = [n for n in names if n not in after]
+    later = [n for n in names if n in after]
+    return [p for p in (first, later) if p]
+
+
+def _in_parallel(tasks: Sequence[Callable[[], object]]) -> list:
+    """Run independent Spark actions from a thread pool; re-raise the first error."""
+    if len(tasks) == 1:
+        return [tasks[0]()]
+    with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
 
 
 def all_batch_times(feeds: Mapping[str, DataFrame]) -> list:

@@ -11,16 +11,16 @@ dataset twice uses the same DataFrame and Spark can reuse its exchanges.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hubsat.functions.dates import DEFAULT_CALENDAR_DAYS, DEFAULT_CALENDAR_START
 from hubsat.plans import marts
-from hubsat.plans.business_vault import BUILDERS
+from hubsat.plans.business_vault import BUILDERS, GEOGRAPHY, geography
 from hubsat.plans.model import BUSINESS_VAULT, INCREMENTAL, REBUILT_VAULT, STAGES
 from hubsat.plans.raw_vault import raw_vault_rows, stage_feed, valid_key_view
-from hubsat.sources.feeds import read_feeds
+from hubsat.sources.feeds import read_feed
 
 VALID_VIEWS = {s.valid_view: s for s in STAGES.values()}
 
@@ -31,19 +31,26 @@ class LazyVault:
     def __init__(
         self,
         spark: SparkSession,
-        feeds: Mapping[str, DataFrame],
+        feeds: Mapping[str, DataFrame] | Callable[[str], DataFrame],
         calendar_start: dt.date = DEFAULT_CALENDAR_START,
         calendar_days: int = DEFAULT_CALENDAR_DAYS,
     ):
         self.spark = spark
-        self.feeds = dict(feeds)
+        self._feed = feeds.__getitem__ if isinstance(feeds, Mapping) else feeds
+        self._feeds: dict[str, DataFrame] = {}
         self.calendar_start = calendar_start
         self.calendar_days = calendar_days
         self._memo: dict[str, DataFrame] = {}
 
     @classmethod
     def from_source(cls, spark: SparkSession, source_dir: str, **kwargs) -> LazyVault:
-        return cls(spark, read_feeds(spark, source_dir), **kwargs)
+        """Feeds are opened on first use, so a query reads only the feeds it needs."""
+        return cls(spark, lambda name: read_feed(spark, source_dir, name), **kwargs)
+
+    def feed(self, name: str) -> DataFrame:
+        if name not in self._feeds:
+            self._feeds[name] = self._feed(name)
+        return self._feeds[name]
 
     def table(self, name: str) -> DataFrame:
         if name not in self._memo:
@@ -55,7 +62,7 @@ class LazyVault:
     def _build(self, name: str) -> DataFrame:
         if name in STAGES:
             spec = STAGES[name]
-            return stage_feed(self.feeds[spec.feed], spec)
+            return stage_feed(self.feed(spec.feed), spec)
         if name in VALID_VIEWS:
             spec = VALID_VIEWS[name]
             return valid_key_view(self.table(spec.name), spec)
@@ -64,6 +71,8 @@ class LazyVault:
             return raw_vault_rows(name, self.table, None, hub_nation)
         if name in BUSINESS_VAULT:
             return BUILDERS[name](self.table)
+        if name == GEOGRAPHY:
+            return geography(self.table)
         if name == "dim_date":
             return marts.dim_date(self.spark, self.calendar_start, self.calendar_days)
         if name == "fact_lineitem":

@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hubsat.operators.profiling import BATCH_BROADCAST_ROWS, late_flag, next_batches
+from hubsat.operators.profiling import late_flag, with_next_batch
 from hubsat.operators.quality import union_all
-from hubsat.operators.util import broadcast_if_bounded
 from hubsat.sources.schemas import FEEDS
 from hubsat.streaming.feeds import batch_folder_writer, read_emitted, read_feed_stream
 
@@ -67,15 +66,8 @@ def landing_report(spark: SparkSession, out_dir: str) -> DataFrame:
         F.min("first_landed_ts").alias("first_landed_ts"),
         F.max("last_landed_ts").alias("last_landed_ts"),
     )
-    batches = counts.select("table_name", "snapshot_ts").distinct()
-    nxt = union_all(
-        next_batches(batches.where(F.col("table_name") == t), "snapshot_ts")
-        .select(F.lit(t).alias("table_name"), "snapshot_ts", "_next_ts")
-        for t in [f.table for f in FEEDS.values()]
-    )
-    nxt = broadcast_if_bounded(nxt, BATCH_BROADCAST_ROWS)
     return (
-        counts.join(nxt, ["table_name", "snapshot_ts"])
+        with_next_batch(counts, "snapshot_ts", by=["table_name"])
         .groupBy("table_name", "snapshot_ts")
         .agg(
             F.sum("rows").cast("long").alias("rows"),
