@@ -42,8 +42,7 @@ def presence_status(tracking: DataFrame, hk: str, load_date: str = "load_date")
 
     ``PRESENT`` when the key was seen in the newest load of all, else
     ``SOFT DELETED``. The two newest sightings per key come from a top-2
-    window; the newest load of all is a one-row aggregate joined on a
-    constant, broadcast because it is exactly one row.
+    window; the newest load of all is a scalar subquery, computed once.
     """
     order = Window.partitionBy(hk).orderBy(F.col(load_date).desc())
     top2 = (
@@ -55,18 +54,14 @@ def presence_status(tracking: DataFrame, hk: str, load_date: str = "load_date")
         F.max(load_date).alias("last_seen_date"),
         F.max(F.when(F.col("_row") == 2, F.col(load_date))).alias("previous_load_date"),
     )
-    newest = tracking.agg(F.max(load_date).alias("_newest")).select(F.lit(1).alias("_one"), "_newest")
-    status = (
-        per_key.withColumn("_one", F.lit(1))
-        .join(F.broadcast(newest), "_one")
-        .select(
-            hk,
-            F.when(F.col("last_seen_date") == F.col("_newest"), F.lit(PRESENT))
-            .otherwise(F.lit(SOFT_DELETED))
-            .alias("customer_status"),
-            "last_seen_date",
-            "previous_load_date",
-        )
+    newest = tracking.agg(F.max(load_date)).scalar()
+    status = per_key.select(
+        hk,
+        F.when(F.col("last_seen_date") == newest, F.lit(PRESENT))
+        .otherwise(F.lit(SOFT_DELETED))
+        .alias("customer_status"),
+        "last_seen_date",
+        "previous_load_date",
     )
     return status
 

@@ -84,16 +84,12 @@ def as_of_state(
     versions = latest_single(sat.where(F.col(ts) <= cutoff), hk, ts, diff).select(hk, *payload)
     seen = tracking.where(F.col(load_date) <= cutoff)
     last = seen.groupBy(hk).agg(F.max(load_date).alias("last_seen_date"))
-    newest = seen.agg(F.max(load_date).alias("_newest")).select(F.lit(1).alias("_one"), "_newest")
-    status = (
-        last.withColumn("_one", F.lit(1))
-        .join(F.broadcast(newest), "_one")
-        .select(
-            hk,
-            F.when(F.col("last_seen_date") == F.col("_newest"), F.lit(PRESENT))
-            .otherwise(F.lit(SOFT_DELETED)).alias("customer_status"),
-            "last_seen_date",
-        )
+    newest = seen.agg(F.max(load_date)).scalar()
+    status = last.select(
+        hk,
+        F.when(F.col("last_seen_date") == newest, F.lit(PRESENT))
+        .otherwise(F.lit(SOFT_DELETED)).alias("customer_status"),
+        "last_seen_date",
     )
     return versions.join(status, hk, "left")
 

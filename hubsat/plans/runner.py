@@ -36,7 +36,7 @@ from hubsat.plans.model import (
     VAULT_AND_MARTS,
 )
 from hubsat.plans.raw_vault import raw_vault_rows, stage_feed, valid_key_view
-from hubsat.sources.feeds import only_batch
+from hubsat.sources.feeds import newest_batch, only_batch
 from hubsat.sources.schemas import SNAPSHOT_TS
 from hubsat.sources.sinks import read_table, scratch_folder, sink_append, sink_table
 
@@ -151,12 +151,7 @@ class VaultStore:
 
     def full_refresh(self, feeds: Mapping[str, DataFrame]) -> None:
         """Replace every stored table with a load of each feed's newest batch alone."""
-        newest = {}
-        for name, df in feeds.items():
-            newest_ts = df.agg(F.max(SNAPSHOT_TS).alias("_t"))
-            newest[name] = df.join(F.broadcast(newest_ts), F.col(SNAPSHOT_TS) == F.col("_t"),
-                                   "left_semi")
-        self.stage_batch(newest)
+        self.stage_batch({name: newest_batch(df) for name, df in feeds.items()})
 
         def replace(name: str) -> None:
             hub_nation = self.read("hub_nation") if name == "link_customer_nation" else None

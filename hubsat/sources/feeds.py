@@ -62,9 +62,8 @@ def only_batch(feed_df: DataFrame, batch_ts) -> DataFrame:
 
 
 def newest_batch(feed_df: DataFrame, ts: str = SNAPSHOT_TS) -> DataFrame:
-    """Rows of the greatest batch time, as a lazy semi-join on one broadcast value."""
-    newest = feed_df.agg(F.max(ts).alias("_newest_ts"))
-    return feed_df.join(F.broadcast(newest), F.col(ts) == F.col("_newest_ts"), "left_semi")
+    """Rows of the greatest batch time; the greatest time is a scalar subquery."""
+    return feed_df.where(F.col(ts) == feed_df.agg(F.max(ts)).scalar())
 
 
 __all__ = [
