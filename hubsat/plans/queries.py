@@ -53,6 +53,20 @@ def stage_nation(spark, source_dir): return dataset(spark, source_dir, "stage_na
 def stage_region(spark, source_dir): return dataset(spark, source_dir, "stage_region")
 
 
+# ------------------------------------------------------ valid-key views
+# Stage rows whose first key is present and (except nation and region) not
+# the -1 placeholder: the input of the standard satellites.
+
+def stg_customer_valid_keys(spark, source_dir): return dataset(spark, source_dir, "stg_customer_valid_keys")
+def stg_orders_valid_keys(spark, source_dir): return dataset(spark, source_dir, "stg_orders_valid_keys")
+def stg_lineitem_valid_keys(spark, source_dir): return dataset(spark, source_dir, "stg_lineitem_valid_keys")
+def stg_part_valid_keys(spark, source_dir): return dataset(spark, source_dir, "stg_part_valid_keys")
+def stg_supplier_valid_keys(spark, source_dir): return dataset(spark, source_dir, "stg_supplier_valid_keys")
+def stg_partsupp_valid_keys(spark, source_dir): return dataset(spark, source_dir, "stg_partsupp_valid_keys")
+def stg_nation_valid_keys(spark, source_dir): return dataset(spark, source_dir, "stg_nation_valid_keys")
+def stg_region_valid_keys(spark, source_dir): return dataset(spark, source_dir, "stg_region_valid_keys")
+
+
 # -------------------------------------------------------------------- hubs
 
 def hub_customer(spark, source_dir): return dataset(spark, source_dir, "hub_customer")
