@@ -22,7 +22,6 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hubsat.functions.dates import DEFAULT_CALENDAR_DAYS, DEFAULT_CALENDAR_START
 from hubsat.plans import marts
@@ -138,16 +137,23 @@ class VaultStore:
                                self.path("fact_line_item_summary")),
         ])
 
-    def load_batch(self, feeds: Mapping[str, DataFrame], batch_ts) -> None:
+    def load_batch(self, feeds: Mapping[str, DataFrame], batch_ts, rebuild: bool = True) -> None:
         """Load one batch of every feed: stage, append to the vault, rebuild marts."""
         self.stage_batch({n: only_batch(df, batch_ts) for n, df in feeds.items()})
         self.load_incremental()
-        self.rebuild()
+        if rebuild:
+            self.rebuild()
 
     def backfill(self, feeds: Mapping[str, DataFrame], batch_times: Sequence) -> None:
-        """Load the given batches one after another, oldest first."""
-        for ts in sorted(batch_times):
-            self.load_batch(feeds, ts)
+        """Load the given batches one after another, oldest first.
+
+        Each load appends to the vault from the state the previous one left;
+        the rebuilt tables and marts depend only on the newest batch and the
+        vault, so they are rebuilt once, after the last load.
+        """
+        ordered = sorted(batch_times)
+        for i, ts in enumerate(ordered):
+            self.load_batch(feeds, ts, rebuild=i == len(ordered) - 1)
 
     def full_refresh(self, feeds: Mapping[str, DataFrame]) -> None:
         """Replace every stored table with a load of each feed's newest batch alone."""

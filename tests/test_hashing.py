@@ -1,4 +1,4 @@
-"""Digest contract: fixed vectors, NULL handling and escaping."""
+"""Digest rules: fixed vectors, NULL handling and escaping."""
 
 from __future__ import annotations
 

@@ -14,6 +14,7 @@ from hubsat.plans.model import STAGES
 from hubsat.plans.raw_vault import stage_feed
 from hubsat.sources.schemas import FEEDS
 
+# Made-up line items for the test.
 LINES = [
     # order, line, part, supp, qty, price, discount, tax, flag, status, date
     (1001, 1, 1, 1, "10", "100", "0.05", "0", "N", "O", dt.date(2025, 1, 1)),
