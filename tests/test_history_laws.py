@@ -115,7 +115,7 @@ def stored_odd(spark):
     return feeds, store
 
 
-@pytest.mark.parametrize("name", [n for n in INCREMENTAL if n != "sat_customer_status"])
+@pytest.mark.parametrize("name", list(INCREMENTAL))
 def test_batch_by_batch_equals_all_at_once(spark, stored_odd, name):
     _, store = stored_odd
     lazy = LazyVault.from_source(spark, data_dir("odd")).table(name)
