@@ -12,6 +12,15 @@ DEFAULT_CALENDAR_START = dt.date(2020, 1, 1)
 DEFAULT_CALENDAR_DAYS = 365 * 6
 
 
+def timestamp_ntz_lit(value: dt.datetime) -> Column:
+    """A timestamp-without-zone literal with the same wall-clock time as ``value``.
+
+    Built from text, so neither the Python process's zone nor the session's
+    zone shifts it (a plain ``lit(datetime)`` is a zoned timestamp).
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def date_key(col: Column) -> Column:
     """The ``yyyymmdd`` integer of a date."""
     return (F.year(col) * 10000 + F.month(col) * 100 + F.dayofmonth(col)).cast("int")

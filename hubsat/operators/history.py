@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hubsat.functions.dates import timestamp_ntz_lit
 from hubsat.operators.current import PRESENT, SOFT_DELETED, latest_single
 from hubsat.operators.profiling import with_next_batch
 
@@ -80,7 +81,7 @@ def as_of_state(
     Only rows stored at or before ``as_of`` count; the predicate is on the
     stored load time, so stored tables partitioned by load time are pruned.
     """
-    cutoff = F.lit(as_of).cast("timestamp_ntz")
+    cutoff = timestamp_ntz_lit(as_of)
     versions = latest_single(sat.where(F.col(ts) <= cutoff), hk, ts, diff).select(hk, *payload)
     seen = tracking.where(F.col(load_date) <= cutoff)
     last = seen.groupBy(hk).agg(F.max(load_date).alias("last_seen_date"))
@@ -113,7 +114,7 @@ def point_in_time(
     no cross join: the batch rows come from exploding the load calendar, which
     has one entry per load.
     """
-    times = F.array(*[F.lit(t).cast("timestamp_ntz") for t in sorted(batch_times)])
+    times = F.array(*[timestamp_ntz_lit(t) for t in sorted(batch_times)])
     keys = [hk] + ([nk] if nk else [])
     grid = hub.select(*keys, F.explode(F.filter(times, lambda t: t >= F.col(first_seen))).alias("_t"))
     parts = [grid.select(hk, *([nk] if nk else []), "_t", F.lit(1).alias("_kind"),

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hubsat.functions.dates import timestamp_ntz_lit
 from hubsat.sources.schemas import FEEDS, LANDED_TS, SNAPSHOT_TS, Feed
 
 
@@ -58,7 +59,7 @@ def batch_times(feed_df: DataFrame) -> list:
 
 def only_batch(feed_df: DataFrame, batch_ts) -> DataFrame:
     """Rows of one snapshot; the predicate reaches the Parquet scan."""
-    return feed_df.where(F.col(SNAPSHOT_TS) == F.lit(batch_ts))
+    return feed_df.where(F.col(SNAPSHOT_TS) == timestamp_ntz_lit(batch_ts))
 
 
 def newest_batch(feed_df: DataFrame, ts: str = SNAPSHOT_TS) -> DataFrame:
