@@ -66,6 +66,11 @@ def hash_key(df: DataFrame | None, cols: Sequence[str]) -> Column:
     return F.when(any_present, _digest(df, cols))
 
 
+def link_hash_key(df: DataFrame | None, parent_hks: Sequence[str]) -> Column:
+    """Digest of a relationship: its parents' hash keys, in order."""
+    return hash_key(df, parent_hks)
+
+
 def constant_digest(text: str) -> Column:
     """MD5 of a fixed label, folded to a literal by the optimizer."""
     return F.md5(F.lit(text))

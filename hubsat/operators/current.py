@@ -67,5 +67,26 @@ def presence_status(tracking: DataFrame, hk: str, load_date: str = "load_date")
 
 
 def current_view(parent: DataFrame, latest: DataFrame, hk: str, how: str = "left") -> DataFrame:
-    """Parent rows with their current attributes; missing versions give NULLs."""
+    """Parent rows with their current attributes; missing versions give NULLs.
+
+    ``latest`` is already partitioned by the hash key (it comes out of a
+    window over it), so only the parent side is shuffled for the join.
+    """
     return parent.join(latest, hk, how)
+
+
+def key_lookup(
+    facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, take: str | list[str],
+) -> DataFrame:
+    """Swap a natural key for a dimension's key: a left join, NULL when absent.
+
+    One row per match, so a dimension that repeats a natural key multiplies
+    the fact rows, as a join does. Only the join key and the taken columns of
+    the dimension are read, and Spark sizes the join at runtime (adaptive
+    execution broadcasts a dimension that turns out small and splits skewed
+    partitions of a hot key).
+    """
+    taken = [take] if isinstance(take, str) else list(take)
+    side = dim.select(F.col(dim_key).alias(f"_lookup_{dim_key}"), *taken)
+    joined = facts.join(side, F.col(fact_key) == F.col(f"_lookup_{dim_key}"), "left")
+    return joined.drop(f"_lookup_{dim_key}")

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubsat.functions.hashing import constant_digest, hash_key
+from hubsat.functions.hashing import constant_digest, hash_key, link_hash_key
 from hubsat.operators.current import latest_single
 from hubsat.operators.staging import all_keys_present
 from hubsat.operators.util import broadcast_if_bounded
@@ -89,7 +89,7 @@ def link_load(
     nk_names = list(nk_names or nk_cols)
     pairs = _first_seen(stage, nk_cols, ts)
     pairs = pairs.select("*", *[hash_key(pairs, cols).alias(name) for name, cols in parents])
-    pairs = pairs.select("*", hash_key(pairs, [p[0] for p in parents]).alias(link_hk))
+    pairs = pairs.select("*", link_hash_key(pairs, [p[0] for p in parents]).alias(link_hk))
     out = pairs.select(
         link_hk,
         *[p[0] for p in parents],
@@ -148,7 +148,7 @@ def link_lookup_load(
     )
     firsts = joined.groupBy(nk_col, lookup_col, hub_hk).agg(F.min(ts).alias(out_ts))
     firsts = firsts.select("*", hash_key(firsts, [nk_col]).alias(hk))
-    firsts = firsts.select("*", hash_key(firsts, [hk, hub_hk]).alias(link_hk))
+    firsts = firsts.select("*", link_hash_key(firsts, [hk, hub_hk]).alias(link_hk))
     out = firsts.select(
         link_hk,
         hk,

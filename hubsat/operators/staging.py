@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubsat.functions.hashing import hash_key, hashdiff
+from hubsat.functions.hashing import hash_key, hashdiff, link_hash_key
 
 LOAD_TS = "load_ts"
 RSRC = "rsrc"
@@ -31,7 +31,7 @@ def add_hashes(
     """
     out = df.select("*", *[hash_key(df, cols).alias(name) for name, cols in hash_keys])
     if link_keys:
-        out = out.select("*", *[hash_key(out, cols).alias(name) for name, cols in link_keys])
+        out = out.select("*", *[link_hash_key(out, cols).alias(name) for name, cols in link_keys])
     if diff is not None:
         name, cols = diff
         out = out.select("*", hashdiff(out, cols).alias(name))

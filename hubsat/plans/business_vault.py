@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubsat.operators.current import latest_single, latest_with_ties, presence_status
+from hubsat.operators.current import current_view, latest_single, latest_with_ties, presence_status
 from hubsat.operators.util import broadcast_if_bounded
 from hubsat.plans.model import SATS
 
@@ -30,7 +30,7 @@ def _hub_with_newest(table: TableLookup, hub: str, sat: str, hk: str, nk: str) -
     newest = latest_with_ties(table(sat), hk).select(
         hk, *_payload(sat), F.col(hk).alias("_sat_hk"), F.col("load_ts").alias("_sat_ts")
     )
-    return table(hub).select(hk, nk).join(newest, hk, "left")
+    return current_view(table(hub).select(hk, nk), newest, hk)
 
 
 def bdv_order_actual(table: TableLookup) -> DataFrame:
@@ -70,7 +70,7 @@ def bdv_lineitem_actual(table: TableLookup) -> DataFrame:
     newest = latest_with_ties(table(sat), "lineitem_hk").select(
         "lineitem_hk", *_payload(sat), F.col("load_ts").alias("satellite_load_ts")
     )
-    rows = table("hub_lineitem").select("lineitem_hk", "lineitem_nk").join(newest, "lineitem_hk", "left")
+    rows = current_view(table("hub_lineitem").select("lineitem_hk", "lineitem_nk"), newest, "lineitem_hk")
     order_key, line_number = split_line_key("lineitem_nk")
     return rows.select(
         "lineitem_hk", "lineitem_nk", order_key, "l_partkey", "l_suppkey", line_number,

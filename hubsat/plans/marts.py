@@ -16,7 +16,7 @@ from hubsat.functions.dates import (
     date_key,
     iso_day_of_week,
 )
-from hubsat.operators.current import PRESENT
+from hubsat.operators.current import PRESENT, key_lookup
 from hubsat.plans.business_vault import GEOGRAPHY, TableLookup, geography
 
 AMOUNT = DecimalType(38, 6)
@@ -119,22 +119,13 @@ def fact_lineitem(
     range instead of three joins with it. Lookups that match several dimension
     rows multiply the line, as a join does.
     """
-    customers = table("dim_customer").select(
-        F.col("customer_nk").alias("_c_nk"), "customer_hk"
-    )
-    orders = (
-        table("bdv_order_actual")
-        .select("order_nk", "o_custkey", "o_orderdate")
-        .join(customers, F.col("o_custkey") == F.col("_c_nk"), "left")
-    )
-    suppliers = table("dim_supplier").select(F.col("supplier_nk").alias("_s_nk"), "supplier_hk")
-    parts = table("dim_part").select(F.col("part_nk").alias("_p_nk"), "part_hk")
-    lines = table("bdv_lineitem_actual")
-    rows = (
-        lines.join(orders, F.col("l_orderkey") == F.col("order_nk"), "inner")
-        .join(suppliers, F.col("l_suppkey") == F.col("_s_nk"), "left")
-        .join(parts, F.col("l_partkey") == F.col("_p_nk"), "left")
+    orders = key_lookup(
+        table("bdv_order_actual").select("order_nk", "o_custkey", "o_orderdate"),
+        table("dim_customer"), "o_custkey", "customer_nk", "customer_hk",
     )
+    rows = table("bdv_lineitem_actual").join(orders, F.col("l_orderkey") == F.col("order_nk"), "inner")
+    rows = key_lookup(rows, table("dim_supplier"), "l_suppkey", "supplier_nk", "supplier_hk")
+    rows = key_lookup(rows, table("dim_part"), "l_partkey", "part_nk", "part_hk")
     net = F.col("l_extendedprice") * (F.lit(1) - F.col("l_discount"))
     return rows.select(
         calendar_key(F.col("o_orderdate"), start, days).alias("order_date_key"),
