@@ -22,8 +22,9 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hubsat.functions.dates import DEFAULT_CALENDAR_DAYS, DEFAULT_CALENDAR_START
+from hubsat.functions.dates import DEFAULT_CALENDAR_DAYS, DEFAULT_CALENDAR_START, timestamp_ntz_lit
 from hubsat.plans import marts
 from hubsat.plans.business_vault import BUILDERS
 from hubsat.plans.model import (
@@ -42,6 +43,16 @@ from hubsat.sources.sinks import read_table, scratch_folder, sink_append, sink_t
 VALID_VIEWS = {s.valid_view: s for s in STAGES.values()}
 
 
+# Insert-only tables are stored partitioned by the day of their load time,
+# one folder per load day, so readers that ask "as of" a time prune whole days.
+LOAD_DAY = "load_day"
+LOAD_TIME_COLUMN = {
+    name: ("load_date" if name in ("link_customer_nation", "sat_customer_status",
+                                   "sat_customer_tracking") else "load_ts")
+    for name in INCREMENTAL
+}
+
+
 class VaultStore:
     """A vault kept as Parquet folders under ``root``."""
 
@@ -68,7 +79,29 @@ class VaultStore:
         return os.path.join(self.root, name)
 
     def read(self, name: str) -> DataFrame | None:
-        return read_table(self.spark, self.path(name))
+        """A stored table with its own columns (the load-day partition column dropped)."""
+        df = read_table(self.spark, self.path(name))
+        if df is not None and LOAD_DAY in df.columns:
+            df = df.drop(LOAD_DAY)
+        return df
+
+    def as_of(self, name: str, when: dt.datetime) -> DataFrame:
+        """Rows of an insert-only table stored at or before ``when``.
+
+        The load-day predicate prunes partition folders before any file is
+        opened; the load-time predicate then cuts inside the last day.
+        """
+        df = read_table(self.spark, self.path(name))
+        if df is None:
+            raise KeyError(f"{name} has not been loaded into {self.root}")
+        load_time = LOAD_TIME_COLUMN[name]
+        pruned = df.where(F.col(LOAD_DAY) <= F.lit(when.date()))
+        return pruned.where(F.col(load_time) <= timestamp_ntz_lit(when)).drop(LOAD_DAY)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Append insert rows to an incremental table, partitioned by load day."""
+        day = F.to_date(F.col(LOAD_TIME_COLUMN[name]))
+        sink_append(rows.withColumn(LOAD_DAY, day), self.path(name), [LOAD_DAY])
 
     def table(self, name: str) -> DataFrame:
         """A stored dataset, or a view computed over stored datasets."""
@@ -102,7 +135,7 @@ class VaultStore:
         wanted = [n for n in INCREMENTAL if n in set(names)]
         for phase in _phases(wanted, INCREMENTAL_AFTER):
             _in_parallel([
-                (lambda name=name: sink_append(self.insert_rows(name), self.path(name)))
+                (lambda name=name: self.append(name, self.insert_rows(name)))
                 for name in phase
             ])
 
@@ -161,7 +194,9 @@ class VaultStore:
 
         def replace(name: str) -> None:
             hub_nation = self.read("hub_nation") if name == "link_customer_nation" else None
-            sink_table(raw_vault_rows(name, self.table, None, hub_nation), self.path(name))
+            rows = raw_vault_rows(name, self.table, None, hub_nation)
+            rows = rows.withColumn(LOAD_DAY, F.to_date(F.col(LOAD_TIME_COLUMN[name])))
+            rows.write.mode("overwrite").partitionBy(LOAD_DAY).parquet(self.path(name))
 
         for phase in _phases(list(INCREMENTAL), INCREMENTAL_AFTER):
             _in_parallel([(lambda name=name: replace(name)) for name in phase])

@@ -23,10 +23,13 @@ def sink_table(df: DataFrame, path: str, sort_within: list[str] | None = None) -
     df.write.mode("overwrite").parquet(path)
 
 
-def sink_append(df: DataFrame, path: str) -> None:
+def sink_append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows. Spark's commit protocol keeps unfinished task files hidden
     from readers; the vault loaders make re-runs insert nothing twice."""
-    df.write.mode("append").parquet(path)
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def sink_merge(df: DataFrame, path: str, key: list[str], spark: SparkSession) -> DataFrame:
