@@ -305,6 +305,17 @@ def pit_customer(spark, source_dir):
     )
 
 
+def pit_order(spark, source_dir):
+    """Per order and batch, the newest order-satellite load time at or before it."""
+    v = _vault(spark, source_dir)
+    times = batch_times(read_feed(spark, source_dir, "orders"))
+    return history.point_in_time(
+        v.table("hub_order"), "order_hk", times,
+        [("sat_order_load_ts", v.table("sat_order"), "load_ts")],
+        nk="order_nk",
+    )
+
+
 # -------------------------------------------------------- stored scenarios
 
 def vault_backfill(spark, source_dir):

@@ -47,3 +47,18 @@ def test_pit_rows_by_brute_force(spark):
             expected[(h.customer_hk, h.customer_nk, b, s, st)] += 1
     got = Counter(tuple(r) for r in queries.pit_customer(spark, source).collect())
     assert got == expected
+
+
+def test_pit_order_by_brute_force(spark):
+    source = data_dir("odd")
+    hub = queries.hub_order(spark, source).collect()
+    sat = defaultdict(list)
+    for r in queries.sat_order(spark, source).select("order_hk", "load_ts").collect():
+        sat[r.order_hk].append(r.load_ts)
+    batches = sorted({r.snapshot_ts for r in read_feed(spark, source, "orders").select("snapshot_ts").distinct().collect()})
+    expected = Counter(
+        (h.order_hk, h.order_nk, b, max((t for t in sat[h.order_hk] if t <= b), default=None))
+        for h in hub for b in batches if b >= h.first_seen_ts
+    )
+    got = Counter(tuple(r) for r in queries.pit_order(spark, source).collect())
+    assert got == expected
