@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from hubsat.llm.common import Texts, with_text_columns
 
@@ -210,4 +211,4 @@ def decode_ids(encoded: DataFrame, model: str, ids: str = "ids", text: str = "te
             found = [None if i is None else own.decode([i])[0] for i in batch.column(ids).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, text])
 
-    return kept.mapInArrow(run, kept.schema.add(text, "string"))
+    return kept.mapInArrow(run, T.StructType([*kept.schema, T.StructField(text, T.StringType())]))
