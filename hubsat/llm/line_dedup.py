@@ -2,8 +2,8 @@
 
 A run is a table of line hashes and the number of documents that hold each,
 sorted by hash. Every batch of documents is first anti-joined with the lines
-already known to be common, since those need no more counting, and then adds a
-run of its own. When a level holds FANOUT runs they are merged into one run of
+already known to be common, since their counts no longer matter, and then adds
+the others as a run of its own. When a level holds FANOUT runs they are merged into one run of
 the next level, so a line is rewritten once per level and a lookup reads few runs.
 """
 
@@ -40,10 +40,8 @@ class LineRuns:
 
     def add(self, lines: DataFrame) -> None:
         """Count a batch with columns ``line_a, line_b, documents``; a line may come many times."""
-        known = self.common()
-        if known is not None:
-            lines = lines.join(known, ["line_a", "line_b"], "left_anti")
-        self._store(lines.groupBy("line_a", "line_b").agg(F.sum("documents").alias("documents")), 0)
+        run, known = lines.groupBy("line_a", "line_b").agg(F.sum("documents").alias("documents")), self.common()
+        self._store(run if known is None else run.join(known, ["line_a", "line_b"], "left_anti"), 0)
 
     def _store(self, run: DataFrame, level: int) -> None:
         if level == len(self.levels):
