@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from hubsat.sources.sinks import scratch_folder
 
 #: UTF-8 bytes of text that one call of a batch function gets at most, unless a single text is longer.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 Texts = list[str | None]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator, Sequence
+from copy import copy
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +20,7 @@ from hubsat.llm.common import Texts, with_text_columns
 MARK = "▁"
 BLANKS = (" ", MARK)
 #: Different words whose ids are kept by a task.
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 18
 #: Words encoded in one row.
 ROW_WORDS = 4096
 #: Characters of text that are cut into words at a time.
@@ -188,7 +189,8 @@ def encode_texts(docs: DataFrame, model: str, text: str = "text", keep: Sequence
     name = _shipped(docs, model)
 
     def start():
-        own = codec(SparkFiles.get(name))
+        own = copy(codec(SparkFiles.get(name)))  # shares the pipelines, but its word cache goes when the task ends
+        own.known, own.changed = {}, set()
 
         def encode(texts: Texts) -> list:
             ids, exact = own.encode_exact(texts)
