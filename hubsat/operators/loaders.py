@@ -171,6 +171,7 @@ def satellite_load(
     *,
     ts: str = "load_ts",
     existing: DataFrame | None = None,
+    one_per_load: bool = False,
 ) -> DataFrame:
     """New versions of a parent's payload.
 
@@ -181,6 +182,9 @@ def satellite_load(
     the first row's predecessor is the newest stored version. Comparing with
     the newest version only makes A, B, A three versions.
 
+    With ``one_per_load`` a key that comes with several payloads in one load
+    keeps the one with the least digest, chosen before versions are compared.
+
     Only the key, digest and load time of stored rows are read.
     """
     # The payload is a function of (key, load time, digest), so a distinct over
@@ -188,6 +192,9 @@ def satellite_load(
     # aggregate with map-side combine.
     rows = stage.select(*columns).distinct()
     order = Window.partitionBy(hk).orderBy(F.col(ts), F.col(diff))
+    if one_per_load:  # the same partitioning and order serve both windows
+        before = F.lag(ts).over(order)
+        rows = rows.withColumn("_first", before.isNull() | (before != F.col(ts))).where("_first").drop("_first")
     prev: Column = F.lag(diff).over(order)
     if existing is not None:
         stored = latest_single(existing.select(hk, diff, ts), hk, ts, diff).select(
@@ -215,59 +222,49 @@ def status_load(
 ) -> DataFrame:
     """Status rows: every staged row whose digest differs from the newest stored one.
 
-    Repeats are kept. A key with no stored row inserts all its rows. Each
-    batch is summarised per key as its least and greatest digest (a partial
-    aggregate); a window over those summaries finds what the newest stored
-    load held before each batch, and the decision is joined back to the
-    staged rows. ``stored_diff`` and ``stored_ts`` name the digest and load
-    time columns in ``existing`` when they differ from the staged names.
-    Batches already stored for a key are skipped, so replays insert nothing.
+    Repeats are kept. A key with no earlier stored row inserts all rows of its
+    first batch. Each key's batches are folded in order of time: a batch
+    inserts the digests that the newest stored load lacks, and what it inserts
+    becomes the newest stored load. The fold starts from what was stored before
+    the key's first staged batch, and holds one key's distinct digests.
+
+    Rows that are already stored are then taken off by count, so a replay
+    inserts nothing, and a load that stopped anywhere is completed by running
+    it again. ``stored_diff`` and ``stored_ts`` name the digest and load time
+    columns in ``existing`` when they differ from the staged names.
     """
-    stored_diff = stored_diff or diff
-    stored_ts = stored_ts or ts
-    summary = stage.groupBy(hk, ts).agg(
-        F.min(diff).alias("_lo"), F.max(diff).alias("_hi")
+    batches = stage.groupBy(hk, ts).agg(F.array_sort(F.collect_set(diff)).alias("_digests"))
+    history = batches.groupBy(hk).agg(
+        F.array_sort(F.collect_list(F.struct(ts, "_digests"))).alias("_batches"), F.min(ts).alias("_from")
     )
-    order = Window.partitionBy(hk).orderBy(ts)
-    if existing is not None:
-        stored = existing.select(
-            hk, F.col(stored_diff).alias("_d"), F.col(stored_ts).alias("_t")
-        )
-        newest = stored.groupBy(hk).agg(F.max("_t").alias("_s_ts"))
-        at_newest = (
-            stored.join(newest, hk)
-            .where(F.col("_t") == F.col("_s_ts"))
-            .groupBy(hk, "_s_ts")
-            .agg(F.min("_d").alias("_s_lo"), F.max("_d").alias("_s_hi"))
-        )
-        summary = summary.join(at_newest, hk, "left").where(
-            F.col("_s_ts").isNull() | (F.col(ts) > F.col("_s_ts"))
-        )
-        s_lo, s_hi = F.col("_s_lo"), F.col("_s_hi")
+    none = F.array().cast("array<string>")
+    if existing is None:
+        history = history.withColumn("_newest", none)
     else:
-        s_lo = s_hi = F.lit(None).cast("string")
-    first = F.lag("_lo", 1).over(order).isNull()
-    p_lo = F.lag("_lo", 1).over(order)
-    p_hi = F.lag("_hi", 1).over(order)
-    q_lo = F.coalesce(F.lag("_lo", 2).over(order), F.when(F.lag("_lo", 1).over(order).isNotNull(), s_lo))
-    q_hi = F.coalesce(F.lag("_hi", 2).over(order), F.when(F.lag("_hi", 1).over(order).isNotNull(), s_hi))
-    # What the newest stored load held before this batch: a single digest
-    # (e_lo == e_hi), two digests (the key is open), or nothing.
-    single_before = q_lo.isNotNull() & (q_lo == q_hi)
-    e_lo = F.when(first, s_lo).when(p_lo == p_hi, p_lo).when(
-        single_before & (q_lo == p_lo), p_hi
-    ).when(single_before & (q_lo == p_hi), p_lo).otherwise(p_lo)
-    e_hi = F.when(first, s_hi).when(p_lo == p_hi, p_hi).when(
-        single_before & (q_lo == p_lo), p_hi
-    ).when(single_before & (q_lo == p_hi), p_lo).otherwise(p_hi)
-    decisions = summary.select(hk, ts, e_lo.alias("_e_lo"), e_hi.alias("_e_hi"))
-    rows = stage.select(*columns, *[c for c in (hk, ts, diff) if c not in columns])
-    joined = rows.join(decisions, [hk, ts], "inner")
-    keep = (
-        F.col("_e_lo").isNull()
-        | ((F.col(diff) != F.col("_e_lo")) & (F.col(diff) != F.col("_e_hi")))
-    )
-    return joined.where(keep).select(*columns)
+        stored = existing.select(hk, F.col(stored_diff or diff).alias(diff), F.col(stored_ts or ts).alias(ts))
+        earlier = stored.join(history.select(hk, "_from"), hk).where(F.col(ts) < F.col("_from"))
+        loads = earlier.groupBy(hk, ts).agg(F.collect_set(diff).alias("_stored"))
+        newest = loads.groupBy(hk).agg(F.max_by("_stored", ts).alias("_stored"))
+        history = history.join(newest, hk, "left").withColumn("_newest", F.coalesce("_stored", none))
+
+    def load(state: Column, batch: Column) -> Column:
+        new = F.array_except(batch["_digests"], state["newest"])
+        return F.struct(
+            F.when(F.size(new) > 0, new).otherwise(state["newest"]).alias("newest"),
+            F.concat(state["kept"], F.transform(new, lambda d: F.struct(batch[ts].alias("ts"), d.alias("digest")))).alias("kept"),
+        )
+
+    kind = stage.schema[ts].dataType.simpleString()
+    start = F.struct(F.col("_newest").alias("newest"), F.array().cast(f"array<struct<ts: {kind}, digest: string>>").alias("kept"))
+    kept = history.select(hk, F.explode(F.aggregate("_batches", start, load)["kept"]).alias("_kept"))
+    kept = kept.select(hk, F.col("_kept.ts").alias(ts), F.col("_kept.digest").alias(diff))
+
+    rows = stage.groupBy(*dict.fromkeys([*columns, hk, ts, diff])).agg(F.count("*").alias("_rows")).join(kept, [hk, ts, diff])
+    if existing is not None:
+        have = stored.groupBy(hk, ts, diff).agg(F.count("*").alias("_have"))
+        rows = rows.join(have, [hk, ts, diff], "left").withColumn("_rows", F.col("_rows") - F.coalesce("_have", F.lit(0)))
+    missing = rows.where(F.col("_rows") > 0).withColumn("_row", F.explode(F.sequence(F.lit(1), F.col("_rows"))))
+    return missing.select(*columns)
 
 
 EXISTENCE_LABEL = "RTS_CUSTOMER_EXISTENCE"

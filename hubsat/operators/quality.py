@@ -70,8 +70,10 @@ def check_has_customer(fact: DataFrame, dim: DataFrame, strict: bool = False) ->
     dimension, which only ever finds NULL keys. ``strict`` also reports keys
     that no dimension row carries.
     """
-    rows = fact if strict else fact.where(F.col("customer_hk").isNull())
-    missing = rows.join(dim.select("customer_hk"), "customer_hk", "left_anti")
+    if strict:
+        missing = fact.join(dim.select("customer_hk"), "customer_hk", "left_anti")
+    else:  # a NULL key equals none, so there is nothing to look up
+        missing = fact.where(F.col("customer_hk").isNull())
     return missing.select("lineitem_hk", "l_orderkey", "l_linenumber")
 
 

@@ -183,6 +183,7 @@ class SatSpec:
     rsrc: str
     key_filter: str = VALID
     rebuilt: bool = False
+    one_per_load: bool = False  # one row per key and load time
 
     @property
     def columns(self) -> list[str]:
@@ -190,10 +191,10 @@ class SatSpec:
 
 
 def _sat(name: str, stage: str, hk: str, key_cols: tuple[str, ...], key_filter: str = VALID,
-         rebuilt: bool = False) -> SatSpec:
+         rebuilt: bool = False, one_per_load: bool = False) -> SatSpec:
     spec = STAGES[stage]
     return SatSpec(name, stage, hk, key_cols, spec.diff[0], spec.diff[1], spec.rsrc,
-                   key_filter, rebuilt)
+                   key_filter, rebuilt, one_per_load)
 
 
 SATS: dict[str, SatSpec] = {
@@ -207,7 +208,7 @@ SATS: dict[str, SatSpec] = {
         _sat("sat_nation", "stage_nation", "nation_hk", ("n_nationkey",), PRESENT_KEY),
         _sat("sat_region", "stage_region", "region_hk", ("r_regionkey",), PRESENT_KEY),
         _sat("link_sat_partsupp", "stage_partsupp", "link_part_supplier_hk",
-             ("ps_partkey", "ps_suppkey"), ANY_KEY),
+             ("ps_partkey", "ps_suppkey"), ANY_KEY, one_per_load=True),
         _sat("sat_lineitem_details", "stage_lineitem", "lineitem_hk",
              ("l_orderkey", "l_linenumber"), VALID, rebuilt=True),
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubsat.operators import history, profiling, quality
+from hubsat.plans import checks
 from hubsat.plans.model import (
     INCREMENTAL,
     LINK_CUSTOMER_NATION,
@@ -124,33 +125,16 @@ def fact_line_item_summary(spark, source_dir): return dataset(spark, source_dir,
 
 # ------------------------------------------------------------------ checks
 
-UNIQUE_COLUMNS = (
-    ("dim_customer", "customer_hk"),
-    ("dim_customer", "customer_nk"),
-    ("dim_supplier", "supplier_hk"),
-    ("dim_part", "part_hk"),
-    ("dim_date", "date_key"),
-    ("fact_lineitem", "lineitem_hk"),
-)
-NOT_NULL_COLUMNS = (
-    ("dim_customer", ("customer_hk", "customer_nk", "customer_name")),
-    ("dim_supplier", ("supplier_hk",)),
-    ("dim_part", ("part_hk",)),
-    ("dim_date", ("date_key",)),
-    ("fact_lineitem", ("lineitem_hk",)),
-)
-
-
 def check_unique_keys(spark, source_dir):
     """Repeated values in the columns the marts declare unique."""
-    v = _vault(spark, source_dir)
-    return quality.unique_report([(ds, col, v.table(ds)) for ds, col in UNIQUE_COLUMNS])
+    marts = checks.stored_marts(spark, _vault(spark, source_dir).table)
+    return quality.unique_report([(ds, col, marts(ds)) for ds, col in checks.UNIQUE_COLUMNS])
 
 
 def check_not_null(spark, source_dir):
     """NULL counts of the columns the marts declare not null."""
     v = _vault(spark, source_dir)
-    return quality.union_all(quality.null_counts(v.table(ds), ds, cols) for ds, cols in NOT_NULL_COLUMNS)
+    return quality.union_all(quality.null_counts(v.table(ds), ds, cols) for ds, cols in checks.NOT_NULL_COLUMNS)
 
 
 def check_discount_bounds(spark, source_dir):
@@ -163,30 +147,8 @@ def check_has_customer(spark, source_dir):
 
 
 def quality_test_run(spark, source_dir):
-    """Failing-row counts of every column and custom test on the marts."""
-    v = _vault(spark, source_dir)
-
-    def counted(test: str, ds: str, col: str, failing: DataFrame) -> DataFrame:
-        return failing.agg(F.count(F.lit(1)).alias("failing_rows")).select(
-            F.lit(test).alias("test_name"), F.lit(ds).alias("dataset"),
-            F.lit(col).alias("column_name"), "failing_rows",
-        )
-
-    frames = [counted("unique", ds, col, quality.check_unique(v.table(ds), col))
-              for ds, col in UNIQUE_COLUMNS]
-    frames += [
-        quality.null_counts(v.table(ds), ds, cols).select(
-            F.lit("not_null").alias("test_name"), "dataset", "column_name",
-            F.col("null_rows").alias("failing_rows"),
-        )
-        for ds, cols in NOT_NULL_COLUMNS
-    ]
-    fact = v.table("fact_lineitem")
-    frames.append(counted("discount_bounds", "fact_lineitem", "l_discount",
-                          quality.check_discount_bounds(fact)))
-    frames.append(counted("has_customer", "fact_lineitem", "customer_hk",
-                          quality.check_has_customer(fact, v.table("dim_customer"))))
-    return quality.union_all(frames)
+    """Failing-row counts of every column and custom test on the marts, each built once."""
+    return checks.test_results(checks.stored_marts(spark, _vault(spark, source_dir).table))
 
 
 def row_count_report(spark, source_dir):

@@ -88,6 +88,8 @@ def sat_rows(name: str, stage: StageLookup, existing=None) -> DataFrame:
                                      existing=_existing(existing, name))
     spec = SATS[name]
     rows = stage(spec.stage)
+    if spec.rebuilt:
+        rows = newest_batch(rows, "load_ts")  # before keys are judged, so that an older batch never stands in
     first_key = spec.key_cols[0]
     if spec.key_filter == ANY_KEY:
         rows = rows.where(F.col(spec.hk).isNotNull())
@@ -97,9 +99,9 @@ def sat_rows(name: str, stage: StageLookup, existing=None) -> DataFrame:
         rows = valid_keys(rows, first_key, -1)
     if spec.rebuilt:
         # No history: every distinct payload of each key in the newest batch.
-        return newest_batch(rows, "load_ts").select(*spec.columns).distinct()
+        return rows.select(*spec.columns).distinct()
     return loaders.satellite_load(rows, spec.hk, spec.diff, spec.columns,
-                                  existing=_existing(existing, name))
+                                  existing=_existing(existing, name), one_per_load=spec.one_per_load)
 
 
 def status_rows(stage: StageLookup, existing=None) -> DataFrame:

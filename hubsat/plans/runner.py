@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubsat.functions.dates import DEFAULT_CALENDAR_DAYS, DEFAULT_CALENDAR_START, timestamp_ntz_lit
-from hubsat.plans import marts
+from hubsat.plans import checks, marts
 from hubsat.plans.business_vault import BUILDERS
 from hubsat.plans.model import (
     BUSINESS_VAULT,
@@ -176,6 +176,22 @@ class VaultStore:
         self.load_incremental()
         if rebuild:
             self.rebuild()
+            self.audit(batch_ts)
+
+    def audit(self, batch_ts) -> None:
+        """Log what the load left: the row count of every dataset, and every mart test with its failing rows.
+
+        Three tables grow with each load: ``audit_row_counts``,
+        ``audit_tests`` and ``audit_failing_rows``.
+        """
+        loaded = timestamp_ntz_lit(batch_ts).alias("loaded_batch")
+        counts = counts_frame(self.spark, self.row_counts())
+        tests = checks.test_results(self.table)
+        failing = checks.failing_rows(self.table)
+        _in_parallel([
+            (lambda name=name, rows=rows: sink_append(rows.select(loaded, "*"), self.path(name)))
+            for name, rows in (("audit_row_counts", counts), ("audit_tests", tests), ("audit_failing_rows", failing))
+        ])
 
     def backfill(self, feeds: Mapping[str, DataFrame], batch_times: Sequence) -> None:
         """Load the given batches one after another, oldest first.
@@ -196,7 +212,9 @@ class VaultStore:
             hub_nation = self.read("hub_nation") if name == "link_customer_nation" else None
             rows = raw_vault_rows(name, self.table, None, hub_nation)
             rows = rows.withColumn(LOAD_DAY, F.to_date(F.col(LOAD_TIME_COLUMN[name])))
-            rows.write.mode("overwrite").partitionBy(LOAD_DAY).parquet(self.path(name))
+            # static: also load days that the new rows lack are removed, whatever the session says
+            rows.limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(LOAD_DAY).parquet(self.path(name))
+            sink_append(rows, self.path(name), [LOAD_DAY])
 
         for phase in _phases(list(INCREMENTAL), INCREMENTAL_AFTER):
             _in_parallel([(lambda name=name: replace(name)) for name in phase])

@@ -7,9 +7,12 @@ WITH v AS (
            ps_availqty, ps_supplycost, ps_comment
     FROM partsupp_snapshots
     WHERE ps_partkey IS NOT NULL OR ps_suppkey IS NOT NULL
+), one AS (
+    SELECT * FROM v
+    QUALIFY row_number() OVER (PARTITION BY ps_partkey, ps_suppkey, load_ts ORDER BY partsupp_hashdiff) = 1
 ), o AS (
     SELECT *, lag(partsupp_hashdiff) OVER (PARTITION BY ps_partkey, ps_suppkey ORDER BY load_ts, partsupp_hashdiff) AS prev
-    FROM v
+    FROM one
 )
 SELECT md5(coalesce(CASE WHEN ps_partkey IS NOT NULL THEN md5(CAST(ps_partkey AS VARCHAR)) END, '^^') || '||'
            || coalesce(CASE WHEN ps_suppkey IS NOT NULL THEN md5(CAST(ps_suppkey AS VARCHAR)) END, '^^'))

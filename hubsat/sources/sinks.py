@@ -30,14 +30,14 @@ def sink_append(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if partition_by and read_table(df.sparkSession, path) is None:
+        # no rows, so no partition was made: keep the schema in an empty one
+        empty = "/".join(f"{c}=__HIVE_DEFAULT_PARTITION__" for c in partition_by)
+        df.limit(0).drop(*partition_by).write.mode("append").parquet(os.path.join(path, empty))
 
 
 def sink_merge(df: DataFrame, path: str, key: list[str], spark: SparkSession) -> DataFrame:
-    """Rows of ``df`` whose key is not stored yet, appended; returns them.
-
-    Vault loaders already emit only unseen keys; this is the generic upsert
-    for keyed appends of other producers.
-    """
+    """Append the rows of ``df`` whose key is not stored yet, and return them; stored rows never change."""
     stored = read_table(spark, path)
     new = df if stored is None else df.join(stored.select(*key), key, "left_anti")
     sink_append(new, path)
@@ -45,11 +45,17 @@ def sink_merge(df: DataFrame, path: str, key: list[str], spark: SparkSession) ->
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """A stored table, or None when nothing has been written there yet."""
+    """A stored table, or None when nothing has been written there yet.
+
+    Only a missing folder, or one without a data file, counts as that; a table
+    that can't be read raises its error, so no load starts over from nothing.
+    """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def checkpoint_root(spark: SparkSession) -> str:

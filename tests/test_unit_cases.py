@@ -1,112 +1,78 @@
-"""The four published unit cases: stage, hub, current view and summary."""
+"""Small cases of staging, the line-item hub, the current line view and the pricing summary, with made-up lines."""
 
 from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from hubsat.operators.loaders import hub_load
 from hubsat.plans import marts
 from hubsat.plans.business_vault import bdv_lineitem_actual
-from hubsat.plans.model import STAGES
-from hubsat.plans.raw_vault import stage_feed
+from hubsat.plans.model import SATS, STAGES
+from hubsat.plans.raw_vault import hub_rows, sat_rows, stage_feed
+from hubsat.sources.feeds import MissingColumnError, conform
 from hubsat.sources.schemas import FEEDS
 
-# Made-up line items for the test.
-LINES = [
-    # order, line, part, supp, qty, price, discount, tax, flag, status, date
-    (1001, 1, 1, 1, "10", "100", "0.05", "0", "N", "O", dt.date(2025, 1, 1)),
-    (1001, 2, 1, 1, "5", "50", "0.05", "0", "N", "O", dt.date(2025, 1, 2)),
-    (1002, 1, 2, 2, "20", "200", "0.10", "0", "R", "F", dt.date(2025, 1, 3)),
-    (1003, 1, 3, 3, "3", "30", "0.00", "0", "A", "I", dt.date(2025, 1, 4)),
-]
-
-
-def _feed(spark):
-    rows = [
-        (o, p, s, n, Decimal(q), Decimal(pr), Decimal(d), Decimal(t), f, st, day, day, day,
-         "NONE", "RAIL", "test", dt.datetime(2025, 1, 5), dt.datetime(2025, 1, 5, 0, 5))
-        for o, n, p, s, q, pr, d, t, f, st, day in LINES
-    ]
-    return spark.createDataFrame(rows, FEEDS["lineitem"].full_schema)
-
-
-def test_stage_keeps_keys(spark):
-    staged = stage_feed(_feed(spark), STAGES["stage_lineitem"])
-    keys = sorted((r.l_orderkey, r.l_linenumber) for r in staged.collect())
-    assert keys == [(1001, 1), (1001, 2), (1002, 1), (1003, 1)]
-
-
-def test_hub_text_key_and_source(spark):
-    stage = spark.createDataFrame(
-        [(o, n, "TPCH_SF1", f"HK_{o}_{n}", None) for o, n, *_ in LINES],
-        "l_orderkey long, l_linenumber int, rsrc string, lineitem_hk string, load_ts timestamp_ntz",
-    )
-    hub = hub_load(stage, ["l_orderkey", "l_linenumber"], "lineitem_hk")
-    text = hub.select(F.concat_ws("-", "l_orderkey", "l_linenumber").alias("nk"))
-    assert sorted(r.nk for r in text.collect()) == ["1001-1", "1001-2", "1002-1", "1003-1"]
-
-
-def _current_view_tables(spark):
-    hub = spark.createDataFrame(
-        [(f"{o}-{n}", f"HK_{o}_{n}") for o, n, *_ in LINES], "lineitem_nk string, lineitem_hk string"
-    )
-    sat_rows = [
-        ("HK_1001_1", "10", "100", "O", "N", dt.datetime(2025, 1, 10)),
-        ("HK_1001_1", "11", "101", "F", "N", dt.datetime(2025, 1, 11)),
-        ("HK_1001_2", "5", "50", "R", "N", dt.datetime(2025, 4, 10)),
-        ("HK_1002_1", "20", "200", "O", "A", dt.datetime(2025, 3, 10)),
-        ("HK_1003_1", "3", "30", "O", "A", dt.datetime(2025, 2, 10)),
-    ]
-    sat = spark.createDataFrame(
-        [(hk, Decimal(q), Decimal(p), s, f, t) for hk, q, p, s, f, t in sat_rows],
-        "lineitem_hk string, l_quantity decimal(12,2), l_extendedprice decimal(12,2), "
-        "l_linestatus string, l_returnflag string, load_ts timestamp_ntz",
-    )
-    for col in ("l_partkey", "l_suppkey"):
-        sat = sat.withColumn(col, F.lit(None).cast("bigint"))
-    for col in ("l_discount", "l_tax"):
-        sat = sat.withColumn(col, F.lit(None).cast("decimal(12,2)"))
-    for col in ("l_shipdate", "l_commitdate", "l_receiptdate"):
-        sat = sat.withColumn(col, F.lit(None).cast("date"))
-    for col in ("l_shipinstruct", "l_shipmode", "l_comment"):
-        sat = sat.withColumn(col, F.lit(None).cast("string"))
-    tables = {"hub_lineitem": hub, "sat_lineitem_details": sat}
-    return tables.__getitem__
-
-
-def test_current_view_takes_newest_and_splits_key(spark):
-    view = bdv_lineitem_actual(_current_view_tables(spark))
-    got = sorted(
-        (r.l_orderkey, r.l_linenumber, r.l_quantity, r.l_extendedprice, r.l_linestatus, r.l_returnflag)
-        for r in view.collect()
-    )
-    assert got == [
-        (1001, 1, Decimal("11.00"), Decimal("101.00"), "F", "N"),
-        (1001, 2, Decimal("5.00"), Decimal("50.00"), "R", "N"),
-        (1002, 1, Decimal("20.00"), Decimal("200.00"), "O", "A"),
-        (1003, 1, Decimal("3.00"), Decimal("30.00"), "O", "A"),
-    ]
-
-
-def test_summary_groups(spark):
-    lookup = _current_view_tables(spark)
-    view = bdv_lineitem_actual(lookup)
+MONDAY, TUESDAY = dt.datetime(2026, 3, 2, 1), dt.datetime(2026, 3, 3, 1)
+
+
+def line(order, number, batch, quantity=7, price="12.50", flag="N", status="O"):
+    day = dt.date(2026, 2, 1)
+    return (order, 31, 8, number, Decimal(quantity), Decimal(price), Decimal("0.02"), Decimal("0.01"), flag, status,
+            day, day, day, "NONE", "MAIL", "made up", batch, batch + dt.timedelta(minutes=3))
+
+
+@pytest.fixture
+def stage(spark):
+    def make(*lines):
+        feed = spark.createDataFrame(list(lines), FEEDS["lineitem"].full_schema)
+        staged = stage_feed(feed, STAGES["stage_lineitem"])
+        return {"stage_lineitem": staged}.__getitem__
+
+    return make
+
+
+def test_stage_keeps_every_row(stage):
+    rows = stage(line(7, 2, MONDAY), line(7, 2, MONDAY), line(None, 1, MONDAY))("stage_lineitem").collect()
+    assert sorted((r.l_orderkey or 0, r.l_linenumber) for r in rows) == [(0, 1), (7, 2), (7, 2)]
+
+
+def test_hub_has_the_newest_batch_with_text_keys(stage):
+    hub = hub_rows("hub_lineitem", stage(line(7, 1, MONDAY), line(7, 2, TUESDAY), line(-1, 3, TUESDAY), line(7, 2, TUESDAY)))
+    assert sorted(r.lineitem_nk for r in hub.collect()) == ["-1-3", "7-2"]
+
+
+def test_satellite_never_falls_back_to_an_older_batch(stage):
+    lines = stage(line(7, 1, MONDAY), line(-1, 1, TUESDAY))
+    assert sat_rows(SATS["sat_lineitem_details"].name, lines).count() == 0
+
+
+def _current(stage, *lines):
+    tables = stage(*lines)
+    built = {"hub_lineitem": hub_rows("hub_lineitem", tables), "sat_lineitem_details": sat_rows("sat_lineitem_details", tables)}
+    return bdv_lineitem_actual(built.__getitem__)
+
+
+def test_current_view_splits_keys_and_keeps_both_payloads(stage):
+    view = _current(stage, line(7, 1, TUESDAY, 3), line(7, 1, TUESDAY, 4), line(-1, 2, TUESDAY), line(9, 5, MONDAY))
+    rows = [(r.l_orderkey, r.l_linenumber, r.l_quantity) for r in view.orderBy("l_orderkey", "l_quantity").collect()]
+    assert rows == [(-1, 2, None), (7, 1, Decimal(3)), (7, 1, Decimal(4))]
+
+
+def test_summary_groups_by_flag_and_status(stage):
+    view = _current(stage, line(7, 1, TUESDAY, 3, "1.50"), line(8, 1, TUESDAY, 4, "2.25"), line(9, 1, TUESDAY, 9, "8.00", "R", "F"))
     summary = marts.fact_line_item_summary({"bdv_lineitem_actual": view}.__getitem__)
-    got = [(r.l_returnflag, r.l_linestatus, r.total_quantity_shipped, r.total_base_price)
-           for r in summary.collect()]
-    assert got == [
-        ("A", "O", Decimal("23.00"), Decimal("230.00")),
-        ("N", "F", Decimal("11.00"), Decimal("101.00")),
-        ("N", "R", Decimal("5.00"), Decimal("50.00")),
-    ]
-
-
-def test_negative_order_key_keeps_its_sign(spark):
-    hub = spark.createDataFrame([("-1-2", "h")], "lineitem_nk string, lineitem_hk string")
-    empty = _current_view_tables(spark)("sat_lineitem_details").limit(0)
-    view = bdv_lineitem_actual({"hub_lineitem": hub, "sat_lineitem_details": empty}.__getitem__)
-    row = view.first()
-    assert (row.l_orderkey, row.l_linenumber, row.l_quantity) == (-1, 2, None)
+    rows = sorted((r.l_returnflag, r.l_linestatus, r.total_quantity_shipped, r.total_base_price) for r in summary.collect())
+    assert rows == [("N", "O", Decimal(7), Decimal("3.75")), ("R", "F", Decimal(9), Decimal(8))]
+
+
+def test_a_missing_column_is_named(spark):
+    with pytest.raises(MissingColumnError, match="r_comment"):
+        conform(spark.createDataFrame([], FEEDS["region"].full_schema).drop("r_comment"), FEEDS["region"])
+
+
+def test_null_keys_stay_null(stage):
+    rows = stage(line(None, None, MONDAY))("stage_lineitem")
+    assert rows.where(F.col("lineitem_hk").isNull()).count() == 1
