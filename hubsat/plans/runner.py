@@ -32,6 +32,7 @@ from hubsat.plans.model import (
     INCREMENTAL,
     MARTS,
     REBUILT_VAULT,
+    SAT_CUSTOMER_TRACKING,
     STAGES,
     VAULT_AND_MARTS,
 )
@@ -142,6 +143,10 @@ class VaultStore:
     def insert_rows(self, name: str) -> DataFrame:
         """What loading the staged batch would insert into ``name`` now."""
         stored = self.read(name)
+        if stored is not None and name == SAT_CUSTOMER_TRACKING:
+            # rows only repeat within their own load, so earlier load days are never opened
+            first = self.table("stage_customer").agg(F.to_date(F.min("load_ts"))).first()[0]
+            stored = read_table(self.spark, self.path(name)).where(F.col(LOAD_DAY) >= F.lit(first)).drop(LOAD_DAY)
         existing = {name: stored} if stored is not None else None
         hub_nation = self.read("hub_nation") if name == "link_customer_nation" else None
         return raw_vault_rows(name, self.table, existing, hub_nation)

@@ -5,8 +5,10 @@ WITH v AS (
                coalesce(CAST(ps_supplycost AS VARCHAR), '^^'),
                coalesce(regexp_replace(ps_comment, '([\\|^])', '\\\1', 'g'), '^^'))) AS d
     FROM partsupp_snapshots WHERE ps_partkey IS NOT NULL OR ps_suppkey IS NOT NULL
+), one AS (
+    SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY ps_partkey, ps_suppkey, load_ts ORDER BY d) = 1
 ), sat AS (
-    SELECT * FROM (SELECT *, lag(d) OVER (PARTITION BY ps_partkey, ps_suppkey ORDER BY load_ts, d) AS prev FROM v)
+    SELECT * FROM (SELECT *, lag(d) OVER (PARTITION BY ps_partkey, ps_suppkey ORDER BY load_ts, d) AS prev FROM one)
     WHERE prev IS NULL OR prev <> d
 ), newest AS (
     SELECT s.* FROM sat s

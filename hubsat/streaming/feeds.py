@@ -1,11 +1,10 @@
 """Feeds read as streams, and an idempotent per-micro-batch sink.
 
 Landing folders receive Parquet files as rows land. A stream reads them with
-the feed's declared schema. Stateful results are written by ``foreachBatch``
-into one sub-folder per micro-batch id, replacing that sub-folder if Spark
-re-runs the micro-batch after a failure, so restarts neither lose nor repeat
-rows. Readers combine the emitted rows with an aggregate that is idempotent
-under re-emission (minimum, maximum, distinct).
+the feed's declared schema. Each micro-batch is reduced on its own and written
+by ``foreachBatch`` into a sub-folder named for its id, which is replaced if
+Spark runs the micro-batch again after a failure, so restarts neither lose nor
+repeat rows. Streams keep no state; readers combine the micro-batches.
 """
 
 from __future__ import annotations
@@ -34,11 +33,11 @@ def read_feed_stream(
     return conform(reader.parquet(landing_dir), feed)
 
 
-def batch_folder_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing each micro-batch's rows to its own folder."""
+def batch_folder_writer(out_dir: str, reduce: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function writing what ``reduce`` makes of each micro-batch to its own folder."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, f"{BATCH_ID}={batch_id}"))
+        reduce(df).write.mode("overwrite").parquet(os.path.join(out_dir, f"{BATCH_ID}={batch_id}"))
 
     return write
 

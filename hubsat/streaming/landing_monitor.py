@@ -1,11 +1,8 @@
 """Feed arrival monitor: rows, late rows and landing times per table and snapshot.
 
 The eight feed streams are projected to (table, snapshot, landing time) and
-unioned into one stream. Its state counts rows per table, snapshot and
-landing second, with the exact first and last landing time. Batch times are
-whole seconds, so "landed at or after the next snapshot" is decided exactly
-on the landing second. The state grows with the landing period (at most one
-entry per second of landing per table and snapshot), not with the rows.
+unioned into one stream. Each micro-batch is counted on its own by table,
+snapshot and landing time, so the stream keeps no state.
 
 The final report joins those counts with each table's next batch time; no
 row is ever dropped for lateness.
@@ -30,23 +27,19 @@ def start_landing_monitor(
     spark: SparkSession, landing_dirs: Mapping[str, str], out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream every feed's landing folder into per-second arrival counts."""
+    """Stream every feed's landing folder into arrival counts."""
     arrivals = union_all(
         read_feed_stream(spark, path, name, max_files_per_trigger).select(
             F.lit(FEEDS[name].table).alias("table_name"), "snapshot_ts", "landed_ts"
         )
         for name, path in landing_dirs.items()
     )
-    counts = (
-        arrivals.groupBy("table_name", "snapshot_ts",
-                         F.date_trunc("second", "landed_ts").alias("landed_second"))
-        .agg(F.count(F.lit(1)).alias("rows"),
-             F.min("landed_ts").alias("first_landed_ts"),
-             F.max("landed_ts").alias("last_landed_ts"))
-    )
+
+    def count(df: DataFrame) -> DataFrame:
+        return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("rows"))
+
     writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(batch_folder_writer(os.path.join(out_dir, "arrivals")))
+        arrivals.writeStream.foreachBatch(batch_folder_writer(os.path.join(out_dir, "arrivals"), count))
         .option("checkpointLocation", os.path.join(checkpoint_dir, "arrivals"))
     )
     if available_now:
@@ -55,25 +48,16 @@ def start_landing_monitor(
 
 
 def landing_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows, late rows and first and last landing per table and snapshot.
-
-    A group's count only grows across re-emissions, so its greatest emitted
-    count is its current one.
-    """
-    emitted = read_emitted(spark, os.path.join(out_dir, "arrivals"))
-    counts = emitted.groupBy("table_name", "snapshot_ts", "landed_second").agg(
-        F.max("rows").alias("rows"),
-        F.min("first_landed_ts").alias("first_landed_ts"),
-        F.max("last_landed_ts").alias("last_landed_ts"),
-    )
+    """Rows, late rows and first and last landing per table and snapshot."""
+    counts = read_emitted(spark, os.path.join(out_dir, "arrivals"))
     return (
         with_next_batch(counts, "snapshot_ts", by=["table_name"])
         .groupBy("table_name", "snapshot_ts")
         .agg(
             F.sum("rows").cast("long").alias("rows"),
-            F.sum(F.when(late_flag(F.col("landed_second"), F.col("_next_ts")), F.col("rows"))
+            F.sum(F.when(late_flag(F.col("landed_ts"), F.col("_next_ts")), F.col("rows"))
                   .otherwise(0)).cast("long").alias("late_rows"),
-            F.min("first_landed_ts").alias("first_landed_ts"),
-            F.max("last_landed_ts").alias("last_landed_ts"),
+            F.min("landed_ts").alias("first_landed_ts"),
+            F.max("landed_ts").alias("last_landed_ts"),
         )
     )

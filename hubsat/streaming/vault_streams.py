@@ -1,25 +1,25 @@
 """Vault tables maintained from feeds read as streams.
 
 Rows land late and out of order: a row belongs to the batch of its
-``snapshot_ts`` however late it lands. Each stream therefore keeps, in
-Spark's checkpointed state store, exactly the facts the vault's batch
-operators need, keyed by the batch the row belongs to:
+``snapshot_ts`` however late it lands. Each stream therefore writes, for every
+micro-batch, the facts that the vault's batch operators need, keyed by the
+batch the row belongs to:
 
 * customer feed: the distinct (key, batch, digest) versions with their
   payload. Hub, satellite and tracking rows are all derived from this one
-  committed state, so they stay in step;
+  committed log, so they stay in step;
 * order feed: each order key's earliest batch; line-item feed: each
   (order, line) pair's earliest batch.
 
 The tables are then computed by the same insert-only operators as batch
 loads, so the result does not depend on micro-batch sizes, arrival order or
-restarts. There is no watermark: no row is ever dropped for lateness, and the
-state grows like the satellite itself (use a RocksDB state store at scale).
+restarts. No row is ever dropped for lateness, and no stream keeps state.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +35,10 @@ CUSTOMER_STAGE = STAGES["stage_customer"]
 CUSTOMER_PAYLOAD = list(CUSTOMER_STAGE.diff[1])
 
 
-def _start(df: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    writer = df.writeStream.outputMode("update").foreachBatch(batch_folder_writer(out_dir))
+def _start(
+    df: DataFrame, reduce: Callable[[DataFrame], DataFrame], out_dir: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    writer = df.writeStream.foreachBatch(batch_folder_writer(out_dir, reduce))
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -49,16 +51,13 @@ def start_customer_vault(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream the customer feed into its versions state (one row per key, batch, digest)."""
+    """Stream the customer feed into a log of its versions (one row per key, batch, digest and micro-batch)."""
     staged = stage_feed(read_feed_stream(spark, landing_dir, "customer", max_files_per_trigger),
                         CUSTOMER_STAGE)
-    versions = (
-        staged.where(F.col("c_custkey").isNotNull())
-        .groupBy("c_custkey", "load_ts", "customer_hashdiff")
-        .agg(F.max("customer_hk").alias("customer_hk"),
-             *[F.max(c).alias(c) for c in CUSTOMER_PAYLOAD])
+    versions = staged.where(F.col("c_custkey").isNotNull()).select(
+        "c_custkey", "load_ts", "customer_hashdiff", "customer_hk", *CUSTOMER_PAYLOAD
     )
-    return _start(versions, os.path.join(out_dir, "customer_versions"),
+    return _start(versions, DataFrame.distinct, os.path.join(out_dir, "customer_versions"),
                   os.path.join(checkpoint_dir, "customer_versions"), available_now)
 
 
@@ -87,19 +86,19 @@ def start_order_lineitem_links(
 ) -> list[StreamingQuery]:
     """Stream order keys and (order, line) pairs with their earliest batch."""
     orders = read_feed_stream(spark, order_landing, "orders", max_files_per_trigger)
-    order_keys = (
-        orders.where(F.col("o_orderkey").isNotNull())
-        .groupBy("o_orderkey").agg(F.min("snapshot_ts").alias("load_ts"))
-    )
+    order_keys = orders.where(F.col("o_orderkey").isNotNull()).select("o_orderkey", "snapshot_ts")
     lines = read_feed_stream(spark, lineitem_landing, "lineitem", max_files_per_trigger)
-    line_pairs = (
-        lines.where(F.col("l_orderkey").isNotNull() & F.col("l_linenumber").isNotNull())
-        .groupBy("l_orderkey", "l_linenumber").agg(F.min("snapshot_ts").alias("load_ts"))
+    line_pairs = lines.where(F.col("l_orderkey").isNotNull() & F.col("l_linenumber").isNotNull()).select(
+        "l_orderkey", "l_linenumber", "snapshot_ts"
     )
+
+    def first_seen(df: DataFrame) -> DataFrame:
+        return df.groupBy(*df.columns[:-1]).agg(F.min("snapshot_ts").alias("load_ts"))
+
     return [
-        _start(order_keys, os.path.join(out_dir, "order_keys"),
+        _start(order_keys, first_seen, os.path.join(out_dir, "order_keys"),
                os.path.join(checkpoint_dir, "order_keys"), available_now),
-        _start(line_pairs, os.path.join(out_dir, "line_pairs"),
+        _start(line_pairs, first_seen, os.path.join(out_dir, "line_pairs"),
                os.path.join(checkpoint_dir, "line_pairs"), available_now),
     ]
 
