@@ -28,11 +28,16 @@ NOT_NULL_COLUMNS = (
 #: Columns that the tests read, by mart.
 TESTED = {
     "dim_customer": ["customer_hk", "customer_nk", "customer_name"],
-    "dim_supplier": ["supplier_hk"],
-    "dim_part": ["part_hk"],
+    "dim_supplier": ["supplier_hk", "supplier_nk"],
+    "dim_part": ["part_hk", "part_nk"],
     "dim_date": ["date_key"],
     "fact_lineitem": ["lineitem_hk", "l_orderkey", "l_linenumber", "l_discount", "customer_hk"],
 }
+#: Columns by which a failing row is named; joined by a dash.
+NATURAL_KEYS = {
+    "dim_customer": ["customer_nk"], "dim_supplier": ["supplier_nk"], "dim_part": ["part_nk"],
+    "dim_date": ["date_key"], "fact_lineitem": ["l_orderkey", "l_linenumber"],
+}
 
 Lookup = Callable[[str], DataFrame]
 
@@ -67,18 +72,23 @@ def test_results(table: Lookup) -> DataFrame:
 
 
 def failing_rows(table: Lookup) -> DataFrame:
-    """(test_name, dataset, column_name, value) of every row or repeated value that fails a test."""
+    """(test_name, dataset, column_name, natural_key, failing_rows): what fails, counted by natural key.
+
+    For the unique tests these are all rows that share a repeated value.
+    """
 
-    def named(test: str, dataset: str, column: str, failing: DataFrame, value) -> DataFrame:
-        return failing.select(F.lit(test).alias("test_name"), F.lit(dataset).alias("dataset"), F.lit(column).alias("column_name"), value.cast("string").alias("value"))
+    def named(test: str, dataset: str, column: str, failing: DataFrame) -> DataFrame:
+        key = F.concat_ws("-", *(F.col(c).cast("string") for c in NATURAL_KEYS[dataset]))
+        return failing.groupBy(key.alias("natural_key")).agg(F.count("*").alias("failing_rows")).select(
+            F.lit(test).alias("test_name"), F.lit(dataset).alias("dataset"), F.lit(column).alias("column_name"), "natural_key", "failing_rows"
+        )
 
     fact = table("fact_lineitem")
-    line = quality.key_text(["l_orderkey", "l_linenumber"])
-    frames = [named("unique", ds, col, quality.check_unique(table(ds), col), F.col(col)) for ds, col in UNIQUE_COLUMNS]
-    frames += [
-        named("not_null", ds, col, quality.check_not_null(table(ds), col), quality.key_text(TESTED[ds][:3]))
-        for ds, cols in NOT_NULL_COLUMNS for col in cols
+    frames = [
+        named("unique", ds, col, table(ds).join(quality.check_unique(table(ds), col).select(col), col, "left_semi"))
+        for ds, col in UNIQUE_COLUMNS
     ]
-    frames.append(named("discount_bounds", "fact_lineitem", "l_discount", quality.check_discount_bounds(fact), line))
-    frames.append(named("has_customer", "fact_lineitem", "customer_hk", quality.check_has_customer(fact, table("dim_customer")), line))
+    frames += [named("not_null", ds, col, quality.check_not_null(table(ds), col)) for ds, cols in NOT_NULL_COLUMNS for col in cols]
+    frames.append(named("discount_bounds", "fact_lineitem", "l_discount", quality.check_discount_bounds(fact)))
+    frames.append(named("has_customer", "fact_lineitem", "customer_hk", quality.check_has_customer(fact, table("dim_customer"))))
     return quality.union_all(frames)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubsat.operators import history, profiling, quality
@@ -26,6 +26,7 @@ from hubsat.plans.model import (
     report_sort_key,
 )
 from hubsat.plans.runner import VaultStore, all_batch_times, counts_frame
+from hubsat.plans.sales import sales_by_region_month as sales_report
 from hubsat.plans.vault import LazyVault
 from hubsat.sources.feeds import batch_times, read_feed, read_feeds
 from hubsat.sources.schemas import FEED_ORDER, FEEDS
@@ -319,3 +320,40 @@ def vault_full_refresh(spark, source_dir):
     store = VaultStore.fresh(spark, "full-refresh")
     store.full_refresh(feeds)
     return counts_frame(spark, store.row_counts(VAULT_AND_MARTS))
+
+
+def _load_with_audits(spark, source_dir, label):
+    """A vault loaded batch by batch, with marts rebuilt and audited after each load."""
+    feeds = read_feeds(spark, source_dir)
+    store = VaultStore.fresh(spark, label)
+    for batch_ts in all_batch_times(feeds):
+        store.load_batch(feeds, batch_ts)
+    return store
+
+
+def row_count_log(spark, source_dir):
+    """Row count of every dataset after each load, and its change since the load before."""
+    counts = _load_with_audits(spark, source_dir, "count-log").table("audit_row_counts")
+    loads = Window.partitionBy("dataset").orderBy("load_ts")
+    return counts.withColumn("change", F.col("row_count") - F.lag("row_count").over(loads))
+
+
+def stored_test_failures(spark, source_dir):
+    """Every failing row of the marts, by natural key, after each load."""
+    return _load_with_audits(spark, source_dir, "test-log").table("audit_failing_rows")
+
+
+# ----------------------------------------------------------------- reports
+
+def sat_customer_status_open_keys(spark, source_dir):
+    """Customers for whom one load stored several status digests, so that later rows depend on their order."""
+    loads = sat_customer_status(spark, source_dir).groupBy("c_custkey", "customer_hk", "load_date").agg(
+        F.count_distinct("customer_status_hashdiff").alias("digests")
+    )
+    first = loads.where("digests > 1").groupBy("c_custkey", "customer_hk").agg(F.min(F.struct("load_date", "digests")).alias("_first"))
+    return first.select("c_custkey", "customer_hk", F.col("_first.load_date").alias("open_after"), "_first.digests")
+
+
+def sales_by_region_month(spark, source_dir):
+    """Current sales by customer region and order month, each line item counted once."""
+    return sales_report(_vault(spark, source_dir).feed)

@@ -35,6 +35,7 @@ from hubsat.plans.model import (
     SAT_CUSTOMER_TRACKING,
     STAGES,
     VAULT_AND_MARTS,
+    catalog,
 )
 from hubsat.plans.raw_vault import raw_vault_rows, stage_feed, valid_key_view
 from hubsat.sources.feeds import newest_batch, only_batch
@@ -189,8 +190,12 @@ class VaultStore:
         Three tables grow with each load: ``audit_row_counts``,
         ``audit_tests`` and ``audit_failing_rows``.
         """
-        loaded = timestamp_ntz_lit(batch_ts).alias("loaded_batch")
-        counts = counts_frame(self.spark, self.row_counts())
+        loaded = timestamp_ntz_lit(batch_ts).alias("load_ts")
+        found = self.row_counts([dataset.name for dataset in catalog()])
+        counts = self.spark.createDataFrame(
+            [(d.layer, d.name, d.materialization, found[d.name]) for d in catalog()],
+            "layer string, dataset string, materialization string, row_count bigint",
+        )
         tests = checks.test_results(self.table)
         failing = checks.failing_rows(self.table)
         _in_parallel([

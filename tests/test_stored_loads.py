@@ -9,10 +9,11 @@ from decimal import Decimal
 import pytest
 
 from hubsat.operators.loaders import satellite_load, status_load
-from hubsat.plans import checks
+from hubsat.plans import checks, queries
 from hubsat.plans.runner import VaultStore
 from hubsat.sources.schemas import FEED_ORDER, FEEDS
 from hubsat.sources.sinks import read_table, sink_append
+from tests.conftest import data_dir, duckdb_connection
 
 STAGED = "hk string, diff string, load_ts int"
 
@@ -58,7 +59,7 @@ def test_load_with_customers_only(spark):
             "hub_customer": 1, "sat_customer": 1, "hub_nation": 0, "fact_lineitem": 0,
         }
     log = store.read("audit_row_counts").where("dataset = 'hub_customer'").collect()
-    assert [(r.loaded_batch, r.row_count) for r in log] == [(monday, 1)] * 2
+    assert [(r.load_ts, r.row_count) for r in log] == [(monday, 1)] * 2
     assert store.read("audit_tests").count() == 30 and store.read("audit_failing_rows").count() == 0
 
 
@@ -77,8 +78,8 @@ def test_unreadable_table_stops_the_load(spark, tmp_path):
 def test_planted_faults_are_found(spark):
     tables = {
         "dim_customer": spark.createDataFrame([("a", 1, "x"), ("a", 2, None), (None, 2, "y")], "customer_hk string, customer_nk long, customer_name string"),
-        "dim_supplier": spark.createDataFrame([("s",), ("s",), ("s",)], "supplier_hk string"),
-        "dim_part": spark.createDataFrame([(None,), (None,)], "part_hk string"),
+        "dim_supplier": spark.createDataFrame([("s", 1), ("s", 2), ("s", 2)], "supplier_hk string, supplier_nk long"),
+        "dim_part": spark.createDataFrame([(None, 4), (None, 4)], "part_hk string, part_nk long"),
         "dim_date": spark.createDataFrame([(20260101,)], "date_key int"),
         "fact_lineitem": spark.createDataFrame(
             [("l", 1, 1, Decimal("0.11"), "a"), ("l", 1, 2, Decimal("0.10"), None), (None, 2, 1, None, "zz")],
@@ -92,5 +93,35 @@ def test_planted_faults_are_found(spark):
         ("discount_bounds", "fact_lineitem", "l_discount"): 1, ("has_customer", "fact_lineitem", "customer_hk"): 1,
     }
     assert len(found) == 15 and {k: n for k, n in found.items() if n} == failing
-    rows = Counter(tuple(r)[:3] for r in checks.failing_rows(tables.__getitem__).collect())
-    assert rows == Counter(failing)
+    rows = {tuple(r)[1:4]: r.failing_rows for r in checks.failing_rows(tables.__getitem__).collect() if r.test_name == "unique"}
+    assert rows == {
+        ("dim_customer", "customer_hk", "1"): 1, ("dim_customer", "customer_hk", "2"): 1, ("dim_customer", "customer_nk", "2"): 2,
+        ("dim_supplier", "supplier_hk", "1"): 1, ("dim_supplier", "supplier_hk", "2"): 2,
+        ("fact_lineitem", "lineitem_hk", "1-1"): 1, ("fact_lineitem", "lineitem_hk", "1-2"): 1,
+    }
+    others = {tuple(r)[:4]: r.failing_rows for r in checks.failing_rows(tables.__getitem__).collect() if r.test_name != "unique"}
+    assert others == {
+        ("not_null", "dim_customer", "customer_hk", "2"): 1, ("not_null", "dim_customer", "customer_name", "2"): 1,
+        ("not_null", "dim_part", "part_hk", "4"): 2, ("not_null", "fact_lineitem", "lineitem_hk", "2-1"): 1,
+        ("discount_bounds", "fact_lineitem", "l_discount", "1-1"): 1, ("has_customer", "fact_lineitem", "customer_hk", "1-2"): 1,
+    }
+
+
+def test_reports_over_all_loads(spark):
+    source = data_dir("sf0.001")
+    con = duckdb_connection(source)
+    log = {(r.load_ts, r.dataset): r for r in queries.row_count_log(spark, source).collect()}
+    final = {r.dataset: r.row_count for r in queries.row_count_report(spark, source).collect()}
+    times = sorted({ts for ts, _ in log})
+    assert len(times) == 4 and len(log) == 4 * len(final)
+    for name, count in final.items():
+        counts = [log[ts, name].row_count for ts in times]
+        assert count == (sum(counts) if name.startswith(("stage_", "stg_")) else counts[-1]), name
+        assert [log[ts, name].change for ts in times] == [None, *(b - a for a, b in zip(counts, counts[1:]))]
+    sales = queries.sales_by_region_month(spark, source).toPandas()
+    lines = con.execute("""
+        SELECT count(DISTINCT (l_orderkey, l_linenumber)) FROM lineitem_snapshots
+        WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM lineitem_snapshots) AND l_linenumber IS NOT NULL AND l_orderkey IN (
+            SELECT o_orderkey FROM order_snapshots WHERE o_orderkey <> -1 AND snapshot_ts = (SELECT max(snapshot_ts) FROM order_snapshots))
+    """).fetchone()[0]
+    assert sales.line_items.sum() == lines > 0 and not sales.duplicated(["region_name", "order_month"]).any()
