@@ -30,3 +30,24 @@ def test_round_trip_of_a_table(make_docs):
     encoded = encode_texts(make_docs(texts), MODEL, keep=["doc_id"])
     rows = sorted(decode_ids(encoded, MODEL).collect(), key=lambda r: r.doc_id)
     assert [r.text for r in rows] == [t or "" for t in texts] and all(r.exact and r.n_tokens == len(r.ids) for r in rows)
+
+
+def test_unigram_model(tmp_path):
+    """A small unigram vocabulary, written by hand for the test."""
+    from sentencepiece import sentencepiece_model_pb2 as pb
+
+    proto = pb.ModelProto()
+    proto.trainer_spec.model_type, proto.trainer_spec.byte_fallback = pb.TrainerSpec.UNIGRAM, True
+    proto.normalizer_spec.add_dummy_prefix, proto.normalizer_spec.remove_extra_whitespaces = True, False
+    kind = pb.ModelProto.SentencePiece
+    special = [("<unk>", 0.0, kind.UNKNOWN), ("<s>", 0.0, kind.CONTROL), ("</s>", 0.0, kind.CONTROL)]
+    letters = [(piece, -5.0 - n / 10, kind.NORMAL) for n, piece in enumerate(["▁", *"abcdehlorw"])]
+    words = [("▁he", -3.1, kind.NORMAL), ("llo", -3.7, kind.NORMAL), ("▁world", -4.3, kind.NORMAL), ("hel", -3.3, kind.NORMAL), ("lo", -2.9, kind.NORMAL)]
+    for piece, score, type_ in [*special, *((f"<0x{b:02X}>", 0.0, kind.BYTE) for b in range(256)), *letters, *words]:
+        proto.pieces.add(piece=piece, score=score, type=type_)
+    path = tmp_path / "unigram.model"
+    path.write_bytes(proto.SerializeToString())
+    own, draw = Codec(str(path)), random.Random(3)
+    texts = ["hello world", " hello", ""] + ["".join(draw.choices(["he", "llo", " ", "world", "é", "a", "lo"], k=12)) for _ in range(200)]
+    assert [i.tolist() for i in own.encode(texts)] == SentencePieceProcessor(model_file=str(path)).encode(texts)
+    assert own.decode(own.encode(texts)) == texts
