@@ -96,12 +96,15 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, per_language: int = 300, centroids: int = 3, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel | None:
     """Fit on at most ``per_language`` texts of each language, chosen by a hash of the key.
 
-    Rows without a language or text are left out; None if nothing is left.
+    Rows without a language or text are left out, and a key counts once, however
+    many rows repeat it; None if nothing is left.
     """
     rank = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
-    narrow = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(lang).alias("lang"))
-    chosen = narrow.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= per_language).select("key").distinct()
-    sample = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).join(F.broadcast(chosen), F.col(key) == F.col("key"), "left_semi")
+    known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
+    known = known.select(F.col(key).alias("key"), F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
+    keys = known.select("key", "lang").distinct()
+    chosen = keys.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= per_language).select("key").distinct()
+    sample = known.join(F.broadcast(chosen), "key", "left_semi").groupBy("key").agg(F.min(F.struct("text", "lang")).alias("row"))
 
     def count(batches):
         for batch in batches:
@@ -111,7 +114,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 300, centroids: int =
                     values = [row.tobytes() for row in term_counts(part.column(0).to_pylist()).astype(np.float16)]
                     yield pa.RecordBatch.from_arrays([part.column(1), pa.array(values, pa.binary())], ["lang", "counts"])
 
-    rows = sample.select(F.col(text).cast("string"), F.col(lang).cast("string")).mapInArrow(count, "lang string, counts binary").toArrow()
+    rows = sample.select("row.text", "row.lang").mapInArrow(count, "lang string, counts binary").toArrow()
     if not len(rows):
         return None
     counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), dtype=np.float16).reshape(len(rows), -1).astype(np.float32)

@@ -99,7 +99,8 @@ def mix_sources(
         """The point x of training at which the integral of start + (end - start) * x has met this share of the demand."""
         start, end = F.col("weight.start"), F.col("weight.end")
         met = (time * F.col("source_size") + F.col("middle")) / F.col("target") * (start + end) / 2
-        return F.least(F.lit(1.0), 2 * met / (start + F.sqrt(start * start + 2 * (end - start) * met)))
+        point = F.try_divide(2 * met, start + F.sqrt(start * start + 2 * (end - start) * met))
+        return F.least(F.lit(1.0), F.coalesce(point, F.lit(0.0)))  # nothing is met yet where a schedule starts at zero
 
     turns = F.slice(F.array(*(F.lit(n) for n in range(repeats))), F.lit(1), F.col("times"))
     return placed.select(

@@ -165,12 +165,14 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, documents: int = 3000, pi
     """Fit on at most ``documents`` labelled documents of each label, chosen by a hash of the key.
 
     A document's label stands for all of its lines. Sequences are cut into
-    pieces of ``piece`` lines for the fit. None if no document is labelled.
+    pieces of ``piece`` lines for the fit. A key counts once, however many rows
+    repeat it. None if no document is labelled.
     """
-    known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
+    known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).distinct()
     order = [F.xxhash64("key"), F.col("key"), F.col("label")]
     chosen = [known.where(F.col("label") == value).orderBy(*order).limit(documents) for value in (0, 1)]
     sample = docs.select(F.col(text).cast("string").alias("text"), F.col(key).alias("key")).join(F.broadcast(chosen[0].union(chosen[1])), "key")
+    sample = sample.groupBy("key").agg(F.min(F.struct("text", "label")).alias("row"))
 
     def describe(batches):
         for batch in batches:
@@ -179,7 +181,7 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, documents: int = 3000, pi
                 values = [lines.features[a:b].astype(np.float32).tobytes() for a, b in zip(lines.begin, lines.begin[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(1).slice(begin, end - begin), pa.array(values, pa.binary())], ["label", "lines"])
 
-    rows = sample.select("text", "label").mapInArrow(describe, "label int, lines binary").toArrow()
+    rows = sample.select("row.text", "row.label").mapInArrow(describe, "label int, lines binary").toArrow()
     if not len(rows):
         return None
     found = sorted(zip(rows["label"].to_pylist(), rows["lines"].to_pylist()))

@@ -68,13 +68,14 @@ class Tree:
             queue += [(c, part) for k, c in enumerate(children) if len(part := members[nearest == k])]
         return out
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """Up to ``most`` leaves, the most promising open node first."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < most:
+    def visits(self, query: np.ndarray, leaves: int, rows: np.ndarray, least: int = 0) -> list[int]:
+        """The ``leaves`` to visit, the most promising open node first; more if they hold under ``least`` of the ``rows``."""
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < leaves or held < least):
             _, node = heapq.heappop(queue)
             if self.leaf[node] >= 0:
                 found.append(self.leaf[node])
+                held += int(rows[self.leaf[node]])
             for child in self.children[node]:
                 heapq.heappush(queue, (-float(self.centres[child] @ query), int(child)))
         return found
@@ -146,7 +147,8 @@ def nearest_neighbours(
 
     Returns ``query_id, rank, vec_id, score``, best first, ties to the smaller
     id. All rows are candidates, save those with the query's own id; a query
-    gets fewer than ``k`` rows only if there aren't as many candidates. Vectors
+    gets fewer than ``k`` rows only if there aren't as many candidates. An id
+    that marks several rows asks once, with the least of its vectors. Vectors
     that are NULL or zero, or hold NULL or non-finite components, take no part,
     nor do those whose length isn't the commonest. Repeated vectors are all
     kept. Other columns are ignored. An empty table gives an empty result.
@@ -174,20 +176,24 @@ def nearest_neighbours(
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tree.value.assign(_matrix(batch.column(1))), pa.int32())], [*batch.schema.names, "leaf"])
 
     filed = stored(rows.mapInArrow(file, "vec_id long, vector array<double>, is_query boolean, leaf int"), "vectors")
-    visits = _calibrate(filed, tree, k, recall, calibration_queries)
+    held = np.zeros(tree.value.leaves, dtype=np.int64)
+    for leaf, count in filed.groupBy("leaf").count().collect():  # a row for each leaf of the bounded tree
+        held[leaf] = count
+    queries = stored(filed.where("is_query").groupBy("vec_id").agg(F.min("vector").alias("vector"), F.count("*").alias("copies")), "queries")
+    visits = _calibrate(filed, queries, tree, held, k, recall, calibration_queries)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [tree.value.visits(q, visits) for q in _matrix(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int32()))], ["query_id", "vector", "leaves"])
+            leaves = [tree.value.visits(q, visits, held, k + own) for q, own in zip(_matrix(batch.column(1)), batch.column(2).to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(leaves, pa.list_(pa.int32()))], ["query_id", "vector", "leaves"])
 
-    asked = stored(filed.where("is_query").select("vec_id", "vector").mapInArrow(walk, "query_id long, vector array<double>, leaves array<int>"), "queries")
+    asked = stored(queries.mapInArrow(walk, "query_id long, vector array<double>, leaves array<int>"), "visits")
     return _merge(_search(filed, asked, k), k)
 
 
-def _calibrate(filed: DataFrame, tree, k: int, recall: float, most: int) -> int:
+def _calibrate(filed: DataFrame, asked: DataFrame, tree, held: np.ndarray, k: int, recall: float, most: int) -> int:
     """The number of leaf visits, widened by an eighth at a time, that reaches the wanted recall."""
-    sample = filed.where("is_query").orderBy(F.xxhash64("vec_id"), "vec_id").limit(most).select("vec_id", "vector").toArrow()
+    sample = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(most).select("vec_id", "vector").toArrow()
     if not len(sample):
         return 1
     query_ids, queries = sample["vec_id"].to_numpy(), _matrix(sample["vector"])
@@ -205,7 +211,7 @@ def _calibrate(filed: DataFrame, tree, k: int, recall: float, most: int) -> int:
         leaf_of.setdefault(row[0], []).append(row[1])
     needed = []
     for own, query in zip(query_ids.tolist(), queries):
-        order = {leaf: n for n, leaf in enumerate(tree.value.visits(query, tree.value.leaves), 1)}
+        order = {leaf: n for n, leaf in enumerate(tree.value.visits(query, tree.value.leaves, held), 1)}
         needed += [order[leaf] for leaf in leaf_of.get(own, [])]
     visits = 1
     while visits < tree.value.leaves and np.mean(np.array(needed or [1]) <= visits) < recall:
