@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ def timestamp_ntz_lit(value: dt.datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def timestamp_array(values: Sequence[dt.datetime]) -> Column:
+    """An array literal of timestamps without a zone, such as the times of all loads."""
+    return F.array(*map(timestamp_ntz_lit, values)).cast("array<timestamp_ntz>")
+
+
 def date_key(col: Column) -> Column:
     """The ``yyyymmdd`` integer of a date."""
     return (F.year(col) * 10000 + F.month(col) * 100 + F.dayofmonth(col)).cast("int")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubsat.functions.dates import timestamp_ntz_lit
+from hubsat.functions.dates import timestamp_array, timestamp_ntz_lit
 from hubsat.operators.current import PRESENT, SOFT_DELETED, latest_single
 from hubsat.operators.profiling import with_next_batch
 
@@ -137,3 +137,24 @@ def point_in_time(
     return carried.where(F.col("_kind") == 1).select(
         hk, *([nk] if nk else []), F.col("_t").alias("snapshot_ts"), *[n for n, _, _ in satellites]
     )
+
+
+def validity_periods(rows: DataFrame, key: str, record: Sequence[str], times: Sequence[dt.datetime], ts: str = "snapshot_ts") -> DataFrame:
+    """Periods in which each key's record held: the longest runs of successive snapshots with equal records.
+
+    Returns ``key, valid_from, valid_to, is_current`` and the record. A snapshot
+    that lacks the key ends a run. NULL equals NULL. A key with several records
+    in one snapshot keeps the least, so its periods never overlap. ``times``
+    lists all snapshots.
+    """
+    calendar = timestamp_array(times)
+    one = rows.groupBy(key, ts).agg(F.min(F.struct(*record)).alias("_record"))
+    one = one.withColumn("_at", F.array_position(calendar, F.col(ts)).cast("int"))
+    order = Window.partitionBy(key).orderBy("_at")
+    goes_on = (F.lag("_at").over(order) == F.col("_at") - 1) & F.lag("_record").over(order).eqNullSafe(F.col("_record"))
+    marked = one.withColumn("_starts", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
+    runs = marked.withColumn("_run", F.sum("_starts").over(order)).groupBy(key, "_run").agg(
+        F.min(ts).alias("valid_from"), F.max("_at").alias("_last"), F.min("_record").alias("_record")
+    )
+    valid_to = F.get(calendar, F.col("_last"))  # the place counts from 1, so this is the snapshot after the run
+    return runs.select(key, "valid_from", valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"), "_record.*")

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubsat.operators import history, profiling, quality
-from hubsat.plans import checks
+from hubsat.plans import checks, repairs
+from hubsat.plans.customer_history import dim_customer_history as customer_history
 from hubsat.plans.model import (
     INCREMENTAL,
     LINK_CUSTOMER_NATION,
@@ -234,6 +235,11 @@ def approx_distinct_keys(spark, source_dir):
 
 # ----------------------------------------------------------------- history
 
+def dim_customer_history(spark, source_dir):
+    """Each customer's attributes, nation and region, with the period in which they held."""
+    return customer_history(_vault(spark, source_dir).feed)
+
+
 def customer_change_events(spark, source_dir):
     """NEW, CHANGED, DELETED and RETURNED events of each customer between snapshots."""
     stage = dataset(spark, source_dir, "stage_customer")
@@ -322,6 +328,33 @@ def vault_full_refresh(spark, source_dir):
     return counts_frame(spark, store.row_counts(VAULT_AND_MARTS))
 
 
+def dataset_full_refresh(spark, source_dir, name: str = "link_nation_region"):
+    """Refresh one dataset of a full vault from the newest snapshot; dimension members whose row count changes."""
+    feeds = read_feeds(spark, source_dir)
+    store = VaultStore.fresh(spark, "refresh")
+    store.backfill(feeds, all_batch_times(feeds))
+    return repairs.refresh_changes(store, feeds, name)
+
+
+def late_customer_repair(spark, source_dir):
+    """Customers' presence statuses that rows landing after their day's load correct, once those are loaded too."""
+    feeds = read_feeds(spark, source_dir, ["customer", "nation", "region"])
+    return repairs.repair_late_customers(VaultStore.fresh(spark, "late-rows"), feeds)
+
+
+def partsupp_corrections(spark, source_dir):
+    """Stock levels, costs and comments that a later delivery of the same snapshot corrects in the stored vault."""
+    return repairs.correct_stock(VaultStore.fresh(spark, "corrections"), read_feed(spark, source_dir, "partsupp"))
+
+
+def vault_source_reconciliation(spark, source_dir):
+    """Per feed and snapshot, keys that the stored satellites miss or hold with other payloads: zero if all is well."""
+    feeds = read_feeds(spark, source_dir, [n for n in FEEDS if n != "lineitem"])
+    store = VaultStore.fresh(spark, "reconciliation")
+    repairs.load_satellites(store, feeds)
+    return repairs.reconcile_with_source(store, feeds)
+
+
 def _load_with_audits(spark, source_dir, label):
     """A vault loaded batch by batch, with marts rebuilt and audited after each load."""
     feeds = read_feeds(spark, source_dir)

@@ -25,6 +25,7 @@ from hubsat.plans.model import (
     SAT_CUSTOMER_TRACKING,
     SATS,
     STAGES,
+    SatSpec,
     StageSpec,
 )
 from hubsat.sources.feeds import newest_batch
@@ -79,6 +80,13 @@ def link_rows(name: str, stage: StageLookup, existing=None, hub_nation: DataFram
                              rsrc=spec.rsrc, existing=_existing(existing, name))
 
 
+def keyed_rows(rows: DataFrame, spec: SatSpec) -> DataFrame:
+    """The staged rows whose key a satellite accepts."""
+    if spec.key_filter == ANY_KEY:
+        return rows.where(F.col(spec.hk).isNotNull())
+    return valid_keys(rows, spec.key_cols[0], None if spec.key_filter == PRESENT_KEY else -1)
+
+
 def sat_rows(name: str, stage: StageLookup, existing=None) -> DataFrame:
     if name == SAT_CUSTOMER_STATUS:
         return status_rows(stage, existing)
@@ -90,13 +98,7 @@ def sat_rows(name: str, stage: StageLookup, existing=None) -> DataFrame:
     rows = stage(spec.stage)
     if spec.rebuilt:
         rows = newest_batch(rows, "load_ts")  # before keys are judged, so that an older batch never stands in
-    first_key = spec.key_cols[0]
-    if spec.key_filter == ANY_KEY:
-        rows = rows.where(F.col(spec.hk).isNotNull())
-    elif spec.key_filter == PRESENT_KEY:
-        rows = valid_keys(rows, first_key, None)
-    else:
-        rows = valid_keys(rows, first_key, -1)
+    rows = keyed_rows(rows, spec)
     if spec.rebuilt:
         # No history: every distinct payload of each key in the newest batch.
         return rows.select(*spec.columns).distinct()

@@ -40,7 +40,7 @@ from hubsat.plans.model import (
 from hubsat.plans.raw_vault import raw_vault_rows, stage_feed, valid_key_view
 from hubsat.sources.feeds import newest_batch, only_batch
 from hubsat.sources.schemas import SNAPSHOT_TS
-from hubsat.sources.sinks import read_table, scratch_folder, sink_append, sink_table
+from hubsat.sources.sinks import read_table, scratch_folder, sink_append, sink_merge, sink_table
 
 VALID_VIEWS = {s.valid_view: s for s in STAGES.values()}
 
@@ -105,6 +105,25 @@ class VaultStore:
         day = F.to_date(F.col(LOAD_TIME_COLUMN[name]))
         sink_append(rows.withColumn(LOAD_DAY, day), self.path(name), [LOAD_DAY])
 
+    def load_history(self, names: Iterable[str], stage: Callable[[str], DataFrame]) -> None:
+        """Fill datasets that hold nothing yet with every batch that ``stage`` gives, all at once."""
+        _in_parallel([(lambda name=name: self.append(name, raw_vault_rows(name, stage))) for name in names])
+
+    def reload_keys(self, names: Iterable[str], stage: Callable[[str], DataFrame], hk: str, keys: DataFrame) -> None:
+        """Load some keys anew: their stored rows give way to what all their rows in ``stage`` insert.
+
+        ``keys`` has the hash key column ``hk``. Other keys and untouched load
+        days stay as they are, and a second run changes nothing.
+        """
+        keys = keys.select(hk).distinct()
+
+        def reload(name: str) -> None:
+            rows = raw_vault_rows(name, lambda source: stage(source).join(keys, hk, "left_semi"))
+            day = F.to_date(F.col(LOAD_TIME_COLUMN[name]))
+            sink_merge(rows.withColumn(LOAD_DAY, day), self.path(name), [hk], LOAD_DAY, keys)
+
+        _in_parallel([(lambda name=name: reload(name)) for name in names])
+
     def table(self, name: str) -> DataFrame:
         """A stored dataset, or a view computed over stored datasets."""
         if name in BUSINESS_VAULT:
@@ -122,10 +141,10 @@ class VaultStore:
     # -------------------------------------------------------------- loads
 
     def stage_batch(self, feeds: Mapping[str, DataFrame]) -> None:
-        """Stage one batch of every feed and store it, replacing the previous batch."""
+        """Stage one batch of every given feed and store it, replacing the previous batch."""
         _in_parallel([
             (lambda spec=spec: sink_table(stage_feed(feeds[spec.feed], spec), self.path(spec.name)))
-            for spec in STAGES.values()
+            for spec in STAGES.values() if spec.feed in feeds
         ])
 
     def load_incremental(self, names: Iterable[str] = INCREMENTAL) -> None:
@@ -216,6 +235,13 @@ class VaultStore:
 
     def full_refresh(self, feeds: Mapping[str, DataFrame]) -> None:
         """Replace every stored table with a load of each feed's newest batch alone."""
+        self.refresh(feeds, INCREMENTAL)
+
+    def refresh(self, feeds: Mapping[str, DataFrame], names: Iterable[str]) -> None:
+        """Replace the named datasets with a first load of each feed's newest batch, then rebuild what reads them.
+
+        Other datasets keep their rows.
+        """
         self.stage_batch({name: newest_batch(df) for name, df in feeds.items()})
 
         def replace(name: str) -> None:
@@ -226,7 +252,7 @@ class VaultStore:
             rows.limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(LOAD_DAY).parquet(self.path(name))
             sink_append(rows, self.path(name), [LOAD_DAY])
 
-        for phase in _phases(list(INCREMENTAL), INCREMENTAL_AFTER):
+        for phase in _phases(list(names), INCREMENTAL_AFTER):
             _in_parallel([(lambda name=name: replace(name)) for name in phase])
         self.rebuild()
 

@@ -1,4 +1,4 @@
-"""Sinks: views, replaced tables and insert-only appends on Parquet folders."""
+"""Sinks: views, replaced tables, insert-only appends and upserts on Parquet folders."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def sink_view(df: DataFrame, name: str) -> DataFrame:
@@ -36,12 +37,26 @@ def sink_append(df: DataFrame, path: str, partition_by: list[str] | None = None)
         df.limit(0).drop(*partition_by).write.mode("append").parquet(os.path.join(path, empty))
 
 
-def sink_merge(df: DataFrame, path: str, key: list[str], spark: SparkSession) -> DataFrame:
-    """Append the rows of ``df`` whose key is not stored yet, and return them; stored rows never change."""
-    stored = read_table(spark, path)
-    new = df if stored is None else df.join(stored.select(*key), key, "left_anti")
-    sink_append(new, path)
-    return new
+def sink_merge(df: DataFrame, path: str, key: list[str], partition_by: str, removed: DataFrame | None = None) -> None:
+    """Upsert into a partitioned table: stored rows that share their ``key`` with ``df`` give way to its rows.
+
+    ``removed`` names the keys that give way when they are more than those of
+    ``df``. Keys are never NULL. Only partitions that lose or gain rows are
+    rewritten; they are merged in a folder of their own first, so that no file
+    is read while it is replaced.
+    """
+    spark, stored_rows = df.sparkSession, read_table(df.sparkSession, path)
+    if stored_rows is None:
+        sink_append(df, path, [partition_by])
+        return
+    keys = (df if removed is None else removed).select(*key).distinct()
+    leaving = stored_rows.join(keys, key, "left_semi").select(partition_by)
+    touched = [row[0] for row in leaving.union(df.select(partition_by)).distinct().collect()]
+    merged = stored_rows.where(F.col(partition_by).isin(touched)).join(keys, key, "left_anti").unionByName(df)
+    fresh = stored(merged, "merge")
+    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+    for value in set(touched) - {row[0] for row in fresh.select(partition_by).distinct().collect()}:
+        fresh.limit(0).drop(partition_by).write.mode("overwrite").parquet(os.path.join(path, f"{partition_by}={value}"))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
@@ -80,3 +95,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"hubsat-{label}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the checkpoint root and read it back.
+
+    This cuts the lineage, so that steps which read the frame several times
+    don't compute it again, and a lost executor costs only a reread.
+    """
+    path = scratch_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
