@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from hubsat.llm.common import stored
 
-#: A leaf's vectors or the queries that visit it are dealt over several tasks beyond this many.
-CELL_ROWS = 16_384
+#: Neighbouring leaves share a shelf until it holds this many vectors; a leaf with more is cut into parts.
+SHELF_ROWS = 65_536
+#: Queries that a task compares with a shelf.
+SHELF_QUERIES = 2048
 
 
 @dataclass
@@ -182,13 +184,23 @@ def nearest_neighbours(
     queries = stored(filed.where("is_query").groupBy("vec_id").agg(F.min("vector").alias("vector"), F.count("*").alias("copies")), "queries")
     visits = _calibrate(filed, queries, tree, held, k, recall, calibration_queries)
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            leaves = [tree.value.visits(q, visits, held, k + own) for q, own in zip(_matrix(batch.column(1)), batch.column(2).to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(leaves, pa.list_(pa.int32()))], ["query_id", "vector", "leaves"])
+    shelf_of = ((np.cumsum(held) - held) // SHELF_ROWS).astype(np.int32)
 
-    asked = stored(queries.mapInArrow(walk, "query_id long, vector array<double>, leaves array<int>"), "visits")
-    return _merge(_search(filed, asked, k), k)
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(at, 256) for b in batches for at in range(0, len(b), 256)):
+            query, shelf, leaves = [], [], []
+            for at, (vector, own) in enumerate(zip(_matrix(batch.column(1)), batch.column(2).to_pylist())):
+                chosen = np.sort(np.array(tree.value.visits(vector, visits, held, k + own), dtype=np.int32))
+                found, begin = np.unique(shelf_of[chosen], return_index=True)
+                query += [at] * len(found)
+                shelf += found.tolist()
+                leaves += np.split(chosen, begin[1:])
+            asking = batch.take(pa.array(query, pa.int32()))
+            yield pa.RecordBatch.from_arrays([*asking.columns[:2], pa.array(shelf, pa.int32()), pa.array(leaves, pa.list_(pa.int32()))], ["query_id", "vector", "shelf", "leaves"])
+
+    asked = stored(queries.mapInArrow(walk, "query_id long, vector array<double>, shelf int, leaves array<int>"), "visits")
+    shelves = spark.createDataFrame(pa.table({"leaf": np.arange(len(held), dtype=np.int32), "shelf": shelf_of}))
+    return _merge(_search(filed.join(F.broadcast(shelves), "leaf"), asked, k), k)
 
 
 def _calibrate(filed: DataFrame, asked: DataFrame, tree, held: np.ndarray, k: int, recall: float, most: int) -> int:
@@ -220,29 +232,48 @@ def _calibrate(filed: DataFrame, asked: DataFrame, tree, held: np.ndarray, k: in
 
 
 def _search(filed: DataFrame, asked: DataFrame, k: int) -> DataFrame:
-    """Compare each query with the vectors of the leaves that it visits.
+    """Compare each query with the vectors of the leaves that it visits; each shelf gives its best ``k``.
 
-    A leaf's vectors and its queries are both cut into parts of about
-    CELL_ROWS, and every pair of parts is a cell of its own: a leaf that holds
-    a third of all rows becomes many tasks of bounded size.
+    A shelf's vectors and its queries are both cut into parts of bounded size,
+    and every pair of parts is a task of its own, also if one leaf holds a
+    third of all rows.
     """
-    def parts(of: DataFrame) -> DataFrame:  # a row for each leaf of the bounded tree
-        return of.groupBy("leaf").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("parts"))
+    def parts(of: DataFrame, name: str, size: int) -> DataFrame:  # a row for each shelf of the bounded tree
+        return of.groupBy("shelf").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
 
-    visits = asked.select("query_id", "vector", F.explode("leaves").alias("leaf"))
-    cut = F.broadcast(parts(filed).withColumnRenamed("parts", "row_parts").join(parts(visits).withColumnRenamed("parts", "query_parts"), "leaf"))
-    own, every = (lambda key, n: F.pmod(F.xxhash64(key), F.col(n)).cast("int")), (lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1)))
-    cell = ["leaf", "row_part", "query_part"]
-    left = filed.join(cut, "leaf").select("leaf", own("vec_id", "row_parts").alias("row_part"), every("query_parts").alias("query_part"), "vec_id", "vector")
-    right = visits.join(cut, "leaf").select("leaf", every("row_parts").alias("row_part"), own("query_id", "query_parts").alias("query_part"), "query_id", "vector")
+    cut = F.broadcast(parts(filed, "row_parts", SHELF_ROWS).join(parts(asked, "query_parts", SHELF_QUERIES), "shelf"))
+    # dealt by place in the stored tables, so that repeated ids are spread as well
+    own, every = (lambda n: F.pmod(F.monotonically_increasing_id(), F.col(n)).cast("int")), (lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1)))
+    cell = ["shelf", "row_part", "query_part"]
+    left = filed.join(cut, "shelf").select("shelf", own("row_parts").alias("row_part"), every("query_parts").alias("query_part"), "vec_id", "vector", "leaf")
+    right = asked.join(cut, "shelf").select("shelf", every("row_parts").alias("row_part"), own("query_parts").alias("query_part"), "query_id", "vector", "leaves")
 
     def compare(rows: pa.Table, queries: pa.Table) -> pa.Table:
-        found = _best(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), queries["query_id"].to_numpy(), _matrix(queries["vector"]), k)
-        return pa.Table.from_arrays(found, ["query_id", "vec_id", "score"])
+        rows = rows.sort_by("leaf")
+        ids, vectors, query_ids, asking = rows["vec_id"].to_numpy(), _matrix(rows["vector"]), queries["query_id"].to_numpy(), _matrix(queries["vector"])
+        leaves = queries["leaves"].combine_chunks()
+        visitor, visited = np.repeat(np.arange(len(leaves)), leaves.value_lengths().to_numpy()), leaves.flatten().to_numpy()
+        found, begin = np.unique(rows["leaf"].to_numpy(), return_index=True)
+        best = [_best(ids[:0], vectors[:0], query_ids, asking, k)]
+        for leaf, start, end in zip(found, begin, [*begin[1:], len(ids)]):
+            here = visitor[visited == leaf]
+            best.append(_best(ids[start:end], vectors[start:end], query_ids[here], asking[here], k))
+            if len(best) > 8:
+                best = [_top(best, k)]
+        return pa.Table.from_arrays(_top(best, k), ["query_id", "vec_id", "score"])
 
     return left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(compare, "query_id long, vec_id long, score double")
 
 
+def _top(found: list[list[pa.Array]], k: int) -> list[pa.Array]:
+    """The best ``k`` rows of each query over several results of :func:`_best`."""
+    query, near, score = (np.concatenate([part[n].to_numpy() for part in found]) for n in range(3))
+    order = np.lexsort((near, -score, query))
+    ranked = query[order]
+    order = order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < k]
+    return [pa.array(column[order]) for column in (query, near, score)]
+
+
 def _merge(found: DataFrame, k: int, *more: str) -> DataFrame:
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score", *more)
