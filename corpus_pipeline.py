@@ -10,12 +10,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hubsat.llm.common import documents, stored
+from hubsat.llm.common import documents
 from hubsat.llm.line_dedup import drop_common_lines
 from hubsat.llm.mixture import in_training_order, mix_sources
 from hubsat.llm.quality_rules import judge_quality
 from hubsat.llm.sentencepiece_codec import encode_texts
 from hubsat.llm.simhash import simhash_groups
+from hubsat.sources.sinks import stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

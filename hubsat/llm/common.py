@@ -1,4 +1,4 @@
-"""Shared steps of the corpus operators: batched text columns and stored intermediate tables."""
+"""Shared steps of the corpus operators: the documents table and batched text columns."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from hubsat.sources.sinks import scratch_folder
-
 #: UTF-8 bytes of text that one call of a batch function gets at most, unless a single text is longer.
 SLICE_BYTES = 1 << 20
 
@@ -23,17 +21,6 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back.
-
-    This cuts the lineage, so that steps which read the frame several times
-    don't compute it again, and a lost executor costs only a reread.
-    """
-    path = scratch_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of a text column, each of at most ``limit`` bytes or a single row."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(column), 0), dtype=np.int64)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubsat.llm.common import stored
+from hubsat.sources.sinks import stored
 
 
 def _pull(edges: DataFrame, upward_only: bool) -> DataFrame:

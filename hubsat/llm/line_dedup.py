@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubsat.llm.common import stored
+from hubsat.sources.sinks import stored
 
 FANOUT = 4
 #: Stripped at both ends of a line before it is compared.

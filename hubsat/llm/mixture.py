@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubsat.llm.common import stored
+from hubsat.sources.sinks import stored
 
 #: Parts into which each source is cut for running totals, so that no task sorts a whole source.
 PARTS_BITS = 12

@@ -19,8 +19,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hubsat.llm.common import Texts, stored, with_text_columns
+from hubsat.llm.common import Texts, with_text_columns
 from hubsat.llm.components import connected_components
+from hubsat.sources.sinks import stored
 
 SEED = 42
 #: A shard with more fingerprints than this is dealt again by finer keys.

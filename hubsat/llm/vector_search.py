@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubsat.llm.common import stored
+from hubsat.sources.sinks import stored
 
 #: Neighbouring leaves share a shelf until it holds this many vectors; a leaf with more is cut into parts.
 SHELF_ROWS = 65_536
