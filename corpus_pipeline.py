@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hubsat.llm.common import documents
+from hubsat.llm.common import documents, with_row_key
 from hubsat.llm.line_dedup import drop_common_lines
 from hubsat.llm.mixture import in_training_order, mix_sources
 from hubsat.llm.quality_rules import judge_quality
@@ -18,6 +19,9 @@ from hubsat.llm.sentencepiece_codec import encode_texts
 from hubsat.llm.simhash import simhash_groups
 from hubsat.sources.sinks import stored
 
+#: Tells rows apart inside a stage, also where ids are missing or repeated.
+ROW = "\u0001row"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the word counts and the line labels both accept."""
@@ -31,9 +35,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = simhash_groups(docs, words=3, bits=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """One row of each near-duplicate group: the smallest id's, or any if none has an id."""
+    rows = with_row_key(docs, ROW)
+    groups = simhash_groups(rows, words=3, bits=3, key=ROW)
+    return rows.join(groups.where(F.col(ROW) == F.col("component_id")).select(ROW), ROW, "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

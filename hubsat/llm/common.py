@@ -8,8 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hubsat.sources.sinks import stored
+
 #: UTF-8 bytes of text that one call of a batch function gets at most, unless a single text is longer.
 SLICE_BYTES = 1 << 20
 
@@ -21,6 +24,17 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def with_row_key(docs: DataFrame, name: str, key: str = "doc_id") -> DataFrame:
+    """Store the rows with a column ``name`` that no two of them share and that is never NULL.
+
+    It sorts like ``key``, NULL keys last. Rows with the same key sort by a hash
+    of their contents, so that only full copies depend on the order of reading.
+    The rows are stored because their numbers would change if they were read anew.
+    """
+    parts = {"missing": F.col(key).isNull(), "key": F.col(key), "contents": F.xxhash64(*docs.columns), "number": F.monotonically_increasing_id()}
+    return stored(docs.withColumn(name, F.struct(*(column.alias(part) for part, column in parts.items()))), "rows")
+
+
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of a text column, each of at most ``limit`` bytes or a single row."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(column), 0), dtype=np.int64)

@@ -1,6 +1,7 @@
 """The five stages in a row over a small data folder."""
 
 import os
+from collections import Counter
 
 import corpus_pipeline
 from tests.conftest import data_dir
@@ -19,3 +20,12 @@ def test_stages_keep_the_columns_and_take_effect(spark):
     assert counts[0] > counts[1] == counts[2] > counts[3]
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert encoded.count() == counts[4] and encoded.where("n_tokens = 0 or not exact").count() == 0
+
+
+def test_one_row_of_each_group_stays_without_or_with_repeated_ids(spark):
+    """Texts are made up; no two of them are near each other."""
+    texts = [" ".join(f"{word}{n}" for n in range(40)) for word in ("ash", "birch", "cedar", "elm", "fir")]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[2]), (7, texts[2]), (7, texts[3]), (9, texts[4]), (8, texts[4]), (None, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4])])
