@@ -43,7 +43,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in training order, each as often as the mix of sources takes it."""
-    return in_training_order(docs, mix_sources(docs))
+    rows = with_row_key(docs, ROW)
+    return in_training_order(rows, mix_sources(rows, row=ROW), key=ROW).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

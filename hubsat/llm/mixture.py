@@ -59,6 +59,7 @@ def mix_sources(
     key: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    row: str | None = None,
 ) -> DataFrame:
     """One row per document: its ``size`` in words, what the mix takes of it, and when.
 
@@ -73,12 +74,15 @@ def mix_sources(
     words there is the demand met so far; the source's weight schedule,
     integrated over training, says when that demand is due. Ties and repeated
     rows are taken one after another, empty documents take no words, and reruns
-    agree. An empty table gives an empty result.
+    agree. An empty table gives an empty result. ``row`` names a column that
+    tells rows with equal or NULL keys apart; it is returned as well.
     """
+    told_apart = [] if row is None else ["row"]
     rows = docs.select(
         F.col(key).alias("key"), word_count(F.col(text)).alias("size"),
         F.coalesce(F.concat(F.lit("a"), F.col(source).cast("string")), F.lit("b")).alias("source_key"),
         F.xxhash64(F.col(key), F.col(text)).alias("order"),
+        *(F.col(row).alias(name) for name in told_apart),
     )
     rows = stored(rows.withColumn("part", F.shiftrightunsigned("order", 64 - PARTS_BITS)), "sizes")
 
@@ -88,7 +92,7 @@ def mix_sources(
     parts = parts.withColumn("earlier", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)))
     parts = parts.join(sources.select("source_key", "source_size", "target", "weight"), "source_key").drop("part_size")
 
-    inside = Window.partitionBy("source_key", "part").orderBy("order", "key", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source_key", "part").orderBy("order", "key", "size", *told_apart).rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(parts, ["source_key", "part"])
     middle = F.col("earlier") + F.col("inside") + F.col("size") / 2
     times = F.when(F.col("source_size") > 0, F.ceil((F.col("target") - middle) / F.col("source_size"))).otherwise(0)
@@ -106,6 +110,7 @@ def mix_sources(
     return placed.select(
         F.col("key").alias(key), "size", F.col("source_size"), "target",
         (F.col("size") * F.col("times")).alias("taken"), F.transform(turns, due).alias("positions"),
+        *(F.col(name).alias(row) for name in told_apart),
     )
 
 
@@ -113,7 +118,9 @@ def in_training_order(docs: DataFrame, mixed: DataFrame, key: str = "doc_id") ->
     """The documents of a mix, each as often as it is taken, range-sorted by training position.
 
     ``mixed`` comes from :func:`mix_sources` over ``docs``; keys must be unique
-    and not NULL. The columns are those of ``docs``.
+    and not NULL. Where documents may lack ids or share them, give both functions
+    a column from :func:`~hubsat.llm.common.with_row_key`. The columns are those
+    of ``docs``.
     """
     due = mixed.select(F.col(key).alias("\u0001key"), F.explode("positions").alias("\u0001position"))
     joined = docs.join(due, docs[key] == due["\u0001key"])

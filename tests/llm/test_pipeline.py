@@ -29,3 +29,14 @@ def test_one_row_of_each_group_stays_without_or_with_repeated_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert Counter(map(tuple, kept)) == Counter([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4])])
+
+
+def test_mix_takes_rows_without_or_with_repeated_ids(spark):
+    """Two thirds of the rows have no id or share one."""
+    rows = [([None, 5, n][n % 3], f"word{n} and more", "ab"[n % 2]) for n in range(60)] + [(5, "a copy", "a")] * 6
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found, copies = corpus_pipeline.mix(spark, docs, ""), Counter(rows)
+    times = Counter(map(tuple, found.collect()))
+    assert found.columns == docs.columns and all(n <= 2 * copies[row] for row, n in times.items())
+    assert {row[0] for row in times} >= {None, 5}
+    assert sum(len(row[1].split()) * n for row, n in times.items()) == corpus_pipeline.mix_sources(docs).agg({"taken": "sum"}).first()[0]
