@@ -31,17 +31,56 @@ GIVEN_NAMES = (
     "Adam Carlos David Erik Frank Hans James John Jonas Jorge Louis Lucas Mark Michael Oliver Paul Peter Robert Thomas William".split(),
     "Анна Мария Елена Ольга Ирина Наталья Татьяна Светлана".split(), "Иван Алексей Дмитрий Сергей Андрей Михаил Николай Павел".split(),
     "Μαρία Ελένη Άννα Σοφία Κατερίνα".split(), "Γιώργος Νίκος Δημήτρης Κώστας Γιάννης".split(),
+    (
+        "Amy Andrea Angela Anne Barbara Brigitte Camille Carmen Carol Caroline Catherine Chantal Christina Christine Claudia Deborah Diana Dorothy "
+        "Elisabeth Elizabeth Emily Esther Fatima Françoise Gabriele Giulia Heike Helen Helga Ingrid Isabel Isabelle Jennifer Jessica Joanna Johanna Judith "
+        "Karen Karin Katharina Katherine Kathrin Lena Lisa Louise Manuela Margaret Margarita Marta Martina Megan Melissa Monica Monika Nancy Natalie Nathalie "
+        "Nicole Patricia Petra Pilar Rachel Rebecca Renate Ruth Sabine Sandra Sara Silvia Simone Sofia Stefanie Stephanie Susan Susanne Sylvie Teresa Ursula Vanessa"
+    ).split(),
+    (
+        "Alain Albert Alejandro Alexander Alfred Andreas Andrew Anthony Antoine Antonio Arthur Benjamin Bernard Bernd Brian Charles Christian Christopher Daniel "
+        "Dennis Diego Dieter Donald Edward Emmanuel Eric Fernando Florian Francisco François Franz Friedrich Gary Georg George Giovanni Giuseppe Gregory Guillaume "
+        "Günter Heinrich Helmut Henri Henry Jack Jacques Jan Javier Jean Jeffrey Jens Joachim Joe José Joseph Joshua Juan Jürgen Karl Kenneth Kevin Klaus Kurt Larry "
+        "Luis Manuel Marcel Marco Marcus Mario Markus Martin Matthew Matthias Max Miguel Mohamed Mohammed Nicolas Olivier Oscar Pablo Pascal Patrick Pedro Philipp "
+        "Philippe Pierre Rafael Rainer Ralf Raymond Richard Roberto Roger Ronald Rudolf Ryan Samuel Scott Sebastian Sergio Simon Stefan Stephen Steven Sven Thierry "
+        "Timothy Tobias Tom Uwe Vincent Walter Werner Wolfgang Xavier Yves"
+    ).split(),
 )
 #: Words before a personal name; they stay, and so does the gender that they tell.
-TITLES = "Mr Mrs Ms Miss Herr Frau Monsieur Madame Mme Mlle Señor Señora Señorita Sr Sra Господин Госпожа Κύριος Κυρία".split()
+TITLES = (
+    "Mr Mrs Ms Miss Mx Dr Prof Professor Doctor Sir Lady Lord Rev Herr Herrn Frau Doktor Professorin Monsieur Madame Mademoiselle Mme Mlle Docteur Professeur "
+    "Señor Señora Señorita Sr Sra Srta Dra Doña Doctora Profesor Profesora Signor Signora Dott Господин Госпожа Доктор Профессор Κύριος Κυρία "
+    "monsieur madame mademoiselle docteur professeur señor señora señorita doctor doctora profesor profesora господин госпожа доктор профессор κύριος κυρία"
+).split()
+#: Words inside a name that stay.
+PARTICLES = frozenset("von van der den de del della di da dos du la le ter ten zu zum zur bin al el".split())
+#: Capitalised words that end a name, as in headings.
+NOT_NAMES = frozenset(TITLES) | frozenset(
+    "The And Or Of In Is Was Are Has Had At For With On To By From An As But If It He She His Her This That Und Der Die Das Ist Et Est Les Los Las "
+    "Monday Tuesday Wednesday Thursday Friday Saturday Sunday University College School Hospital Church Airport Street Road Avenue County".split()
+)
 
-_NAME = r"[^\W\d_]+(?:['’-][^\W\d_]+)*"
-_person = re.compile(rf"\b(?:{'|'.join(TITLES)})\b\.?((?:[  ]{_NAME}){{1,3}})")
+_NAME = r"[^\W\d_]+(?:(?!['’]s\b)['’-][^\W\d_]+)*"
+#: Up to five words with initials before them, looked at but not passed, so that a name among them is found too.
+_WORDS = rf"(?=((?:[ \u00a0](?:[^\W\d_]\.[ \u00a0]?)*{_NAME}){{1,5}}))"
+_title = "|".join(TITLES)
+_person = re.compile(rf"\b(?:{_title})\b\.?(?:[ \u00a0](?:{_title}|med|phil|rer|nat|jur)\b\.?)*{_WORDS}")
+_given = re.compile(rf"(?:{'|'.join(name for names in GIVEN_NAMES for name in names)})(?:-[^\W\d_]+)*{_WORDS}")
+_places = ("San ", "Santa ", "St. ", "St ", "Saint ", "Sankt ")
 _name = re.compile(_NAME)
 _octet = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+#: What follows the area code of a national phone number.
+_subscriber = r"(?:\d{5,8}(?:-\d{1,4})?|\d{3,4}[ -]\d{3,4}|\d{2,3}(?:[ -]\d\d){2,3})"
+#: Phone numbers that begin with 0 or 00, in pairs, with an area code, with a country code or in one piece; no dates.
+_national = (
+    r"(?!\d\d[./-]\d\d[./-](?:19|20)\d\d)(?:(?<!\b\d\d )0[1-9](?:[ .-]\d\d){4}(?![ .-]\d\d(?!\d))"
+    rf"|0[1-9]\d{{1,3}}[ /-]{_subscriber}|\(0\d{{1,4}}\)[ /-]?{_subscriber}"
+    r"|00[1-9]\d{0,2}[ ./-]\d{1,5}(?:[ ./-]?\d{2,8}){1,4}|(?<!ISBN )(?<!ISBN: )0[1-9]\d{8,9})"
+)
 _number = re.compile(
     rf"(?<![\w.])(?:(?P<ip>(?:{_octet}\.){{3}}{_octet})|(?P<social>\d{{3}}-\d{{2}}-\d{{4}})|(?P<card>[2-6]\d{{3}}(?:[ -]?\d{{4}}){{2}}[ -]?\d{{1,7}})"
-    r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ ./-]?\d{2,5}){1,4}|\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|\d{3}[.-]\d{3}[.-]\d{4}))(?!\w|\.\d)"
+    r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?(?:\d{2,5}|\d(?=(?:[ .-]\d\d){4}))(?:[ ./-]?\d{2,5}){1,4}|\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|\d{3}[.-]\d{3}[.-]\d{4}|[2-9]\d\d \d{3} \d{4}"
+    rf"|{_national}))(?!\w|\.\d)"
 )
 _local = re.compile(r"[\w.%+'-]{1,64}$").search
 _domain = re.compile(r"[^\W_](?:[\w-]{0,62})(?:\.[^\W_][\w-]{0,62})+").match
@@ -55,17 +94,25 @@ class Entity:
 
 
 def _names(text: str) -> Iterator[Entity]:
-    """Names behind a title, and the same names wherever the text repeats them."""
-    known = {n[0] for m in _person.finditer(text) for n in _leading_names(m[1])}
+    """Names behind a title, listed given names with a surname, and the same names wherever the text repeats them."""
+    known = {name for m in _person.finditer(text) for name in _leading_names(m[1])}
+    for m in _given.finditer(text):
+        if not text[m.start() - 1 : m.start()].isalpha() and not text.endswith(_places, 0, m.start()):
+            if surnames := set(_leading_names(m[1])):
+                known |= surnames | {m[0]}
     if known:
         yield from (Entity("person", *m.span()) for m in _name.finditer(text) if m[0] in known)
 
 
-def _leading_names(words: str) -> Iterator[re.Match]:
+def _leading_names(words: str) -> Iterator[str]:
+    """The capitalised words at the start, past initials and particles."""
     for match in _name.finditer(words):
-        if not match[0][0].isupper() or len(match[0]) < 2:
+        word = match[0]
+        if word.lower() in PARTICLES or len(word) == 1 and words[match.end() : match.end() + 1] == ".":
+            continue
+        if not word[0].isupper() or len(word) < 2 or word in NOT_NAMES:
             return
-        yield match
+        yield word
 
 
 def find_entities(text: str) -> list[Entity]:
@@ -157,8 +204,9 @@ class Surrogates:
         if kind == "person":
             return self._person(value)
         if kind == "phone":
-            code = re.match(r"\+(\d{1,3}(?=\D)|\d)", value)
-            return self._number(value, "phone", len(code[1]) if code else 0)
+            # the country code stays, or the 0 and the digit after it, which tells mobile numbers from others
+            code = re.match(r"\+(\d{1,3}(?=\D)|\d)|\(?(?:00[1-9]\d{0,2}(?=[ ./-])|0\d|1)", value)
+            return self._number(value, "phone", sum(map(str.isdigit, code[0])) if code else 0)
         return {"email": self._email, "ip": self._ip, "card": self._card}.get(kind, lambda v: self._number(v, kind, 0))(value)
 
     def apply(self, text: str | None) -> tuple[str | None, list[dict]]:

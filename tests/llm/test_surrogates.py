@@ -15,6 +15,23 @@ def test_entities_and_clean_texts():
         assert find_entities(clean) == []
 
 
+def test_names_without_title_and_national_numbers():
+    people = {
+        "Then Anna Schmidt left.": ["Anna", "Schmidt"], "Dr. Schmidt's car": ["Schmidt"], "Herr Prof. Dr. med. Weber": ["Weber"], "le docteur Morel": ["Morel"],
+        "Mr Smith and Mrs Jones": ["Smith", "Jones"], "Ms. J. R. van der Berg": ["Berg"], "Anna Schmidt and Peter Braun": ["Anna", "Schmidt", "Peter", "Braun"],
+    }
+    for text, names in people.items():
+        assert [text[e.start : e.end] for e in find_entities(text)] == names, text
+    own, numbers = Surrogates("one"), ["030 1234567", "06 12 34 56 78", "0171/1234567", "(030) 12345678", "020 7946 0958", "044 123 45 67", "0049 30 1234567", "+33 6 12 34 56 78", "01711234567", "319 555 5132"]
+    for number in numbers:
+        text = f"Call {number}, please."
+        assert [(e.kind, text[e.start : e.end]) for e in find_entities(text)] == [("phone", number)], number
+        found = own.replace("phone", number)
+        assert found != number and found[:2].replace("(", "")[:1] == number.replace("(", "")[:1] or number[0] == "3", number
+    for clean in ("Anna left. The end.", "St. Paul Minnesota", "On 01.02.2020 and 01-02-2020 10:30, 0.0612345678 of 05/12/2019", "01 02 03 04 05 06 07", "ISBN 0306406157", "Emma The Film"):
+        assert find_entities(clean) == [], clean
+
+
 def test_type_gender_and_format_stay():
     own = Surrogates("one")
     name = own.replace("person", "Anna")
