@@ -74,7 +74,7 @@ class LanguageModel:
             cosines = (own_rows * centres[own]).sum(axis=1)
             found.append(centres)
             names += [language] * len(centres)
-            least += [np.quantile(cosines[own == i], rejected) / 2 if (own == i).any() else 0.0 for i in range(len(centres))]
+            least += [np.quantile(cosines[own == i], rejected) if (own == i).any() else 0.0 for i in range(len(centres))]
         return cls(weights, np.concatenate(found), names, np.array(least))
 
     def predict(self, texts: Texts) -> tuple[list[str], list[float], list[bool]]:

@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from hubsat.llm.language_id import identify_languages
+from hubsat.llm.language_id import LanguageModel, identify_languages, term_counts
 
 WORDS = {"en": "the of and with house garden water thing".split(), "de": "der und nicht Haus Gärten Wasser über schön".split(), "fr": "le une être très maison château eau déjà".split()}
 
@@ -24,3 +25,12 @@ def test_held_out_accuracy_and_odd_texts(spark):
 
 def test_without_training_rows(make_docs):
     assert {r.lang_pred for r in identify_languages(make_docs(["some text"]), F.lit(True)).collect()} == {"und"}
+
+
+def test_texts_of_a_language_left_out_of_the_fit_are_far():
+    draw = random.Random(5)
+    own = [(lang, " ".join(draw.choices(WORDS[lang], k=30))) for lang in list(WORDS) * 100]
+    other = [" ".join(draw.choices("the of and with hus gaarden vand ting".split(), k=30)) for _ in range(50)]
+    model = LanguageModel.fit(term_counts([t for _, t in own]), np.array([lang for lang, _ in own]))
+    assert all(model.predict(other)[2])
+    assert sum(model.predict([t for _, t in own])[2]) <= 9
