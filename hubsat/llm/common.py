@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,3 +85,25 @@ def with_text_columns(
                 yield pa.RecordBatch.from_arrays(carried + arrays, names=names)
 
     return source.mapInArrow(run, T.StructType(kept + list(new)))
+
+
+def with_positions(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
+    """Number the rows of each group from 0, in order, in the new column ``name``; the result is stored.
+
+    The rows are sorted by ranges, so a group as large as the table is spread
+    over many tasks, and so are rows that equal each other. Only the row counts
+    of ranges and groups are added up. NULL is a group like any other.
+    """
+    at, tie, part = "\u0001at", "\u0001tie", "\u0001part"
+    keys = [F.col(c) for c in group] + [F.col(c) if isinstance(c, str) else c for c in order] + [F.col(tie)]
+    spread = rows.withColumn(tie, F.monotonically_increasing_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    placed = stored(spread.drop(tie).withColumn(at, F.monotonically_increasing_id()), "sorted").withColumn(part, F.shiftright(at, 33))
+    named = [F.col(c).alias(f"\u0001{n}") for n, c in enumerate(group)]
+    ranges = placed.groupBy(part, *named).agg(F.min(at).alias("\u0001first"), F.count("*").alias("\u0001rows"))
+    earlier = Window.partitionBy(*(f"\u0001{n}" for n in range(len(group)))).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("\u0001earlier", F.coalesce(F.sum("\u0001rows").over(earlier), F.lit(0)))
+    same = placed[part] == ranges[part]
+    for n, c in enumerate(group):
+        same &= placed[c].eqNullSafe(ranges[f"\u0001{n}"])
+    index = F.col(at) - F.col("\u0001first") + F.col("\u0001earlier")
+    return placed.join(ranges, same).select(*(placed[c] for c in rows.columns), index.alias(name))
