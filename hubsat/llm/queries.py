@@ -12,6 +12,7 @@ from hubsat.llm.language_id import identify_languages
 from hubsat.llm.line_dedup import drop_common_lines
 from hubsat.llm.mixture import mix_sources
 from hubsat.llm.quality_rules import judge_quality
+from hubsat.llm.repeated_passages import drop_repeated_passages
 from hubsat.llm.secret_scan import BASE_RULES, scan_secrets
 from hubsat.llm.sentencepiece_codec import encode_texts
 from hubsat.llm.sharding import place_in_shards
@@ -97,3 +98,13 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, with the 32,000-piece model in the folder that TOKENIZER_DIR names."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode_texts(documents(spark, folder), model, keep=["doc_id"])
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document in strings of 100 bytes that occur earlier: how many, in how many parts, and a digest of the rest."""
+    left = drop_repeated_passages(documents(spark, folder), length=100, keep=["doc_id"])
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, part: total + part["end"] - part["start"])
+    return left.select(
+        "doc_id", (F.octet_length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
