@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,15 +25,42 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _with_place(rows: DataFrame, name: str) -> DataFrame:
+    """Add where each row stands in the files that ``rows`` is read from: the same in every read, and in the order of writing.
+
+    Rows that don't come straight from files are stored first.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+        return rows.select("*", F.struct(F.length(file["file_name"]).alias("length"), file["file_name"].alias("file_name"), file["row_index"].alias("row_index")).alias(name))
+    except AnalysisException:
+        return _with_place(stored(rows, "rows"), name)
+
+
 def with_row_key(docs: DataFrame, name: str, key: str = "doc_id") -> DataFrame:
-    """Store the rows with a column ``name`` that no two of them share and that is never NULL.
+    """Add a column ``name`` that no two rows share and that is never NULL.
 
     It sorts like ``key``, NULL keys last. Rows with the same key sort by a hash
     of their contents, so that only full copies depend on the order of reading.
-    The rows are stored because their numbers would change if they were read anew.
     """
-    parts = {"missing": F.col(key).isNull(), "key": F.col(key), "contents": F.xxhash64(*docs.columns), "number": F.monotonically_increasing_id()}
-    return stored(docs.withColumn(name, F.struct(*(column.alias(part) for part, column in parts.items()))), "rows")
+    placed = _with_place(docs, "\u0001place")
+    parts = {"missing": F.col(key).isNull(), "key": F.col(key), "contents": F.xxhash64(*docs.columns), "file": F.xxhash64("\u0001place.file_name"), "row": F.col("\u0001place.row_index")}
+    return placed.withColumn(name, F.struct(*(column.alias(part) for part, column in parts.items()))).drop("\u0001place")
+
+
+def with_stored_order(docs: DataFrame, name: str) -> DataFrame:
+    """Number the rows from 0 in the order in which they were written, in the new column ``name``.
+
+    Spark reads files back in another order than it wrote them. Only the files'
+    names and row counts are gathered to number them.
+    """
+    placed = _with_place(docs, "\u0001place")
+    file = F.struct("\u0001place.length", "\u0001place.file_name")
+    counts = placed.groupBy(file.alias("\u0001file")).agg(F.count("*").alias("\u0001rows"))
+    earlier = Window.orderBy("\u0001file").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("\u0001earlier", F.coalesce(F.sum("\u0001rows").over(earlier), F.lit(0)))
+    joined = placed.join(counts, file == F.col("\u0001file"))
+    return joined.withColumn(name, F.col("\u0001earlier") + F.col("\u0001place.row_index")).select(*docs.columns, name)
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:

@@ -3,13 +3,18 @@
 import os
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.conftest import data_dir
 
 
+needs_model = pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR names no folder with tokenizer models")
+
+
+@needs_model
 def test_stages_keep_the_columns_and_take_effect(spark):
-    if not os.environ.get("TOKENIZER_DIR"):
-        return
     folder = data_dir("sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, counts = docs.columns, [docs.count()]
@@ -40,3 +45,24 @@ def test_mix_takes_rows_without_or_with_repeated_ids(spark):
     assert found.columns == docs.columns and all(n <= 2 * copies[row] for row, n in times.items())
     assert {row[0] for row in times} >= {None, 5}
     assert sum(len(row[1].split()) * n for row, n in times.items()) == corpus_pipeline.mix_sources(docs).agg({"taken": "sum"}).first()[0]
+
+
+@needs_model
+def test_token_ids_come_in_training_order(spark):
+    """Files of very different sizes, which Spark reads back in another order."""
+    rows = [(n, "long " * (2000 if n > 300 else 1) + f"text {n}", None, "web", 0) for n in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = corpus_pipeline.stored(docs.repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id"), "test")
+    found = corpus_pipeline.encode(spark, mixed, "").select("position", "doc_id").collect()
+    assert [tuple(r) for r in found] == [(n, n) for n in range(400)]
+
+
+@needs_model
+def test_every_stage_takes_odd_and_empty_tables(spark):
+    folder = data_dir("sf0.001")
+    odd = spark.read.parquet(f"{folder}/documents.parquet").limit(20)
+    nothing = {c: F.lit(None).cast(t) for c, t in odd.dtypes}
+    odd = odd.unionByName(odd.withColumns(nothing)).unionByName(odd.withColumn("text", F.lit("")))
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, odd, folder).count() >= 0, name
+        assert stage(spark, odd.limit(0), folder).count() == 0, name
