@@ -1,7 +1,9 @@
 """Turn the documents of a data folder into token ids for training, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the
-data folder. All but the last return the columns of ``documents``.
+data folder. All but the last return the columns of ``documents``. Each takes NULL
+and empty texts, missing and repeated ids, and tables without rows: an empty table
+gives an empty result in every stage.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hubsat.llm.common import documents, with_row_key
+from hubsat.llm.common import documents, with_row_key, with_stored_order
 from hubsat.llm.line_dedup import drop_common_lines
 from hubsat.llm.mixture import in_training_order, mix_sources
 from hubsat.llm.quality_rules import judge_quality
@@ -48,8 +50,13 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, with the model in the folder that TOKENIZER_DIR names."""
-    return encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), keep=["doc_id", "lang", "source"])
+    """Token ids in training order, with the model in the folder that TOKENIZER_DIR names.
+
+    ``position`` counts the rows of the mix from 0, in the order in which it was written.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    placed = with_stored_order(docs, "position")
+    return encode_texts(placed, model, keep=["position", "doc_id", "lang", "source"]).orderBy("position")
 
 
 STAGES = [
