@@ -273,3 +273,48 @@ def report_sort_key(ds: Dataset) -> tuple:
     """Layer in pipeline order; in the raw vault hubs, then satellites, then links; then name."""
     kind_rank = {"hub": 0, "sat": 1, "link": 2}.get(ds.kind, 3) if ds.layer == "raw_vault" else 0
     return (LAYERS.index(ds.layer), kind_rank, ds.name)
+
+
+def bucket_key(name: str) -> str | None:
+    """The hash key by which an incremental dataset is stored."""
+    if name in HUBS:
+        return HUBS[name].hk
+    if name in LINKS:
+        return LINKS[name].hk
+    if name in SATS:
+        return SATS[name].hk
+    return {LINK_CUSTOMER_NATION: "customer_nation_pk", SAT_CUSTOMER_STATUS: "customer_hk", SAT_CUSTOMER_TRACKING: "customer_hk"}.get(name)
+
+
+#: Satellites whose newest rows are also kept on their own.
+VERSIONED = tuple(name for name, spec in SATS.items() if not spec.rebuilt)
+
+#: What each dataset reads of the others.
+READS: dict[str, tuple[str, ...]] = {
+    **{spec.valid_view: (name,) for name, spec in STAGES.items()},
+    **{name: (spec.stage,) for group in (HUBS, LINKS, SATS) for name, spec in group.items()},
+    SAT_CUSTOMER_STATUS: ("stage_customer",), SAT_CUSTOMER_TRACKING: ("stage_customer",), LINK_CUSTOMER_NATION: ("stage_customer", "hub_nation"),
+    "bdv_customer_actual": ("hub_customer", "sat_customer", SAT_CUSTOMER_TRACKING),
+    "bdv_order_actual": ("hub_order", "sat_order"), "bdv_part_actual": ("hub_part", "sat_part"), "bdv_supplier_actual": ("hub_supplier", "sat_supplier"),
+    "bdv_lineitem_actual": ("hub_lineitem", "sat_lineitem_details"),
+    "bdv_partsupp_actual": ("link_part_supplier", "hub_part", "hub_supplier", "link_sat_partsupp"),
+    "bdv_nation_region_actual": ("hub_nation", "link_nation_region", "sat_nation", "sat_region"),
+    "dim_customer": ("bdv_customer_actual", "bdv_nation_region_actual"), "dim_supplier": ("bdv_supplier_actual", "bdv_nation_region_actual"),
+    "dim_part": ("bdv_part_actual",), "fact_line_item_summary": ("bdv_lineitem_actual",),
+    "fact_lineitem": ("bdv_lineitem_actual", "bdv_order_actual", "dim_customer", "dim_supplier", "dim_part"),
+}
+
+
+def natural_keys(name: str) -> list[str]:
+    """The columns of a vault table or mart that hold its natural key; for links those of both parents."""
+    if name in HUBS:
+        return [HUBS[name].nk_name]
+    if name in LINKS:
+        return list(LINKS[name].nk_names or LINKS[name].nk_cols)
+    if name in SATS:
+        return list(SATS[name].key_cols)
+    return {
+        LINK_CUSTOMER_NATION: ["customer_nk", "nation_nk"], SAT_CUSTOMER_STATUS: ["c_custkey"], SAT_CUSTOMER_TRACKING: ["c_custkey"],
+        "dim_customer": ["customer_nk"], "dim_supplier": ["supplier_nk"], "dim_part": ["part_nk"], "dim_date": ["date_key"],
+        "fact_lineitem": ["l_orderkey", "l_linenumber"], "fact_line_item_summary": ["l_returnflag", "l_linestatus"],
+    }[name]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hubsat.operators import history, profiling, quality
-from hubsat.plans import checks, repairs
+from hubsat.plans import checks, marts, monitoring, repairs, sales
 from hubsat.plans.customer_history import dim_customer_history as customer_history
 from hubsat.plans.model import (
     INCREMENTAL,
@@ -24,12 +24,12 @@ from hubsat.plans.model import (
     LINKS,
     VAULT_AND_MARTS,
     catalog,
+    natural_keys,
     report_sort_key,
 )
 from hubsat.plans.runner import VaultStore, all_batch_times, counts_frame
-from hubsat.plans.sales import sales_by_region_month as sales_report
 from hubsat.plans.vault import LazyVault
-from hubsat.sources.feeds import batch_times, read_feed, read_feeds
+from hubsat.sources.feeds import batch_times, only_batch, read_feed, read_feeds
 from hubsat.sources.schemas import FEED_ORDER, FEEDS
 
 AS_OF_DEFAULT = dt.datetime(2026, 1, 6, 12, 0)
@@ -125,6 +125,14 @@ def fact_lineitem(spark, source_dir): return dataset(spark, source_dir, "fact_li
 def fact_line_item_summary(spark, source_dir): return dataset(spark, source_dir, "fact_line_item_summary")
 
 
+def dim_date(spark, source_dir):
+    """The calendar that keys the fact's dates, stored anew; the newest order snapshot says which month is current."""
+    newest = read_feed(spark, source_dir, "orders").agg(F.max("snapshot_ts")).first()[0]
+    store = VaultStore.fresh(spark, "calendar")
+    store.replace("dim_date", marts.dim_date(spark, today=newest.date() if newest else dt.date.min))
+    return store.table("dim_date").orderBy("date_key")
+
+
 # ------------------------------------------------------------------ checks
 
 def check_unique_keys(spark, source_dir):
@@ -389,4 +397,74 @@ def sat_customer_status_open_keys(spark, source_dir):
 
 def sales_by_region_month(spark, source_dir):
     """Current sales by customer region and order month, each line item counted once."""
-    return sales_report(_vault(spark, source_dir).feed)
+    return sales.sales_by_region_month(_vault(spark, source_dir).feed)
+
+
+def fact_lineitem_at_order_date(spark, source_dir):
+    """Sales of each line with the customer's segment, nation and region as they were on the order date."""
+    return sales.sales_at_order_date(_vault(spark, source_dir).feed)
+
+
+def supplier_delivery_record(spark, source_dir):
+    """Lines received, late and overdue per supplier, and the mean delay."""
+    return sales.supplier_delivery_record(_vault(spark, source_dir).feed)
+
+
+# -------------------------------------------------------------- monitoring
+
+def customer_retention(spark, source_dir):
+    """Customers kept, regained, lost and gained between any two loads."""
+    return monitoring.retention(read_feed(spark, source_dir, "customer"), "c_custkey")
+
+
+def distinct_keys_over_loads(spark, source_dir):
+    """Estimated distinct natural keys of every feed over any range of loads."""
+    return monitoring.distinct_over_loads(monitoring.key_summaries(read_feeds(spark, source_dir)))
+
+
+def value_drift(spark, source_dir):
+    """Quantiles of the feeds' numeric columns per load, and whether they have moved since the load before."""
+    return monitoring.value_shifts(monitoring.value_summaries(read_feeds(spark, source_dir, monitoring.NUMERIC)))
+
+
+# ------------------------------------------------------------- maintenance
+
+def vault_compaction(spark, source_dir, files: int = 25):
+    """Compact a vault whose loads have left ``files`` small files each: keys and data files per table."""
+    feeds = read_feeds(spark, source_dir)
+    store = VaultStore.fresh(spark, "compaction")
+    store.buckets = files
+    for batch_ts in all_batch_times(feeds):
+        store.load_batch(feeds, batch_ts, rebuild=False)
+
+    def data_files() -> dict[str, int]:
+        return {name: sum(count for _, count in store.tables.sizes(name)) for name in INCREMENTAL}
+
+    before = data_files()
+    store.compact()
+    after = data_files()
+    return quality.union_all(
+        store.table(name).select(*natural_keys(name)).distinct().agg(F.count("*").alias("keys")).select(
+            F.lit(name).alias("dataset"), "keys", F.lit(before[name]).cast("long").alias("files_before"), F.lit(after[name]).cast("long").alias("files_after")
+        )
+        for name in INCREMENTAL
+    )
+
+
+def load_withdrawal(spark, source_dir, moment: dt.datetime | None = None):
+    """Withdraw a past load, the second-newest by default, from a full vault: keys whose first sighting changes."""
+    feeds = read_feeds(spark, source_dir)
+    times = all_batch_times(feeds)
+    store = VaultStore.fresh(spark, "withdrawal")
+    store.backfill(feeds, times)
+    return repairs.withdraw_load(store, feeds, moment or times[-2])
+
+
+def customer_erasure(spark, source_dir):
+    """Erase the data of customers who have left from a stored vault; when they were last seen, and the orders that stay."""
+    feeds = read_feeds(spark, source_dir, ["customer", "orders"])
+    store = VaultStore.fresh(spark, "erasure")
+    for batch_ts in all_batch_times(feeds):
+        store.stage_batch({n: only_batch(df, batch_ts) for n, df in feeds.items()})
+        store.load_incremental(["hub_customer", "sat_customer", "sat_customer_status", "sat_customer_tracking", "link_customer_order"])
+    return repairs.erase_left_customers(store)

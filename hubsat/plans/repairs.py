@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubsat.functions.dates import timestamp_array
+from hubsat.functions.dates import timestamp_array, timestamp_ntz_lit
 from hubsat.operators.current import PRESENT, SOFT_DELETED
+from hubsat.operators.loaders import FIRST_SEEN
 from hubsat.operators.quality import union_all
 from hubsat.operators.staging import any_key_present
 from hubsat.plans import marts
-from hubsat.plans.model import SAT_CUSTOMER_TRACKING, SATS, STAGE_OF_FEED, STAGES, SatSpec
+from hubsat.plans.model import (
+    INCREMENTAL,
+    LINK_CUSTOMER_NATION,
+    LINKS,
+    SAT_CUSTOMER_STATUS,
+    SAT_CUSTOMER_TRACKING,
+    SATS,
+    STAGE_OF_FEED,
+    STAGES,
+    SatSpec,
+    natural_keys,
+)
 from hubsat.plans.raw_vault import keyed_rows, stage_feed
 from hubsat.plans.runner import VaultStore, all_batch_times
-from hubsat.sources.feeds import batch_times, only_batch
+from hubsat.sources.feeds import batch_times, newest_batch, only_batch
 from hubsat.sources.schemas import FEEDS, LANDED_TS, SNAPSHOT_TS
-from hubsat.sources.sinks import sink_table, stored
+from hubsat.sources.sinks import stored
 
 # ------------------------------------------------------- corrected stock
 
@@ -76,7 +89,7 @@ def repair_late_customers(store: VaultStore, feeds: Mapping[str, DataFrame]) ->
 
     store.load_history(CUSTOMER_TABLES + PLACE_TABLES, (tables | {"stage_customer": staged(rows.where(on_time))}).__getitem__)
     store.reload_keys(CUSTOMER_TABLES, lambda _: staged(rows), "customer_hk", staged(rows.where(~on_time)))
-    sink_table(marts.dim_customer(store.table), store.path("dim_customer"))
+    store.replace("dim_customer", marts.dim_customer(store.table))
 
     seen = rows.groupBy("c_custkey").agg(  # sets of load times, one for each load at most
         F.collect_set(SNAPSHOT_TS).alias("_all"), F.collect_set(F.when(on_time, F.col(SNAPSHOT_TS))).alias("_on_time")
@@ -155,3 +168,59 @@ def load_satellites(store: VaultStore, feeds: Mapping[str, DataFrame]) -> None:
     for batch_ts in all_batch_times(feeds):
         store.stage_batch({n: only_batch(df, batch_ts) for n, df in feeds.items()})
         store.load_incremental(RECONCILED)
+
+
+# ------------------------------------------------------ a load withdrawn
+
+SIGHTINGS = tuple(name for name in INCREMENTAL if name.startswith("hub_") or name in LINKS)
+
+
+def withdraw_load(store: VaultStore, feeds: Mapping[str, DataFrame], moment: dt.datetime) -> DataFrame:
+    """Take one load out of a vault as if its snapshot had never come; list keys whose first sighting changes.
+
+    Only keys with a row of that load can change: they are loaded again from the
+    other snapshots in ``feeds``. All tables are published at once, and a second
+    run changes nothing.
+    """
+    others = {n: df.where(F.col(SNAPSHOT_TS) != timestamp_ntz_lit(moment)) for n, df in feeds.items()}
+    staged = {spec.name: stage_feed(others[spec.feed], spec) for spec in STAGES.values()}
+
+    def sightings(source: VaultStore) -> DataFrame:
+        return union_all(
+            source.table(name).select(F.lit(name).alias("dataset"), F.concat_ws("-", *(F.col(c).cast("string") for c in natural_keys(name))).alias("natural_key"), FIRST_SEEN)
+            for name in SIGHTINGS
+        )
+
+    before = stored(sightings(store).where(F.col(FIRST_SEEN) == timestamp_ntz_lit(moment)).withColumnRenamed(FIRST_SEEN, "old_first_seen_ts"), "withdrawn")
+    draft = store.draft()
+    draft.reload_loads([n for n in INCREMENTAL if n != LINK_CUSTOMER_NATION], staged.__getitem__, moment)
+    draft.renew(LINK_CUSTOMER_NATION, staged.__getitem__)  # a nation seen later moves all its customers' links
+    draft.stage_batch({n: newest_batch(df) for n, df in others.items()})
+    draft.rebuild()
+    store.publish(draft)
+    after = sightings(store).withColumnRenamed(FIRST_SEEN, "new_first_seen_ts")
+    return before.join(after, ["dataset", "natural_key"], "left")
+
+
+# ------------------------------------------------------ customers erased
+
+def erase_left_customers(store: VaultStore) -> DataFrame:
+    """Erase the personal data of customers whom the newest load lacks; list them with the orders that stay.
+
+    Their rows leave the stage, the satellites and what is built on them. Hubs,
+    links, tracking and orders keep theirs. Old loads that are run again don't
+    bring the data back, but a later one that has the customer does. Parts that
+    are no longer read stay in the vault's folder until its owner removes them.
+    """
+    left = store.table("bdv_customer_actual").where(F.col("customer_status") == SOFT_DELETED)
+    left = stored(left.select("customer_hk", F.col("customer_nk").alias("c_custkey"), F.col("last_seen_date").alias("last_seen_ts")), "erased")
+    newest = store.table(SAT_CUSTOMER_TRACKING).agg(F.max("load_date")).scalar()
+    draft = store.draft()
+    draft.remember_erased(left.select("customer_hk", newest.alias("erased_until")))
+    draft.replace("stage_customer", store.table("stage_customer").join(left, "customer_hk", "left_anti"), "load_ts")
+    draft.drop_keys(["sat_customer", SAT_CUSTOMER_STATUS], "customer_hk", left)
+    if store.read("dim_customer") is not None:
+        draft.rebuild()
+    store.publish(draft)
+    orders = store.table("link_customer_order").groupBy(F.col("customer_nk").alias("c_custkey")).agg(F.count("*").alias("orders_kept"))
+    return left.join(orders, "c_custkey", "left").select("c_custkey", "last_seen_ts", F.coalesce("orders_kept", F.lit(0)).alias("orders_kept"))

@@ -1,62 +1,95 @@
 """Batch loads into a stored vault.
 
-``VaultStore`` keeps every dataset as a Parquet folder under one root. A load
-stages one batch of each feed (written once, then read back, which also cuts
-the lineage), appends the rows each incremental dataset lacks in dependency
-order (hubs, links, satellites), rebuilds the line-item hub and satellite,
-and rebuilds the marts; current views stay lazy over the stored tables.
-
-The stored tables are the only state between loads. Re-running a load with
-the same batch time inserts nothing twice: hubs and links anti-join on their
-keys, satellites skip keys already stored at or after that time, tracking
-and status rows skip stored (key, load time) pairs. So a load that stopped
-after writing some tables (or some files of one table) is finished by
-running it again.
+``VaultStore`` keeps every dataset as a committed table under one root. A load
+stages one batch of each feed, appends the rows each incremental dataset lacks,
+rebuilds the line-item hub and satellite, and rebuilds the marts; current views
+stay lazy over the stored tables.
+
+Hubs, links and satellites are bucketed by hash key, so a load doesn't shuffle
+what is stored. The newest rows of every satellite are also kept on their own:
+loads compare with those, and current views read them, whatever the length of
+the history.
+
+Each dataset is committed when it is built, together with a record of the load.
+A dataset that fails leaves its old rows, and only what reads it is skipped; the
+same load run again builds what is left. A finished load may be run again too,
+and inserts nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hubsat.functions.dates import DEFAULT_CALENDAR_DAYS, DEFAULT_CALENDAR_START, timestamp_ntz_lit
+from hubsat.operators.current import latest_with_ties
 from hubsat.plans import checks, marts
 from hubsat.plans.business_vault import BUILDERS
 from hubsat.plans.model import (
     BUSINESS_VAULT,
     INCREMENTAL,
     MARTS,
+    READS,
     REBUILT_VAULT,
     SAT_CUSTOMER_TRACKING,
     STAGES,
     VAULT_AND_MARTS,
+    VERSIONED,
+    bucket_key,
     catalog,
 )
 from hubsat.plans.raw_vault import raw_vault_rows, stage_feed, valid_key_view
 from hubsat.sources.feeds import newest_batch, only_batch
 from hubsat.sources.schemas import SNAPSHOT_TS
-from hubsat.sources.sinks import read_table, scratch_folder, sink_append, sink_merge, sink_table
+from hubsat.sources.sinks import scratch_folder
+from hubsat.sources.tables import PART, ConcurrentCommit, Table, Tables
 
 VALID_VIEWS = {s.valid_view: s for s in STAGES.values()}
+#: What a load builds again from the newest batch and the vault.
+REBUILT = REBUILT_VAULT + BUSINESS_VAULT + MARTS + tuple(VALID_VIEWS)
 
-
-# Insert-only tables are stored partitioned by the day of their load time,
-# one folder per load day, so readers that ask "as of" a time prune whole days.
-LOAD_DAY = "load_day"
 LOAD_TIME_COLUMN = {
     name: ("load_date" if name in ("link_customer_nation", "sat_customer_status",
                                    "sat_customer_tracking") else "load_ts")
     for name in INCREMENTAL
 }
+#: Customers whose data was erased, and the load up to which it stays out.
+ERASED = "erased_customers"
+SUCCESS, ERROR, SKIPPED = "success", "error", "skipped"
+
+
+@dataclass(frozen=True)
+class Built:
+    """What became of one dataset in a load; ``rows`` is its row count afterwards."""
+
+    dataset: str
+    status: str
+    rows: int | None = None
+    error: Exception | None = None
+
+
+class LoadFailed(RuntimeError):
+    """Some datasets could not be built; ``built`` tells of all. Run the load again to build the rest."""
+
+    def __init__(self, built: Sequence[Built]) -> None:
+        self.built = list(built)
+        failed = [f"{b.dataset}: {b.error}" for b in built if b.status == ERROR]
+        super().__init__("; ".join(failed) + "; skipped: " + ", ".join(b.dataset for b in built if b.status == SKIPPED))
 
 
 class VaultStore:
-    """A vault kept as Parquet folders under ``root``."""
+    """A vault kept as committed tables under ``root``.
+
+    ``buckets`` is the number of files into which each load deals a table's
+    rows, and of tasks that read it by key. It comes from the session's
+    ``spark.hubsat.buckets``; choose it so that a bucket of the largest table
+    fits a task.
+    """
 
     def __init__(
         self,
@@ -64,46 +97,83 @@ class VaultStore:
         root: str,
         calendar_start: dt.date = DEFAULT_CALENDAR_START,
         calendar_days: int = DEFAULT_CALENDAR_DAYS,
+        tables: Tables | None = None,
     ):
         self.spark = spark
         self.root = root
         self.calendar_start = calendar_start
         self.calendar_days = calendar_days
+        self.tables = tables or Tables(spark, root)
+        self.buckets = int(spark.conf.get("spark.hubsat.buckets", "8"))
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "vault", **kwargs) -> VaultStore:
         """An empty vault in a new folder under the session's checkpoint folder."""
         return cls(spark, scratch_folder(spark, label), **kwargs)
 
-    # ------------------------------------------------------------ storage
-
-    def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
+    # ------------------------------------------------------------ reading
 
     def read(self, name: str) -> DataFrame | None:
-        """A stored table with its own columns (the load-day partition column dropped)."""
-        df = read_table(self.spark, self.path(name))
-        if df is not None and LOAD_DAY in df.columns:
-            df = df.drop(LOAD_DAY)
-        return df
+        """A stored table, or None if nothing has been loaded there."""
+        return self.tables.read(name)
 
     def as_of(self, name: str, when: dt.datetime) -> DataFrame:
-        """Rows of an insert-only table stored at or before ``when``.
+        """Rows of an insert-only table stored at or before ``when``; parts that begin later are not opened."""
+        if name not in self.tables.tables:
+            raise KeyError(f"{name} has not been loaded into {self.root}")
+        return self.tables.between(name, last=when.isoformat(sep=" ")).where(F.col(LOAD_TIME_COLUMN[name]) <= timestamp_ntz_lit(when))
 
-        The load-day predicate prunes partition folders before any file is
-        opened; the load-time predicate then cuts inside the last day.
-        """
-        df = read_table(self.spark, self.path(name))
+    def table(self, name: str) -> DataFrame:
+        """A stored dataset, or a view computed over stored datasets."""
+        if name in BUSINESS_VAULT:
+            return BUILDERS[name](self._newest)
+        if name in VALID_VIEWS:
+            spec = VALID_VIEWS[name]
+            return valid_key_view(self.table(spec.name), spec)
+        df = self.read(name)
         if df is None:
             raise KeyError(f"{name} has not been loaded into {self.root}")
-        load_time = LOAD_TIME_COLUMN[name]
-        pruned = df.where(F.col(LOAD_DAY) <= F.lit(when.date()))
-        return pruned.where(F.col(load_time) <= timestamp_ntz_lit(when)).drop(LOAD_DAY)
+        return df
+
+    __call__ = table
+
+    def _newest(self, name: str) -> DataFrame:
+        """What views of the current state read: of a satellite, each key's newest rows."""
+        return self.table(newest_of(name) if name in VERSIONED else name)
+
+    # ------------------------------------------------------------ writing
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Append insert rows to an incremental table, partitioned by load day."""
-        day = F.to_date(F.col(LOAD_TIME_COLUMN[name]))
-        sink_append(rows.withColumn(LOAD_DAY, day), self.path(name), [LOAD_DAY])
+        """Add rows to an incremental dataset."""
+        self.tables.commit(self._appended(name, rows))
+
+    def replace(self, name: str, rows: DataFrame, time: str | None = None) -> None:
+        """Replace a table's rows."""
+        self.tables.commit({name: self.tables.write(name, rows, time=time)})
+
+    def _buckets(self, name: str) -> int:
+        stored = self.tables.tables.get(name)
+        return stored.buckets if stored else self.buckets
+
+    def _appended(self, name: str, rows: DataFrame) -> dict[str, Table]:
+        """The dataset with more rows, and its newest rows after that; not committed yet."""
+        new = self.tables.write(name, rows, bucket_key(name), self._buckets(name), LOAD_TIME_COLUMN[name])
+        found = {name: self.tables.extended(name, new)}
+        if name in VERSIONED and (new.rows or newest_of(name) not in self.tables.tables):
+            added = self.tables.frame(name, new).drop(PART)
+            found[newest_of(name)] = self._newest_after(name, added, added.select(bucket_key(name)))
+        return found
+
+    def _newest_after(self, name: str, rows: DataFrame, changed: DataFrame) -> Table:
+        """Each key's newest rows, once all rows of the ``changed`` keys that may be newest are in ``rows``.
+
+        Both sides lie by key already, so nothing is shuffled.
+        """
+        key, target = bucket_key(name), newest_of(name)
+        newest, stored = latest_with_ties(rows, key), self.read(target)
+        if stored is not None:
+            newest = stored.join(changed, key, "left_anti").unionByName(newest)
+        return self.tables.write(target, newest, key, self._buckets(name), LOAD_TIME_COLUMN[name], dealt=stored is not None)
 
     def load_history(self, names: Iterable[str], stage: Callable[[str], DataFrame]) -> None:
         """Fill datasets that hold nothing yet with every batch that ``stage`` gives, all at once."""
@@ -112,114 +182,186 @@ class VaultStore:
     def reload_keys(self, names: Iterable[str], stage: Callable[[str], DataFrame], hk: str, keys: DataFrame) -> None:
         """Load some keys anew: their stored rows give way to what all their rows in ``stage`` insert.
 
-        ``keys`` has the hash key column ``hk``. Other keys and untouched load
-        days stay as they are, and a second run changes nothing.
+        ``keys`` has the hash key column ``hk``. Other keys and the parts without
+        any of these keys stay as they are, and a second run changes nothing.
         """
         keys = keys.select(hk).distinct()
-
-        def reload(name: str) -> None:
-            rows = raw_vault_rows(name, lambda source: stage(source).join(keys, hk, "left_semi"))
-            day = F.to_date(F.col(LOAD_TIME_COLUMN[name]))
-            sink_merge(rows.withColumn(LOAD_DAY, day), self.path(name), [hk], LOAD_DAY, keys)
-
-        _in_parallel([(lambda name=name: reload(name)) for name in names])
-
-    def table(self, name: str) -> DataFrame:
-        """A stored dataset, or a view computed over stored datasets."""
-        if name in BUSINESS_VAULT:
-            return BUILDERS[name](self.table)
-        if name in VALID_VIEWS:
-            spec = VALID_VIEWS[name]
-            return valid_key_view(self.table(spec.name), spec)
-        df = self.read(name)
-        if df is None:
-            raise KeyError(f"{name} has not been loaded into {self.root}")
-        return df
-
-    __call__ = table
+        changed = dict(sum(_in_parallel([
+            (lambda name=name: list(self._reloaded(name, raw_vault_rows(name, lambda source: stage(source).join(keys, hk, "left_semi")), hk, keys).items()))
+            for name in names
+        ]), []))
+        self.tables.commit(changed)
+
+    def reload_loads(self, names: Iterable[str], stage: Callable[[str], DataFrame], moment: dt.datetime) -> None:
+        """Load all keys anew that have a row of the load at ``moment``."""
+
+        def one(name: str) -> None:
+            key, at = bucket_key(name), timestamp_ntz_lit(moment)
+            keys = self.tables.between(name, str(moment), str(moment)).where(F.col(LOAD_TIME_COLUMN[name]) == at).select(key).distinct()
+            if name.startswith(("hub_", "link_")) and name not in VERSIONED:  # their hash keys are made while loading
+                rows = raw_vault_rows(name, stage).join(keys, key, "left_semi")
+            else:
+                rows = raw_vault_rows(name, lambda source: stage(source).join(keys, key, "left_semi"))
+            self.tables.commit(self._reloaded(name, rows, key, keys))
+
+        _in_parallel([(lambda name=name: one(name)) for name in names])
+
+    def renew(self, name: str, stage: Callable[[str], DataFrame]) -> None:
+        """Load a dataset anew from every batch that ``stage`` gives."""
+        rows = raw_vault_rows(name, stage, None, self.read("hub_nation") if name == "link_customer_nation" else None)
+        self.tables.commit({name: self.tables.write(name, rows, bucket_key(name), self._buckets(name), LOAD_TIME_COLUMN[name])})
+
+    def drop_keys(self, names: Iterable[str], hk: str, keys: DataFrame) -> None:
+        """Remove all rows of some keys."""
+        for name in names:
+            self.tables.commit(self._reloaded(name, self.table(name).limit(0), hk, keys.select(hk).distinct()))
+
+    def remember_erased(self, customers: DataFrame) -> None:
+        """Keep ``customer_hk`` and ``erased_until``, so that loads up to then leave these customers out."""
+        self.tables.commit({ERASED: self.tables.extended(ERASED, self.tables.write(ERASED, customers))})
+
+    def _reloaded(self, name: str, rows: DataFrame, hk: str, keys: DataFrame) -> dict[str, Table]:
+        """A dataset in which all rows of some keys give way to ``rows``; not committed yet."""
+        table = self.tables.tables[name]
+        stored = self.tables.frame(name, table)
+        touched = set()
+        if PART in stored.columns:
+            touched = {row[0] for row in stored.join(keys, hk, "left_semi").select(PART).distinct().collect()}
+        parts = {kept: tuple(p for p in table.parts if (p.folder.rpartition("=")[2] not in touched) == kept) for kept in (True, False)}
+        new = self.tables.write(name, rows, bucket_key(name), table.buckets, LOAD_TIME_COLUMN[name])
+        added, left = self.tables.frame(name, new).drop(PART), new
+        if touched:
+            merged = self.tables.frame(name, replace(table, parts=parts[False])).drop(PART).join(keys, hk, "left_anti").unionByName(added)
+            left = self.tables.write(name, merged, bucket_key(name), table.buckets, LOAD_TIME_COLUMN[name])
+        found = {name: replace(table, parts=tuple(sorted(parts[True] + left.parts, key=lambda p: p.first or "")))}
+        if name in VERSIONED:
+            found[newest_of(name)] = self._newest_after(name, added, keys)
+        return found
 
     # -------------------------------------------------------------- loads
 
     def stage_batch(self, feeds: Mapping[str, DataFrame]) -> None:
         """Stage one batch of every given feed and store it, replacing the previous batch."""
         _in_parallel([
-            (lambda spec=spec: sink_table(stage_feed(feeds[spec.feed], spec), self.path(spec.name)))
-            for spec in STAGES.values() if spec.feed in feeds
+            (lambda spec=spec: self.tables.commit(self._staged(spec.name, feeds))) for spec in STAGES.values() if spec.feed in feeds
         ])
 
-    def load_incremental(self, names: Iterable[str] = INCREMENTAL) -> None:
-        """Append the rows each incremental dataset lacks, in dependency order.
+    def _staged(self, name: str, feeds: Mapping[str, DataFrame]) -> dict[str, Table]:
+        spec = STAGES[name]
+        rows, erased = stage_feed(feeds[spec.feed], spec), self.read(ERASED)
+        if name == "stage_customer" and erased is not None:  # what was erased doesn't come back with an old batch
+            gone = erased.groupBy("customer_hk").agg(F.max("erased_until").alias("erased_until"))
+            rows = rows.join(gone, (rows["customer_hk"] == gone["customer_hk"]) & (F.col("load_ts") <= F.col("erased_until")), "left_anti")
+        return {name: self.tables.write(name, rows, time="load_ts")}
 
-        Only the customer-nation link reads another vault table (the nation
-        hub), so every other dataset loads concurrently first.
-        """
-        wanted = [n for n in INCREMENTAL if n in set(names)]
-        for phase in _phases(wanted, INCREMENTAL_AFTER):
-            _in_parallel([
-                (lambda name=name: self.append(name, self.insert_rows(name)))
-                for name in phase
-            ])
+    def load_incremental(self, names: Iterable[str] = INCREMENTAL) -> None:
+        """Append the rows each incremental dataset lacks, each after what it reads."""
+        self._build([n for n in INCREMENTAL if n in set(names)], lambda name: self._appended(name, self.insert_rows(name)))
 
     def insert_rows(self, name: str) -> DataFrame:
         """What loading the staged batch would insert into ``name`` now."""
-        stored = self.read(name)
+        stored = self.read(newest_of(name) if name in VERSIONED else name)
         if stored is not None and name == SAT_CUSTOMER_TRACKING:
-            # rows only repeat within their own load, so earlier load days are never opened
-            first = self.table("stage_customer").agg(F.to_date(F.min("load_ts"))).first()[0]
-            stored = read_table(self.spark, self.path(name)).where(F.col(LOAD_DAY) >= F.lit(first)).drop(LOAD_DAY)
+            # rows only repeat within their own load, so earlier parts are never opened
+            stored = self.tables.between(name, first=self.tables.tables["stage_customer"].parts[0].first)
         existing = {name: stored} if stored is not None else None
         hub_nation = self.read("hub_nation") if name == "link_customer_nation" else None
         return raw_vault_rows(name, self.table, existing, hub_nation)
 
-    def rebuild(self) -> None:
-        """Rebuild the line-item hub and satellite from the staged batch, then the marts.
+    def _rebuilt(self, name: str) -> dict[str, Table]:
+        """A table built anew from the staged batch and the vault; views have none."""
+        if name in BUSINESS_VAULT or name in VALID_VIEWS:
+            return {}
+        if name in REBUILT_VAULT:
+            rows = raw_vault_rows(name, self.table)
+        elif name == "dim_date":
+            rows = marts.dim_date(self.spark, self.calendar_start, self.calendar_days)
+        elif name == "fact_lineitem":
+            rows = marts.fact_lineitem(self.table, self.calendar_start, self.calendar_days).sortWithinPartitions("order_date_key")
+        else:
+            rows = marts.MART_BUILDERS[name](self.table)
+        return {name: self.tables.write(name, rows)}
 
-        Dimensions and the rebuilt line-item tables are independent; the facts
-        read them, so they follow.
+    def rebuild(self) -> None:
+        """Rebuild the line-item hub and satellite from the staged batch, then the marts."""
+        self._build([n for n in REBUILT_VAULT + MARTS], self._rebuilt)
+
+    def _build(self, names: Sequence[str], make: Callable[[str], dict[str, Table]], count: bool = False, notes: bool = False) -> list[Built]:
+        """Build and commit datasets, each after those it reads; raise :class:`LoadFailed` once all others are done."""
+
+        def one(name: str) -> Built:
+            try:
+                made = make(name)
+                rows = made[name].rows if name in made else self.table(name).count() if count else None
+                self.tables.commit(made, {f"built {name}": rows} if notes else None)
+                return Built(name, SUCCESS, rows)
+            except ConcurrentCommit:
+                raise
+            except Exception as error:  # noted in the report, which is raised below
+                return Built(name, ERROR, error=error)
+
+        done: dict[str, Built] = {}
+        while len(done) < len(names):
+            left = [n for n in names if n not in done]
+            lost = [n for n in left if any(r in done and done[r].status != SUCCESS for r in _all_reads(n, names))]
+            done |= {n: Built(n, SKIPPED) for n in lost}
+            ready = [n for n in left if n not in lost and all(r in done for r in _all_reads(n, names))]
+            done |= {built.dataset: built for built in _in_parallel([(lambda name=name: one(name)) for name in ready])}
+        found = [done[n] for n in names]
+        if any(built.status == ERROR for built in found):
+            raise LoadFailed(found) from next(built.error for built in found if built.status == ERROR)
+        return found
+
+    def load_batch(self, feeds: Mapping[str, DataFrame], batch_ts, rebuild: bool = True) -> list[Built]:
+        """Load one batch of every feed: stage, append to the vault, rebuild marts, and log what came of it.
+
+        If the last load was of the same batch and didn't finish, what it built
+        is not built again.
         """
-        first = [
-            (lambda name=name: sink_table(raw_vault_rows(name, self.table), self.path(name)))
-            for name in REBUILT_VAULT
-        ]
-        first.append(lambda: sink_table(
-            marts.dim_date(self.spark, self.calendar_start, self.calendar_days), self.path("dim_date")))
-        first += [
-            (lambda name=name: sink_table(marts.MART_BUILDERS[name](self.table), self.path(name)))
-            for name in ("dim_customer", "dim_supplier", "dim_part")
-        ]
-        _in_parallel(first)
-        _in_parallel([
-            lambda: sink_table(marts.fact_lineitem(self.table, self.calendar_start, self.calendar_days),
-                               self.path("fact_lineitem"), sort_within=["order_date_key"]),
-            lambda: sink_table(marts.fact_line_item_summary(self.table),
-                               self.path("fact_line_item_summary")),
-        ])
-
-    def load_batch(self, feeds: Mapping[str, DataFrame], batch_ts, rebuild: bool = True) -> None:
-        """Load one batch of every feed: stage, append to the vault, rebuild marts."""
-        self.stage_batch({n: only_batch(df, batch_ts) for n, df in feeds.items()})
-        self.load_incremental()
+        names = [*STAGES, *INCREMENTAL, *(REBUILT if rebuild else ())]
+        this, notes = str(batch_ts), self.tables.notes
+        if notes.get("open load") == this:
+            names = [n for n in names if f"built {n}" not in notes]
+        else:
+            self.tables.commit({}, {"open load": this} | {note: None for note in notes if note.startswith("built ")})
+        batch = {n: only_batch(df, batch_ts) for n, df in feeds.items()}
+
+        def make(name: str) -> dict[str, Table]:
+            return self.make(name, batch)
+
+        try:
+            built = self._build(names, make, count=rebuild, notes=True)
+        except LoadFailed as failure:
+            if rebuild:
+                self._log_counts(batch_ts, failure.built)
+            raise
         if rebuild:
-            self.rebuild()
-            self.audit(batch_ts)
-
-    def audit(self, batch_ts) -> None:
-        """Log what the load left: the row count of every dataset, and every mart test with its failing rows.
-
-        Three tables grow with each load: ``audit_row_counts``,
-        ``audit_tests`` and ``audit_failing_rows``.
-        """
-        loaded = timestamp_ntz_lit(batch_ts).alias("load_ts")
-        found = self.row_counts([dataset.name for dataset in catalog()])
-        counts = self.spark.createDataFrame(
-            [(d.layer, d.name, d.materialization, found[d.name]) for d in catalog()],
-            "layer string, dataset string, materialization string, row_count bigint",
-        )
-        tests = checks.test_results(self.table)
-        failing = checks.failing_rows(self.table)
+            self._log_counts(batch_ts, built)
+            self._log_tests(batch_ts)
+        self.tables.commit({}, {"open load": None} | {f"built {n}": None for n in (*STAGES, *INCREMENTAL, *REBUILT)})
+        return built
+
+    def make(self, name: str, batch: Mapping[str, DataFrame]) -> dict[str, Table]:
+        """Write what a load of ``batch`` makes of one dataset, without committing it."""
+        if name in STAGES:
+            return self._staged(name, batch)
+        return self._appended(name, self.insert_rows(name)) if name in INCREMENTAL else self._rebuilt(name)
+
+    def _log(self, name: str, batch_ts, rows: DataFrame) -> None:
+        new = self.tables.write(name, rows.select(timestamp_ntz_lit(batch_ts).alias("load_ts"), "*").coalesce(1))
+        self.tables.commit({name: self.tables.extended(name, new)})
+
+    def _log_counts(self, batch_ts, built: Sequence[Built]) -> None:
+        """Add the row count of every dataset that was built to ``audit_row_counts``."""
+        known = {d.name: d for d in catalog()}
+        counts = [(known[b.dataset].layer, b.dataset, known[b.dataset].materialization, b.rows) for b in built if b.status == SUCCESS]
+        self._log("audit_row_counts", batch_ts, self.spark.createDataFrame(counts, "layer string, dataset string, materialization string, row_count bigint"))
+
+    def _log_tests(self, batch_ts) -> None:
+        """Add every mart test to ``audit_tests``, and the rows that fail it to ``audit_failing_rows``."""
         _in_parallel([
-            (lambda name=name, rows=rows: sink_append(rows.select(loaded, "*"), self.path(name)))
-            for name, rows in (("audit_row_counts", counts), ("audit_tests", tests), ("audit_failing_rows", failing))
+            lambda: self._log("audit_tests", batch_ts, checks.test_results(self.table)),
+            lambda: self._log("audit_failing_rows", batch_ts, checks.failing_rows(self.table)),
         ])
 
     def backfill(self, feeds: Mapping[str, DataFrame], batch_times: Sequence) -> None:
@@ -240,49 +382,68 @@ class VaultStore:
     def refresh(self, feeds: Mapping[str, DataFrame], names: Iterable[str]) -> None:
         """Replace the named datasets with a first load of each feed's newest batch, then rebuild what reads them.
 
-        Other datasets keep their rows.
+        Other datasets keep their rows. All new tables are published at once, so
+        readers see the old state until the refresh is complete; one that stops
+        leaves it as it was.
         """
-        self.stage_batch({name: newest_batch(df) for name, df in feeds.items()})
+        draft = self.draft()
+        for name in names:
+            draft.tables.tables = {n: t for n, t in draft.tables.tables.items() if n not in (name, newest_of(name))}
+        batch = {name: newest_batch(df) for name, df in feeds.items()}
+        draft._build([*STAGES, *names, *REBUILT_VAULT, *MARTS], lambda name: draft.make(name, batch))
+        self.publish(draft)
+
+    def draft(self) -> VaultStore:
+        """A copy of the vault to change in several steps, unseen by others until it is published."""
+        return type(self)(self.spark, self.root, self.calendar_start, self.calendar_days, self.tables.draft())
+
+    def publish(self, draft: VaultStore) -> None:
+        """Take over all tables that a draft has changed, at once."""
+        old = self.tables.tables
+        self.tables.commit({name: table for name, table in draft.tables.tables.items() if table is not old.get(name)})
 
-        def replace(name: str) -> None:
-            hub_nation = self.read("hub_nation") if name == "link_customer_nation" else None
-            rows = raw_vault_rows(name, self.table, None, hub_nation)
-            rows = rows.withColumn(LOAD_DAY, F.to_date(F.col(LOAD_TIME_COLUMN[name])))
-            # static: also load days that the new rows lack are removed, whatever the session says
-            rows.limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(LOAD_DAY).parquet(self.path(name))
-            sink_append(rows, self.path(name), [LOAD_DAY])
+    def compact(self, names: Iterable[str] = INCREMENTAL) -> None:
+        """Rewrite small files into few, without changing a row; readers go on with the old ones."""
 
-        for phase in _phases(list(names), INCREMENTAL_AFTER):
-            _in_parallel([(lambda name=name: replace(name)) for name in phase])
-        self.rebuild()
+        def one(name: str) -> None:
+            new = self.tables.compacted(name, LOAD_TIME_COLUMN.get(name, "load_ts"))
+            if new != self.tables.tables[name]:
+                self.tables.commit({name: new})
+
+        kept = [n for name in names for n in (name, newest_of(name)) if n in self.tables.tables]
+        _in_parallel([(lambda name=name: one(name)) for name in kept])
 
     # ------------------------------------------------------------- audits
 
     def row_counts(self, names: Sequence[str] = VAULT_AND_MARTS) -> dict[str, int]:
-        """Row count of each dataset (stored tables count from file metadata)."""
-        names = list(names)
-        counts = _in_parallel([(lambda name=name: self.table(name).count()) for name in names])
+        """Row count of each dataset; those of stored tables were taken when they were written."""
+        stored = self.tables.tables
+        counts = _in_parallel([(lambda name=name: stored[name].rows if name in stored else self.table(name).count()) for name in names])
         return dict(zip(names, counts))
 
 
-# Datasets that read other vault tables during a load, and what they read.
-INCREMENTAL_AFTER = {"link_customer_nation": ("hub_nation",)}
+def newest_of(name: str) -> str:
+    """The table with the newest rows of a satellite."""
+    return f"newest_{name}"
+
+
 # Concurrent Spark jobs a load submits; each is small, so overlapping them
 # hides per-job scheduling latency without oversubscribing the cluster.
 PARALLEL_JOBS = 8
 
 
-def _phases(names: Sequence[str], after: Mapping[str, Sequence[str]]) -> list[list[str]]:
-    """Split ``names`` into phases so each dataset follows what it reads."""
-    first = [n for n in names if n not in after]
-    later = [n for n in names if n in after]
-    return [p for p in (first, later) if p]
+def _all_reads(name: str, among: Sequence[str]) -> set[str]:
+    """What ``name`` reads of the given datasets, directly or through views that are not among them."""
+    found, wanted = set(), set(among)
+    for source in READS.get(name, ()):
+        found |= {source} if source in wanted else _all_reads(source, among)
+    return found
 
 
 def _in_parallel(tasks: Sequence[Callable[[], object]]) -> list:
     """Run independent Spark actions from a thread pool; re-raise the first error."""
-    if len(tasks) == 1:
-        return [tasks[0]()]
+    if len(tasks) <= 1:
+        return [task() for task in tasks]
     with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
         futures = [pool.submit(t) for t in tasks]
         return [f.result() for f in futures]

@@ -130,12 +130,11 @@ def test_replay_inserts_nothing(spark, stored_odd):
     assert store.row_counts(INCREMENTAL) == before
 
 
-def test_stored_as_of_prunes_by_load_day(spark, stored_odd):
+def test_stored_as_of_opens_no_later_loads(spark, stored_odd):
     _, store = stored_odd
     when = B[1] + (B[2] - B[1]) / 2
     rows = store.as_of("sat_customer", when)
     assert rows.columns == store.read("sat_customer").columns
     loads = {r.load_ts for r in rows.select("load_ts").distinct().collect()}
     assert loads and max(loads) <= when
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "load_day" in plan
+    assert set(rows.inputFiles()) < set(store.read("sat_customer").inputFiles())
