@@ -19,7 +19,7 @@ BUCKETS = 4096
 BLOCK = 256
 UNKNOWN = "und"
 
-_letter = re.compile(r"[^\W\d_]").search
+_maybe_letters = re.compile(r"[^\W\d_]").finditer
 #: ASCII bytes that aren't lower-case letters become blanks; bytes of other letters stay.
 _PLAIN = np.array([b if b >= 0x80 or ord("a") <= b <= ord("z") else 0x20 for b in range(256)], dtype=np.uint32)
 
@@ -86,7 +86,7 @@ class LanguageModel:
             best = np.argmax(cosines, axis=1)
             score = cosines[np.arange(len(block)), best]
             for text, at, value in zip(block, best.tolist(), score.tolist()):
-                known = bool(text and _letter(text))
+                known = bool(text) and any(match[0].isalpha() for match in _maybe_letters(text))  # fractions and the like are none
                 out[0].append(self.languages[at] if known else UNKNOWN)
                 out[1].append(min(1.0, max(0.0, value)) if known else 0.0)
                 out[2].append(not known or value < self.least[at])

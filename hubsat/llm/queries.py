@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,8 +88,9 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with personal data replaced by stand-ins, and how many of each kind it had.
 
     The session's ``spark.hubsat.surrogateSecret`` keeps stand-ins alike between runs and unknown to others.
+    Without one, a new secret is drawn for this run alone.
     """
-    secret = spark.conf.get("spark.hubsat.surrogateSecret", "not secret")
+    secret = spark.conf.get("spark.hubsat.surrogateSecret", None) or secrets.token_hex(32)
     found = replace_private_data(documents(spark, folder), secret, keep=["doc_id"])
     kinds = F.transform("entities", lambda e: F.concat_ws(":", e["kind"], e["start"], e["end"]))
     return found.select("doc_id", "text", F.size("entities").alias("n_entities"), F.array_join(kinds, ",").alias("entities"))

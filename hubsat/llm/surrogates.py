@@ -65,7 +65,7 @@ _NAME = r"[^\W\d_]+(?:(?!['’]s\b)['’-][^\W\d_]+)*"
 _WORDS = rf"(?=((?:[ \u00a0](?:[^\W\d_]\.[ \u00a0]?)*{_NAME}){{1,5}}))"
 _title = "|".join(TITLES)
 _person = re.compile(rf"\b(?:{_title})\b\.?(?:[ \u00a0](?:{_title}|med|phil|rer|nat|jur)\b\.?)*{_WORDS}")
-_given = re.compile(rf"(?:{'|'.join(name for names in GIVEN_NAMES for name in names)})(?:-[^\W\d_]+)*{_WORDS}")
+_given = re.compile(rf"(?<![^\W\d_]-)(?:{'|'.join(name for names in GIVEN_NAMES for name in names)})(?:-[^\W\d_]+)*+{_WORDS}")
 _places = ("San ", "Santa ", "St. ", "St ", "Saint ", "Sankt ")
 _name = re.compile(_NAME)
 _octet = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
