@@ -88,11 +88,11 @@ def read_lines(texts: Texts) -> Lines:
         "n_words": total(by_line), "word_chars": total(points), "n_symbols": total(by_class[:, SYMBOL] + by_class[:, BAR]),
         "n_dup_lines": total(copies), "n_repeat_words": total(repeated, word_doc),
     }
-    size, many = np.maximum(by_class[:, SYMBOL:].sum(axis=1), 1), np.maximum(by_line, 1)
-    share = by_class[:, SYMBOL:OTHER] / size[:, None]
+    many = np.maximum(by_line, 1)
+    by_word = 3 * np.minimum(by_class[:, SYMBOL:OTHER] / many[:, None], 1)
     repeat_share = np.bincount(word_line, weights=again, minlength=lines) / many
     features = np.column_stack([
-        np.ones(lines), np.log1p(by_line) / 4, by_line == 0, share, np.minimum(points / many / 10, 3), repeat_share, copies,
+        np.ones(lines), np.log1p(by_line) / 4, by_line == 0, by_word, np.minimum(points / many / 10, 3), repeat_share, copies,
     ])
     begin = np.concatenate([[0], np.cumsum(breaks)])
     return Lines(begin, by_line, features, counts)
@@ -106,7 +106,7 @@ class LineModel:
     moves: np.ndarray  # from label to label
 
     @classmethod
-    def fit(cls, features: np.ndarray, begin: np.ndarray, label: np.ndarray, rounds: int = 200, rate: float = 0.1, decay: float = 1e-3) -> LineModel:
+    def fit(cls, features: np.ndarray, begin: np.ndarray, label: np.ndarray, rounds: int = 100, rate: float = 0.5, decay: float = 1e-4) -> LineModel:
         """Maximise the conditional likelihood of labelled sequences that start at ``begin`` (with the end appended)."""
         length = np.diff(begin)
         longest, many = int(length.max()), len(length)
@@ -161,12 +161,38 @@ class LineModel:
         return out
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, documents: int = 3000, piece: int = 40, key: str = "doc_id", text: str = "text", label: str = "quality") -> LineModel | None:
+def learn_lines(pages: Sequence[tuple[int, np.ndarray]], piece: int = 20) -> LineModel:
+    """Fit a line model on whole pages: a label, 0 or 1, and the features of the lines of each.
+
+    Pages are cut into pieces of ``piece`` lines, and good pieces are joined with
+    bad ones, so that the model sees where labels switch. The first fit takes a
+    page's label for all of its lines. In the second fit, lines of bad pages that
+    look like content on their own count as content, unless all of a piece do.
+    """
+    draw = np.random.default_rng(0)
+    good, bad = ([p[at : at + piece] for value, p in pages if value == label for at in range(0, len(p), piece)] for label in (1, 0))
+    good, bad = ([pieces[n] for n in draw.permutation(len(pieces))] for pieces in (good, bad))
+
+    def fit(labels: list[np.ndarray]) -> LineModel:
+        marked = [[(p, np.ones(len(p), dtype=int)) for p in good], list(zip(bad, labels))]
+        both = min(map(len, marked))
+        joined = [pair if n % 2 else pair[::-1] for n, pair in enumerate(zip(*marked))]
+        joined += [(alone,) for pieces in marked for alone in pieces[both:]]
+        begin = np.cumsum([0, *(sum(len(p) for p, _ in parts) for parts in joined)])
+        features, label = (np.concatenate(column) for column in zip(*(part for parts in joined for part in parts)))
+        return LineModel.fit(features, begin, label)
+
+    boilerplate = [np.zeros(len(p), dtype=int) for p in bad]
+    model = fit(boilerplate)
+    found = [(p @ model.weights > 1).astype(int) for p in bad]
+    return fit([y if not y.all() else zero for y, zero in zip(found, boilerplate)])
+
+
+def fit_line_model(docs: DataFrame, labels: DataFrame, documents: int = 3000, key: str = "doc_id", text: str = "text", label: str = "quality") -> LineModel | None:
     """Fit on at most ``documents`` labelled documents of each label, chosen by a hash of the key.
 
-    A document's label stands for all of its lines. Sequences are cut into
-    pieces of ``piece`` lines for the fit. A key counts once, however many rows
-    repeat it. None if no document is labelled.
+    A key counts once, however many rows repeat it. None if no document is
+    labelled.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).distinct()
     order = [F.xxhash64("key"), F.col("key"), F.col("label")]
@@ -185,14 +211,7 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, documents: int = 3000, pi
     if not len(rows):
         return None
     found = sorted(zip(rows["label"].to_pylist(), rows["lines"].to_pylist()))
-    pieces, kinds = [], []
-    for kind, data in found:
-        lines = np.frombuffer(data, dtype=np.float32).reshape(-1, FEATURES)
-        for at in range(0, len(lines), piece):
-            pieces.append(lines[at : at + piece])
-            kinds.append(np.full(len(pieces[-1]), kind))
-    begin = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
-    return LineModel.fit(np.concatenate(pieces).astype(np.float64), begin, np.concatenate(kinds))
+    return learn_lines([(label, np.frombuffer(data, dtype=np.float32).reshape(-1, FEATURES).astype(np.float64)) for label, data in found])
 
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

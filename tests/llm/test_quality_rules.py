@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from hubsat.llm.quality_rules import COUNTS, LineModel, judge_quality, read_lines
+from hubsat.llm.quality_rules import COUNTS, LineModel, fit_line_model, judge_quality, read_lines
 
 
 def plain_counts(text):
@@ -56,3 +56,24 @@ def test_verdicts(spark, make_docs):
     assert all(kept[n] == (False, n < 60) for n in range(120))
     assert all(kept[n] == (True, False) for n in range(120, 124))
     assert judge_quality(docs.where("doc_id = 0"), labels.limit(0)).first().kept
+
+
+def test_lines_of_joined_pages(spark, make_docs):
+    """Pages joined from invented prose and symbol rows get both labels, though the model learns from labels of whole pages."""
+    draw = random.Random(4)
+    words = [f"word{n}" for n in range(500)]
+
+    def page(good):
+        mark = "" if good else "***"
+        return "\n".join(" ".join(w + mark for w in draw.sample(words, draw.randint(5, 15))).capitalize() + "." for _ in range(draw.randint(3, 9)))
+
+    docs = make_docs([page(n % 2) for n in range(200)])
+    labels = spark.createDataFrame([(n, n % 2) for n in range(200)], "doc_id long, quality int")
+    model = fit_line_model(docs, labels)
+    right = []
+    for n in range(50):
+        parts = [(page(good), good) for good in ((1, 0, 1) if n % 2 else (0, 1))]
+        lines = read_lines(["\n".join(text for text, _ in parts)])
+        truth = [good for text, good in parts for _ in text.split("\n")]
+        right += (model.labels(lines.features, lines.begin) == truth).tolist()
+    assert np.mean(right) > 0.9
