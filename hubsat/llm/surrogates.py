@@ -8,9 +8,12 @@ ones never share one, and no table of replacements has to be kept or shuffled.
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache
 from hashlib import blake2b
 
 from pyspark.sql import DataFrame
@@ -77,11 +80,11 @@ _national = (
     rf"|0[1-9]\d{{1,3}}[ /-]{_subscriber}|\(0\d{{1,4}}\)[ /-]?{_subscriber}"
     r"|00[1-9]\d{0,2}[ ./-]\d{1,5}(?:[ ./-]?\d{2,8}){1,4}|(?<!ISBN )(?<!ISBN: )0[1-9]\d{8,9})"
 )
-_number = re.compile(
+_number = re.compile((
     rf"(?<![\w.])(?:(?P<ip>(?:{_octet}\.){{3}}{_octet})|(?P<social>\d{{3}}-\d{{2}}-\d{{4}})|(?P<card>[2-6]\d{{3}}(?:[ -]?\d{{4}}){{2}}[ -]?\d{{1,7}})"
     r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?(?:\d{2,5}|\d(?=(?:[ .-]\d\d){4}))(?:[ ./-]?\d{2,5}){1,4}|\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|\d{3}[.-]\d{3}[.-]\d{4}|[2-9]\d\d \d{3} \d{4}"
     rf"|{_national}))(?!\w|\.\d)"
-)
+).replace(r"\d", "[0-9]"))
 _local = re.compile(r"[\w.%+'-]{1,64}$").search
 _domain = re.compile(r"[^\W_](?:[\w-]{0,62})(?:\.[^\W_][\w-]{0,62})+").match
 
@@ -93,6 +96,27 @@ class Entity:
     end: int
 
 
+@cache
+def _alphabets() -> dict[str, str]:
+    """For every letter and digit of Unicode, those that may stand for it, itself included.
+
+    What ALPHABETS doesn't list is grouped by script, case and code block.
+    Letters that would be alone form one group for each case.
+    """
+    listed = {character: letters for letters in ALPHABETS for character in letters}
+    groups, alone = defaultdict(list), defaultdict(list)
+    for character in map(chr, range(sys.maxunicode + 1)):
+        kind = unicodedata.category(character)
+        if (kind[0] == "L" or kind == "Nd") and character not in listed:
+            script = unicodedata.name(character, "").partition(" ")[0]
+            groups[kind, script, ord(character) >> 7].append(character)
+    for (kind, *_), letters in groups.items():
+        if len(letters) == 1:
+            alone[kind] += letters
+    joined = ["".join(letters) for letters in (*groups.values(), *alone.values()) if len(letters) > 1]
+    return listed | {character: letters for letters in joined for character in letters}
+
+
 def _names(text: str) -> Iterator[Entity]:
     """Names behind a title, listed given names with a surname, and the same names wherever the text repeats them."""
     known = {name for m in _person.finditer(text) for name in _leading_names(m[1])}
@@ -148,20 +172,21 @@ class Surrogates:
         """Move each character along its alphabet by a step drawn from those before it.
 
         Reading from the left gives the original back, so results differ if
-        originals do; a step is never zero, so no character stays. Words that
-        begin alike still do, which keeps inflected names recognisable.
+        originals do; a step is never zero, so no letter of any script stays.
+        Words that begin alike still do, which keeps inflected names recognisable.
         """
         out = []
         for at, character in enumerate(word):
-            letters = next((a for a in ALPHABETS if character in a), character)
+            letters = _alphabets().get(character, character)
             step = 1 + self._draw(f"{label}\0{word[:at]}", len(letters) - 1) if len(letters) > 1 else 0
             out.append(letters[(letters.index(character) + step) % len(letters)])
         return "".join(out)
 
     def _person(self, name: str) -> str:
-        for number, names in enumerate(GIVEN_NAMES):
-            if name in names:
-                return names[(names.index(name) + 1 + self._draw(f"names{number}", len(names) - 1)) % len(names)]
+        for names in GIVEN_NAMES:
+            if name in names:  # the next one in an order that only the key tells
+                order = sorted(names, key=lambda n: (self._draw(f"order\0{n}", 1 << 64), n))
+                return order[(order.index(name) + 1) % len(order)]
         word = self._letters(name, "person")
         while any(word in names for names in GIVEN_NAMES):  # taken by a given name: go on to the next free word
             word = self._letters(word, "person")

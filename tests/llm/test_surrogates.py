@@ -44,6 +44,32 @@ def test_type_gender_and_format_stay():
     assert Surrogates("two").replace("phone", "+1 (319) 555-5132") != own.replace("phone", "+1 (319) 555-5132")
 
 
+def test_no_letter_of_any_script_stays():
+    """Invented names behind titles, in every script that has capitals."""
+    own = Surrogates("one")
+    for name in ("Արմեն", "Őry", "Þórøý", "Ðýæ", "Ѝѓћ", "Ἀθᾱνᾶ", "Ꭰꭰꭱ", "Ⰰⰰⰱ", "Ⲁⲁⲃ", "𐐀𐐨𐐩"):
+        text, entities = own.apply(f"Dr. {name} left.")
+        found = text[4:-6]
+        assert len(entities) == 1 and len(found) == len(name) and found[0].isupper() == name[0].isupper()
+        assert all(a != b for a, b in zip(found, name)), name
+    letters = [chr(n) for n in range(0x20000) if chr(n).isalpha() and chr(n).isupper()]
+    stand_ins = {own._letters(c, "person") for c in letters}
+    assert len(stand_ins) == len(letters) and not any(own._letters(c, "person") == c for c in letters)
+
+
+def test_digits_of_other_scripts():
+    """Only ASCII digits make a number; others beside them do no harm."""
+    assert Surrogates("one").apply("1 of ٠٣٠-١٢٣-٤٥٦٧, ٠٣٠ 1234567") != (None, [])
+
+
+def test_given_names_are_permuted():
+    own = Surrogates("one")
+    for names in GIVEN_NAMES:
+        found = [own.replace("person", n) for n in names]
+        steps = {(names.index(b) - names.index(a)) % len(names) for a, b in zip(names, found)}
+        assert sorted(found) == sorted(names) and 0 not in steps and (len(steps) > 1 or len(names) < 9)
+
+
 def test_different_originals_stay_different(spark):
     draw, own = random.Random(3), Surrogates("one")
     made = {
