@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from hubsat.llm.components import connected_components
 from hubsat.sources.sinks import stored
 
 SEED = 42
+#: Distinct fingerprints that a shard's tree holds on average, if they are spread evenly.
+SHARD_SIZE = 256
 #: A shard with more fingerprints than this is dealt again by finer keys.
 SHARD_LIMIT = 4096
 #: Shingles that are hashed at a time.
@@ -93,15 +96,24 @@ class _Shard:
         self.tree.add(value)
 
 
-def _shard_keys(value: Column, blocks: int, bits: int) -> Column:
-    """A key for each choice of blocks that may agree; two values within ``bits`` share one at least."""
+def _split(values: int, bits: int) -> tuple[int, int]:
+    """Into how many blocks to split fingerprints, and how many agreeing bits make a key, for shards of about SHARD_SIZE."""
+    width, blocks = ceil(log2(max(values / SHARD_SIZE, 1))), bits + 1
+    while (blocks - bits) * (64 // blocks) < width:
+        blocks += 1
+    return blocks, width
+
+
+def _shard_keys(value: Column, blocks: int, width: int, bits: int) -> Column:
+    """A key of up to ``width`` bits for each choice of blocks that may agree; two values within ``bits`` share one at least."""
     edges = [64 * n // blocks for n in range(blocks + 1)]
-    masks = [sum((1 << edges[b + 1]) - (1 << edges[b]) for b in chosen) for chosen in combinations(range(blocks), blocks - bits)]
+    chosen = [[bit for b in some for bit in range(edges[b], edges[b + 1])] for some in combinations(range(blocks), blocks - bits)]
+    masks = [sum(1 << bit for bit in places[:width]) for places in chosen]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    return F.array(*(F.xxhash64(F.lit(n), value.bitwiseAND(F.lit(m))) for n, m in enumerate(signed)))
+    return F.array(*(F.xxhash64(F.lit(n), value.bitwiseAND(F.lit(m).cast("long"))) for n, m in enumerate(signed)))
 
 
-def _links(values: DataFrame, blocks: int, bits: int, limit: int | None) -> DataFrame:
+def _links(values: DataFrame, blocks: int, width: int, bits: int, limit: int | None) -> DataFrame:
     """Links between values of a shard; those of a shard over ``limit`` come out with no partner."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,25 +144,26 @@ def _links(values: DataFrame, blocks: int, bits: int, limit: int | None) -> Data
             columns = [pa.array(c, pa.uint64()).view(pa.int64()) for c in found]
             yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
 
-    keyed = values.select(F.explode(_shard_keys(F.col("fingerprint"), blocks, bits)).alias("shard"), "fingerprint")
+    keyed = values.select(F.explode(_shard_keys(F.col("fingerprint"), blocks, width, bits)).alias("shard"), "fingerprint")
     return keyed.repartition("shard").sortWithinPartitions("shard", "fingerprint").mapInArrow(search, "a long, b long")
 
 
 def link_fingerprints(values: DataFrame, bits: int = 3, limit: int = SHARD_LIMIT) -> DataFrame:
     """Enough links (``a, b``) between distinct ``fingerprint`` values to connect all that are within ``bits``.
 
-    Large shards are dealt again by more and smaller blocks, of which more must
-    agree, until they are small; nothing is dropped.
+    The number of values decides how many bits must agree for two to meet in a
+    shard. Shards that are large all the same are dealt again by more and smaller
+    blocks, of which more must agree, until they are small; nothing is dropped.
     """
-    found, blocks = None, bits + 2
+    found, (blocks, width) = None, _split(values.count(), bits)
     while True:
         last = blocks > 3 * bits
-        links = stored(_links(values, blocks, bits, None if last else limit), "links")
+        links = stored(_links(values, blocks, width, bits, None if last else limit), "links")
         found = links.where(F.col("b").isNotNull()) if found is None else found.union(links.where(F.col("b").isNotNull()))
         values = links.where(F.col("b").isNull()).select(F.col("a").alias("fingerprint")).distinct()
         if last or values.isEmpty():
             return found
-        blocks += bits
+        blocks, width = blocks + bits, 64
 
 
 def simhash_groups(docs: DataFrame, words: int = 3, bits: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
