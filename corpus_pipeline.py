@@ -55,8 +55,8 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     ``position`` counts the rows of the mix from 0, in the order in which it was written.
     """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    placed = with_stored_order(docs, "position")
-    return encode_texts(placed, model, keep=["position", "doc_id", "lang", "source"]).orderBy("position")
+    placed = with_stored_order(docs, "position").orderBy("position")  # before encoding, as a sort reads its input twice
+    return encode_texts(placed, model, keep=["position", "doc_id", "lang", "source"])
 
 
 STAGES = [

@@ -17,6 +17,9 @@ from hubsat.sources.sinks import stored
 #: UTF-8 bytes of text that one call of a batch function gets at most, unless a single text is longer.
 SLICE_BYTES = 1 << 20
 
+#: Files whose row counts are broadcast; those of more files are joined by a shuffle.
+BROADCAST_FILES = 100_000
+
 Texts = list[str | None]
 
 
@@ -58,8 +61,8 @@ def with_stored_order(docs: DataFrame, name: str) -> DataFrame:
     file = F.struct("\u0001place.length", "\u0001place.file_name")
     counts = placed.groupBy(file.alias("\u0001file")).agg(F.count("*").alias("\u0001rows"))
     earlier = Window.orderBy("\u0001file").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("\u0001earlier", F.coalesce(F.sum("\u0001rows").over(earlier), F.lit(0)))
-    joined = placed.join(counts, file == F.col("\u0001file"))
+    counts = stored(counts.withColumn("\u0001earlier", F.coalesce(F.sum("\u0001rows").over(earlier), F.lit(0))), "files")
+    joined = placed.join(F.broadcast(counts) if counts.count() <= BROADCAST_FILES else counts, file == F.col("\u0001file"))
     return joined.withColumn(name, F.col("\u0001earlier") + F.col("\u0001place.row_index")).select(*docs.columns, name)
 
 
