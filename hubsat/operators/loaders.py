@@ -209,6 +209,37 @@ def satellite_load(
     return rows.where(changed).select(*columns)
 
 
+def _digests_per_load(rows: DataFrame, hk: str, diff: str, ts: str) -> DataFrame:
+    """How many digests each key has in each load, with the hashes of the first and the last."""
+    return rows.select(hk, ts, diff).distinct().groupBy(hk, ts).agg(
+        F.count("*").alias("_digests"), F.xxhash64(F.min(diff)).alias("_first"), F.xxhash64(F.max(diff)).alias("_last")
+    )
+
+
+def _newest_digest(loads: DataFrame, hk: str, ts: str) -> DataFrame:
+    """(hk, ts, _newest): the hash of the one digest stored last before each load, NULL if there is none or several.
+
+    A load with one digest makes it the newest. Of two digests, one of which is
+    the newest, the other one is stored and becomes the newest. Exclusive or
+    turns each of a pair into the other, so a running total of the pairs follows
+    any number of such changes. Every other load stores several digests.
+    """
+    order = Window.partitionBy(hk).orderBy(ts)
+    digests, first, last = F.col("_digests"), F.col("_first"), F.col("_last")
+    changes = F.bit_xor(F.when(digests == 2, first.bitwiseXOR(last))).over(order)
+    followed = (
+        loads.withColumn("_changes", F.coalesce(changes, F.lit(0)))
+        .withColumn("_base", F.last(F.when(digests == 1, first.bitwiseXOR(F.col("_changes"))), ignorenulls=True).over(order))
+        .withColumn("_after", F.col("_base").bitwiseXOR(F.col("_changes")))
+        .withColumn("_before", F.lag("_after").over(order))
+    )
+    swapped = (digests == 2) & F.coalesce(F.col("_before").isin(first, last), F.lit(False))
+    single = F.last(F.when(digests == 1, True).when(~swapped, False), ignorenulls=True).over(order)
+    return followed.withColumn("_single", single).select(
+        hk, ts, F.lag(F.when(F.col("_single"), F.col("_after"))).over(order).alias("_newest")
+    )
+
+
 def status_load(
     stage: DataFrame,
     hk: str,
@@ -222,44 +253,28 @@ def status_load(
 ) -> DataFrame:
     """Status rows: every staged row whose digest differs from the newest stored one.
 
-    Repeats are kept. A key with no earlier stored row inserts all rows of its
-    first batch. Each key's batches are folded in order of time: a batch
-    inserts the digests that the newest stored load lacks, and what it inserts
-    becomes the newest stored load. The fold starts from what was stored before
-    the key's first staged batch, and holds one key's distinct digests.
+    Repeats are kept. A batch inserts the digests that the newest stored load
+    lacks, and what it inserts becomes the newest stored load. A key without a
+    single newest digest inserts all rows of its next batch: one that is new, or
+    one whose newest stored load holds several digests.
 
     Rows that are already stored are then taken off by count, so a replay
     inserts nothing, and a load that stopped anywhere is completed by running
     it again. ``stored_diff`` and ``stored_ts`` name the digest and load time
-    columns in ``existing`` when they differ from the staged names.
+    columns in ``existing`` when they differ from the staged names. Digests are
+    never NULL.
     """
-    batches = stage.groupBy(hk, ts).agg(F.array_sort(F.collect_set(diff)).alias("_digests"))
-    history = batches.groupBy(hk).agg(
-        F.array_sort(F.collect_list(F.struct(ts, "_digests"))).alias("_batches"), F.min(ts).alias("_from")
-    )
-    none = F.array().cast("array<string>")
-    if existing is None:
-        history = history.withColumn("_newest", none)
-    else:
+    loads = _digests_per_load(stage, hk, diff, ts)
+    if existing is not None:
         stored = existing.select(hk, F.col(stored_diff or diff).alias(diff), F.col(stored_ts or ts).alias(ts))
-        earlier = stored.join(history.select(hk, "_from"), hk).where(F.col(ts) < F.col("_from"))
-        loads = earlier.groupBy(hk, ts).agg(F.collect_set(diff).alias("_stored"))
-        newest = loads.groupBy(hk).agg(F.max_by("_stored", ts).alias("_stored"))
-        history = history.join(newest, hk, "left").withColumn("_newest", F.coalesce("_stored", none))
-
-    def load(state: Column, batch: Column) -> Column:
-        new = F.array_except(batch["_digests"], state["newest"])
-        return F.struct(
-            F.when(F.size(new) > 0, new).otherwise(state["newest"]).alias("newest"),
-            F.concat(state["kept"], F.transform(new, lambda d: F.struct(batch[ts].alias("ts"), d.alias("digest")))).alias("kept"),
-        )
-
-    kind = stage.schema[ts].dataType.simpleString()
-    start = F.struct(F.col("_newest").alias("newest"), F.array().cast(f"array<struct<ts: {kind}, digest: string>>").alias("kept"))
-    kept = history.select(hk, F.explode(F.aggregate("_batches", start, load)["kept"]).alias("_kept"))
-    kept = kept.select(hk, F.col("_kept.ts").alias(ts), F.col("_kept.digest").alias(diff))
-
-    rows = stage.groupBy(*dict.fromkeys([*columns, hk, ts, diff])).agg(F.count("*").alias("_rows")).join(kept, [hk, ts, diff])
+        earlier = stored.join(stage.groupBy(hk).agg(F.min(ts).alias("_from")), hk).where(F.col(ts) < F.col("_from"))
+        before = _digests_per_load(earlier, hk, diff, ts)
+        newest = before.groupBy(hk).agg(F.max(F.struct(*(c for c in before.columns if c != hk))).alias("_load"))
+        loads = loads.unionByName(newest.select(hk, "_load.*"))
+    newest = _newest_digest(loads, hk, ts)
+
+    rows = stage.groupBy(*dict.fromkeys([*columns, hk, ts, diff])).agg(F.count("*").alias("_rows")).join(newest, [hk, ts])
+    rows = rows.where(F.col("_newest").isNull() | (F.col("_newest") != F.xxhash64(diff)))
     if existing is not None:
         have = stored.groupBy(hk, ts, diff).agg(F.count("*").alias("_have"))
         rows = rows.join(have, [hk, ts, diff], "left").withColumn("_rows", F.col("_rows") - F.coalesce("_have", F.lit(0)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter
 from decimal import Decimal
 
@@ -33,6 +34,24 @@ def test_status_rows_alternate_without_loss(spark):
     assert stored == expected
 
 
+def test_status_rows_of_many_digests(spark):
+    """All loads at once, one load at a time, and the rule in plain Python agree on random digests of made-up keys."""
+    draw = random.Random(7)
+    batches = [
+        [(key, draw.choice("ABCD"), ts) for key in "klmnopqrst" for _ in range(draw.choice([0, 1, 1, 2, 2, 3]))] for ts in range(1, 13)
+    ]
+    expected, newest = [], {}
+    for batch in batches:
+        inserted = [r for r in batch if newest.get(r[0]) != {r[1]}]
+        newest |= {key: {d for k, d, _ in inserted if k == key} for key in {r[0] for r in inserted}}
+        expected += inserted
+    assert Counter(status(spark, sum(batches, []))) == Counter(expected)
+    stored = []
+    for batch in batches:
+        stored += status(spark, batch, stored)
+    assert Counter(stored) == Counter(expected)
+
+
 def test_status_load_is_completed_by_count(spark):
     batch = [("k", "B", 2), ("k", "B", 2), ("new", "C", 2)]
     before = [("k", "A", 1)]
