@@ -2,7 +2,7 @@
 
 The tree is fitted on a bounded sample and holds centres only, so its size is
 bounded too. Every vector is filed under one leaf. A query walks the tree best bin
-first: a priority queue always opens the most promising node next, which gives
+first: of all open nodes the most promising one comes next, which gives
 the leaves in the order worth visiting. How many leaves a query visits is
 calibrated: a few queries are also answered exactly over all vectors, and the
 number of visits is widened until enough of their true neighbours are reached.
@@ -10,7 +10,6 @@ number of visits is widened until enough of their true neighbours are reached.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -18,13 +17,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hubsat.sources.sinks import stored
 
-#: Neighbouring leaves share a shelf until it holds this many vectors; a leaf with more is cut into parts.
-SHELF_ROWS = 65_536
-#: Queries that a task compares with a shelf.
-SHELF_QUERIES = 2048
+#: Bytes of vectors, and of queries, that a task compares with each other at most.
+SHELF_BYTES = 32 << 20
+#: A shelf isn't cut smaller than this to keep more cores busy.
+LEAST_ROWS = 4096
 
 
 @dataclass
@@ -70,17 +70,37 @@ class Tree:
             queue += [(c, part) for k, c in enumerate(children) if len(part := members[nearest == k])]
         return out
 
-    def visits(self, query: np.ndarray, leaves: int, rows: np.ndarray, least: int = 0) -> list[int]:
-        """The ``leaves`` to visit, the most promising open node first; more if they hold under ``least`` of the ``rows``."""
-        queue, found, held = [(0.0, 0)], [], 0
-        while queue and (len(found) < leaves or held < least):
-            _, node = heapq.heappop(queue)
+    def order(self, queries: np.ndarray) -> np.ndarray:
+        """All leaves for each query, in the order in which a walk that always opens the most promising node next meets them.
+
+        Of two leaves, the walk meets the one first whose least promising node
+        below their common ancestor is the better one. So leaves are sorted by
+        the worst node on their path from the top, then from the next level, and so on.
+        """
+        cost = -(queries @ np.array(self.centres).T)
+        paths = self._paths()
+        worst = np.where(paths >= 0, cost[:, paths], -np.inf)
+        worst = np.maximum.accumulate(worst[:, :, ::-1], axis=2)[:, :, ::-1]
+        return np.lexsort(np.moveaxis(worst, 2, 0)[::-1], axis=-1)
+
+    def _paths(self) -> np.ndarray:
+        """The nodes below the root on the way to each leaf, filled up with -1."""
+        found, open_nodes = {}, [(0, [])]
+        while open_nodes:
+            node, path = open_nodes.pop()
             if self.leaf[node] >= 0:
-                found.append(self.leaf[node])
-                held += int(rows[self.leaf[node]])
-            for child in self.children[node]:
-                heapq.heappush(queue, (-float(self.centres[child] @ query), int(child)))
-        return found
+                found[self.leaf[node]] = path
+            open_nodes += [(int(child), [*path, int(child)]) for child in self.children[node]]
+        depth = max(1, *map(len, found.values())) if found else 1
+        return np.array([found[leaf] + [-1] * (depth - len(found[leaf])) for leaf in range(self.leaves)])
+
+    def visits(self, queries: np.ndarray, leaves: int, rows: np.ndarray, least: np.ndarray) -> np.ndarray:
+        """Whether each query visits each leaf: the first ``leaves`` of its order; more if they hold under ``least`` of the ``rows``."""
+        order = self.order(queries)
+        before = np.cumsum(rows[order], axis=1) - rows[order]
+        chosen = np.empty(order.shape, dtype=bool)
+        np.put_along_axis(chosen, order, (np.arange(order.shape[1]) < leaves) | (before < least[:, None]), axis=1)
+        return chosen
 
 
 def _nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -104,14 +124,19 @@ def usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _matrix(column: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    return values.astype(dtype or values.dtype, copy=False).reshape(len(column), -1)
 
 
 def _exact(rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
     """Inner products row by row, summed from the first component to the last, so that equal vectors score equally."""
-    return np.add.accumulate(rows * queries, axis=1)[:, -1]
+    components = np.ascontiguousarray((rows * queries).T)
+    total = np.zeros(len(rows))
+    for products in components:
+        total += products
+    return total
 
 
 def _best(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[pa.Array]:
@@ -160,8 +185,10 @@ def nearest_neighbours(
     ``recall`` is the share of true neighbours that visits must reach there.
     """
     spark = vectors.sparkSession
+    single = vectors.schema[vector].dataType == T.ArrayType(T.FloatType(), vectors.schema[vector].dataType.containsNull)
+    kind = "array<float>" if single else "array<double>"  # single precision is kept as it is: half the bytes to store and move
     rows = vectors.select(
-        F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query")
+        F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast(kind).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query")
     ).where(usable(F.col("vector")) & F.col("vec_id").isNotNull())
     sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
     if not sizes:
@@ -177,33 +204,41 @@ def nearest_neighbours(
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tree.value.assign(_matrix(batch.column(1))), pa.int32())], [*batch.schema.names, "leaf"])
 
-    filed = stored(rows.mapInArrow(file, "vec_id long, vector array<double>, is_query boolean, leaf int"), "vectors")
+    filed = stored(rows.mapInArrow(file, f"vec_id long, vector {kind}, is_query boolean, leaf int"), "vectors")
     held = np.zeros(tree.value.leaves, dtype=np.int64)
     for leaf, count in filed.groupBy("leaf").count().collect():  # a row for each leaf of the bounded tree
         held[leaf] = count
     queries = stored(filed.where("is_query").groupBy("vec_id").agg(F.min("vector").alias("vector"), F.count("*").alias("copies")), "queries")
-    visits = _calibrate(filed, queries, tree, held, k, recall, calibration_queries)
+    visits = _calibrate(filed, queries, tree, k, recall, calibration_queries)
 
-    shelf_of = ((np.cumsum(held) - held) // SHELF_ROWS).astype(np.int32)
+    most = max(1, SHELF_BYTES // (length * (4 if single else 8)))
+    shelf_rows = min(most, max(LEAST_ROWS, -(-total // spark.sparkContext.defaultParallelism)))
+    shelf_of = ((np.cumsum(held) - held) // shelf_rows).astype(np.int32)
+    names, first = np.unique(shelf_of, return_index=True)
+    parts = np.maximum(1, -(-np.add.reduceat(held, first) // most)).astype(np.int32)  # more than one where a leaf is larger than a shelf
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each query once for every shelf with leaves that it visits; these are marked by bits."""
         for batch in (b.slice(at, 256) for b in batches for at in range(0, len(b), 256)):
-            query, shelf, leaves = [], [], []
-            for at, (vector, own) in enumerate(zip(_matrix(batch.column(1)), batch.column(2).to_pylist())):
-                chosen = np.sort(np.array(tree.value.visits(vector, visits, held, k + own), dtype=np.int32))
-                found, begin = np.unique(shelf_of[chosen], return_index=True)
-                query += [at] * len(found)
-                shelf += found.tolist()
-                leaves += np.split(chosen, begin[1:])
-            asking = batch.take(pa.array(query, pa.int32()))
-            yield pa.RecordBatch.from_arrays([*asking.columns[:2], pa.array(shelf, pa.int32()), pa.array(leaves, pa.list_(pa.int32()))], ["query_id", "vector", "shelf", "leaves"])
-
-    asked = stored(queries.mapInArrow(walk, "query_id long, vector array<double>, shelf int, leaves array<int>"), "visits")
-    shelves = spark.createDataFrame(pa.table({"leaf": np.arange(len(held), dtype=np.int32), "shelf": shelf_of}))
-    return _merge(_search(filed.join(F.broadcast(shelves), "leaf"), asked, k), k)
-
-
-def _calibrate(filed: DataFrame, asked: DataFrame, tree, held: np.ndarray, k: int, recall: float, most: int) -> int:
+            chosen = tree.value.visits(_matrix(batch.column(1)), visits, held, k + batch.column(2).to_numpy())
+            for shelf, begin, end in zip(names, first, [*first[1:], len(held)]):
+                asking = np.flatnonzero(chosen[:, begin:end].any(axis=1))
+                marks = [row.tobytes() for row in np.packbits(chosen[asking, begin:end], axis=1)]
+                taken = batch.take(pa.array(asking))
+                yield pa.RecordBatch.from_arrays(
+                    [*taken.columns[:2], pa.array(np.full(len(asking), shelf, np.int32)), pa.array(marks, pa.binary())], ["query_id", "vector", "shelf", "leaves"]
+                )
+
+    asked = queries.mapInArrow(walk, f"query_id long, vector {kind}, shelf int, leaves binary")
+    number = np.arange(len(held), dtype=np.int32)
+    place = number - first[np.searchsorted(names, shelf_of)].astype(np.int32)  # within the shelf
+    leaves = spark.createDataFrame(pa.table({"leaf": number, "shelf": shelf_of, "place": place}))
+    shelves = spark.createDataFrame(pa.table({"shelf": names, "row_parts": parts}))
+    filed = filed.join(F.broadcast(leaves), "leaf").join(F.broadcast(shelves), "shelf")
+    return _merge(_search(filed, asked.join(F.broadcast(shelves), "shelf"), k, -(-queries.count() // most), int(parts.sum())), k)
+
+
+def _calibrate(filed: DataFrame, asked: DataFrame, tree, k: int, recall: float, most: int) -> int:
     """The number of leaf visits, widened by an eighth at a time, that reaches the wanted recall."""
     sample = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(most).select("vec_id", "vector").toArrow()
     if not len(sample):
@@ -222,56 +257,130 @@ def _calibrate(filed: DataFrame, asked: DataFrame, tree, held: np.ndarray, k: in
     for row in _merge(exact, k, "leaf").select("query_id", "leaf").collect():  # calibration_queries * k rows
         leaf_of.setdefault(row[0], []).append(row[1])
     needed = []
-    for own, query in zip(query_ids.tolist(), queries):
-        order = {leaf: n for n, leaf in enumerate(tree.value.visits(query, tree.value.leaves, held), 1)}
-        needed += [order[leaf] for leaf in leaf_of.get(own, [])]
+    for own, order in zip(query_ids.tolist(), tree.value.order(queries)):
+        place = np.argsort(order) + 1
+        needed += [place[leaf] for leaf in leaf_of.get(own, [])]
     visits = 1
     while visits < tree.value.leaves and np.mean(np.array(needed or [1]) <= visits) < recall:
         visits = min(visits + 1 + visits // 8, tree.value.leaves)
     return visits
 
 
-def _search(filed: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+def _search(filed: DataFrame, asked: DataFrame, k: int, query_parts: int, row_parts: int) -> DataFrame:
     """Compare each query with the vectors of the leaves that it visits; each shelf gives its best ``k``.
 
     A shelf's vectors and its queries are both cut into parts of bounded size,
     and every pair of parts is a task of its own, also if one leaf holds a
-    third of all rows.
+    third of all rows. The parts are large, so a vector travels once for each
+    ``query_parts``, and a query once for each of the ``row_parts`` of all shelves.
     """
-    def parts(of: DataFrame, name: str, size: int) -> DataFrame:  # a row for each shelf of the bounded tree
-        return of.groupBy("shelf").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
-
-    cut = F.broadcast(parts(filed, "row_parts", SHELF_ROWS).join(parts(asked, "query_parts", SHELF_QUERIES), "shelf"))
-    # dealt by place in the stored tables, so that repeated ids are spread as well
-    own, every = (lambda n: F.pmod(F.monotonically_increasing_id(), F.col(n)).cast("int")), (lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1)))
-    cell = ["shelf", "row_part", "query_part"]
-    left = filed.join(cut, "shelf").select("shelf", own("row_parts").alias("row_part"), every("query_parts").alias("query_part"), "vec_id", "vector", "leaf")
-    right = asked.join(cut, "shelf").select("shelf", every("row_parts").alias("row_part"), own("query_parts").alias("query_part"), "query_id", "vector", "leaves")
+    # dealt by place in the tables, so that repeated ids are spread as well
+    own, every = (lambda n: F.pmod(F.monotonically_increasing_id(), n).cast("int")), (lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
+    cell, parts = ["shelf", "row_part", "query_part"], F.lit(max(1, query_parts))
+    left = filed.select("shelf", own(F.col("row_parts")).alias("row_part"), every(parts).alias("query_part"), "vec_id", "vector", "place")
+    right = asked.select("shelf", every(F.col("row_parts")).alias("row_part"), own(parts).alias("query_part"), "query_id", "vector", "leaves")
+    tasks = 4 * row_parts * max(1, query_parts)  # given, as tasks with few bytes but much work are not to be joined
+    left, right = left.repartition(tasks, *cell), right.repartition(tasks, *cell)
 
     def compare(rows: pa.Table, queries: pa.Table) -> pa.Table:
-        rows = rows.sort_by("leaf")
-        ids, vectors, query_ids, asking = rows["vec_id"].to_numpy(), _matrix(rows["vector"]), queries["query_id"].to_numpy(), _matrix(queries["vector"])
-        leaves = queries["leaves"].combine_chunks()
-        visitor, visited = np.repeat(np.arange(len(leaves)), leaves.value_lengths().to_numpy()), leaves.flatten().to_numpy()
-        found, begin = np.unique(rows["leaf"].to_numpy(), return_index=True)
-        best = [_best(ids[:0], vectors[:0], query_ids, asking, k)]
-        for leaf, start, end in zip(found, begin, [*begin[1:], len(ids)]):
-            here = visitor[visited == leaf]
-            best.append(_best(ids[start:end], vectors[start:end], query_ids[here], asking[here], k))
-            if len(best) > 8:
-                best = [_top(best, k)]
-        return pa.Table.from_arrays(_top(best, k), ["query_id", "vec_id", "score"])
+        ids, vectors, place = rows["vec_id"].to_numpy(), _matrix(rows["vector"], None), rows["place"].to_numpy()
+        query_ids, asking = queries["query_id"].to_numpy(), _matrix(queries["vector"], None)
+        marks = np.frombuffer(b"".join(queries["leaves"].to_pylist()), np.uint8).reshape(len(query_ids), -1)
+        kept = _few_copies(ids, vectors, k)
+        kept = kept[np.argsort(place[kept], kind="stable")]
+        leaves, begin = np.unique(place[kept], return_index=True)
+        best = Best(query_ids, asking, k)
+        for leaf, start, end in zip(leaves, begin, [*begin[1:], len(kept)]):
+            here = np.flatnonzero(marks[:, leaf >> 3] >> (7 - (leaf & 7)) & 1)
+            for at in range(start, end, 4096):
+                members = kept[at : min(end, at + 4096)]
+                best.add(here, ids[members], vectors[members])
+        return pa.Table.from_arrays([pa.array(column) for column in best.rows()], ["query_id", "vec_id", "score"])
 
     return left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(compare, "query_id long, vec_id long, score double")
 
 
-def _top(found: list[list[pa.Array]], k: int) -> list[pa.Array]:
-    """The best ``k`` rows of each query over several results of :func:`_best`."""
-    query, near, score = (np.concatenate([part[n].to_numpy() for part in found]) for n in range(3))
-    order = np.lexsort((near, -score, query))
-    ranked = query[order]
-    order = order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < k]
-    return [pa.array(column[order]) for column in (query, near, score)]
+def _few_copies(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """Places of the rows that can be among any query's best ``k``: of equal vectors those with the least ids.
+
+    A query never finds rows with its own id, so ``2 * k`` copies are kept, of which at most ``k`` share an id.
+    """
+    if not len(ids):
+        return np.arange(0)
+    vectors = np.ascontiguousarray(vectors + 0)  # -0.0 becomes 0.0
+    _, same = np.unique(vectors.view(np.dtype((np.void, vectors.dtype.itemsize * vectors.shape[1]))).ravel(), return_inverse=True)
+
+    def first(places: np.ndarray, most: int, *groups: np.ndarray) -> np.ndarray:
+        new = np.any([np.diff(group[places], prepend=-1) != 0 for group in groups], axis=0)
+        new[0] = True
+        begin = np.flatnonzero(new)
+        return places[np.arange(len(places)) - begin[np.cumsum(new) - 1] < most]
+
+    return first(first(np.lexsort((ids, same)), k, same, ids), 2 * k, same)
+
+
+class Best:
+    """The best ``k`` rows of many queries, while rows are added.
+
+    Products in single precision, with their rounding error added, rule out
+    nearly all rows: those below the ``k``-th best score that a query has
+    already. Only the others are summed exactly.
+    """
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> None:
+        self.ids, self.queries, self.k = query_ids, queries, k
+        self.scale = np.abs(queries).max(axis=1, initial=0).astype(np.float64)
+        # the last component meets the rounding error of each row
+        self.rough = np.column_stack([queries / self.scale[:, None], np.ones(len(queries))]).astype(np.float32)
+        self.floor = np.full(len(queries), -np.inf)
+        self.best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        self.new: list[tuple[np.ndarray, ...]] = []
+        self.waiting = self.added = self.merged = 0
+
+    def add(self, asking: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
+        """Rows that the queries at the places ``asking`` are to be compared with."""
+        scale, width = float(np.abs(rows).max(initial=0)), rows.shape[1]
+        scaled = rows / scale
+        error = 4 * (width + 4) * np.finfo(np.float32).eps * np.sqrt(width) * np.linalg.norm(scaled, axis=1) + 1e-30
+        rough_rows = np.column_stack([scaled, error]).astype(np.float32).T
+        for begin in range(0, len(asking), 512):
+            block = asking[begin : begin + 512]
+            rough = self.rough[block] @ rough_rows
+            floor = (self.floor[block] / self.scale[block] / scale).astype(np.float32)
+            floor -= np.abs(np.nan_to_num(floor, neginf=0)) * np.float32(1e-6)
+            query, near = np.divmod(np.flatnonzero(rough >= floor[:, None]), rough.shape[1])
+            many = np.flatnonzero(np.bincount(query, minlength=len(block)) > 4 * self.k)
+            if len(many):  # the best of these rows alone rule out the others; up to k may have the query's own id
+                floor[many] = np.maximum(floor[many], np.partition(rough[many], -2 * self.k, axis=1)[:, -2 * self.k] - 2 * error.max().astype(np.float32))
+                query, near = np.divmod(np.flatnonzero(rough >= floor[:, None]), rough.shape[1])
+            query = block[query]
+            other = self.ids[query] != ids[near]
+            query, near = query[other], near[other]
+            for at in range(0, len(query), 65_536):
+                some, rows_at = query[at : at + 65_536], near[at : at + 65_536]
+                self.new.append((some, ids[rows_at], _exact(rows[rows_at].astype(np.float64), self.queries[some].astype(np.float64))))
+            self.waiting += len(query)
+            if self.waiting > 2_000_000:
+                self._merge()
+        self.added += len(ids)
+        if self.added >= 2 * self.merged:
+            self._merge()
+
+    def _merge(self) -> None:
+        query, near, score = (np.concatenate(column) for column in zip(self.best, *self.new))
+        order = np.lexsort((near, -score, query))
+        ranked = query[order]
+        rank = np.arange(len(order)) - np.searchsorted(ranked, ranked)
+        last = order[rank == self.k - 1]
+        self.floor[query[last]] = score[last]
+        order = order[rank < self.k]
+        self.best, self.new, self.waiting, self.merged = (query[order], near[order], score[order]), [], 0, self.added
+
+    def rows(self) -> tuple[np.ndarray, ...]:
+        """Query id, row id and exact score of the best rows, ties to the smaller id."""
+        self._merge()
+        query, near, score = self.best
+        return self.ids[query], near, score
 
 
 def _merge(found: DataFrame, k: int, *more: str) -> DataFrame:
