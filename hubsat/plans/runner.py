@@ -60,6 +60,8 @@ LOAD_TIME_COLUMN = {
 }
 #: Customers whose data was erased, and the load up to which it stays out.
 ERASED = "erased_customers"
+#: A new table gets a bucket for this many rows of its first load, so that a task sorts them in memory.
+BUCKET_ROWS = 250_000
 SUCCESS, ERROR, SKIPPED = "success", "error", "skipped"
 
 
@@ -85,10 +87,10 @@ class LoadFailed(RuntimeError):
 class VaultStore:
     """A vault kept as committed tables under ``root``.
 
-    ``buckets`` is the number of files into which each load deals a table's
-    rows, and of tasks that read it by key. It comes from the session's
-    ``spark.hubsat.buckets``; choose it so that a bucket of the largest table
-    fits a task.
+    ``buckets`` is the least number of files into which each load deals a
+    table's rows, and of tasks that read it by key. It comes from the session's
+    ``spark.hubsat.buckets``. A table whose first load is large gets more, so
+    that a bucket fits a task.
     """
 
     def __init__(
@@ -152,8 +154,11 @@ class VaultStore:
         self.tables.commit({name: self.tables.write(name, rows, time=time)})
 
     def _buckets(self, name: str) -> int:
-        stored = self.tables.tables.get(name)
-        return stored.buckets if stored else self.buckets
+        stored = self.tables.tables
+        if name in stored:
+            return stored[name].buckets
+        staged = max((stored[source].rows for source in READS.get(name, ()) if source in STAGES and source in stored), default=0)
+        return max(self.buckets, -(-staged // BUCKET_ROWS))
 
     def _appended(self, name: str, rows: DataFrame) -> dict[str, Table]:
         """The dataset with more rows, and its newest rows after that; not committed yet."""

@@ -128,3 +128,16 @@ def test_erased_customers_stay_away_until_they_return(spark):
     assert store.table("hub_customer").count() == 2 and store.table("link_customer_order").count() == 2
     load(days[4])
     assert {r.c_custkey for r in store.table("sat_customer").collect()} == {1, 2}
+
+
+def test_large_first_loads_get_more_buckets_and_compress_hash_keys(spark, monkeypatch):
+    monkeypatch.setattr("hubsat.plans.runner.BUCKET_ROWS", 5)
+    feeds, store = read_feeds(spark, data_dir("sf0.001"), ["orders"]), VaultStore.fresh(spark, "buckets")
+    names, times = ["hub_order", "sat_order"], all_batch_times(feeds)
+    for batch_ts in times[:2]:
+        store.stage_batch({n: only_batch(df, batch_ts) for n, df in feeds.items()})
+        wanted = max(8, -(-store.table("stage_orders").count() // 5)) if batch_ts == times[0] else wanted
+        store.load_incremental(names)
+        assert {store.tables.tables[n].buckets for n in (*names, newest_of("sat_order"))} == {wanted}
+    files = spark.read.format("binaryFile").load(store.tables.read("hub_order").inputFiles()).select("path").collect()
+    assert wanted > 8 and files and all(".zstd." in row.path for row in files)
