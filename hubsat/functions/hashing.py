@@ -71,6 +71,15 @@ def link_hash_key(df: DataFrame | None, parent_hks: Sequence[str]) -> Column:
     return hash_key(df, parent_hks)
 
 
+def link_hash_key_of(df: DataFrame, parents: Sequence[Sequence[str]]) -> Column:
+    """The same digest straight from the parents' natural key columns."""
+    hks = [hash_key(df, cols) for cols in parents]
+    any_present = F.lit(False)
+    for hk in hks:
+        any_present = any_present | hk.isNotNull()
+    return F.when(any_present, F.md5(F.concat_ws(SEPARATOR, *[encode_value(hk) for hk in hks])))
+
+
 def constant_digest(text: str) -> Column:
     """MD5 of a fixed label, folded to a literal by the optimizer."""
     return F.md5(F.lit(text))

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hubsat.functions.hashing import constant_digest, hash_key, link_hash_key
+from hubsat.functions.hashing import constant_digest, hash_key, link_hash_key, link_hash_key_of
 from hubsat.operators.current import latest_single
 from hubsat.operators.staging import all_keys_present
 from hubsat.operators.util import broadcast_if_bounded
@@ -48,14 +48,19 @@ def hub_load(
     ts: str = "load_ts",
     rsrc: str | None = None,
     existing: DataFrame | None = None,
+    parts: int | None = None,
 ) -> DataFrame:
     """One row per natural key not yet in the hub, stamped with its first load.
 
     The hash key is computed after grouping, once per distinct key rather than
-    once per staged row. Output: hk, natural key, ts, [rsrc], first_seen_ts.
+    once per staged row. With ``parts`` the rows come dealt by hash key into that
+    many partitions, of which only natural keys are shuffled. Output: hk, natural
+    key, ts, [rsrc], first_seen_ts.
     """
     nk_names = list(nk_names or nk_cols)
     keys = _first_seen(stage, nk_cols, ts)
+    if parts:
+        keys = keys.repartition(parts, hash_key(keys, nk_cols))
     keys = keys.select("*", hash_key(keys, nk_cols).alias(hk))
     out = keys.select(
         hk,
@@ -79,17 +84,21 @@ def link_load(
     ts: str = "load_ts",
     rsrc: str | None = None,
     existing: DataFrame | None = None,
+    parts: int | None = None,
 ) -> DataFrame:
     """One row per relationship not yet in the link; every natural key must be present.
 
     ``parents`` lists each parent's hash key name and the natural key columns it
-    digests; the link key digests the parents' hash keys in that order. Output:
-    link hk, parent hks, natural keys, ts, [rsrc], first_seen_ts.
+    digests; the link key digests the parents' hash keys in that order. ``parts``
+    deals the rows by link key, as in :func:`hub_load`. Output: link hk, parent
+    hks, natural keys, ts, [rsrc], first_seen_ts.
     """
     nk_names = list(nk_names or nk_cols)
     pairs = _first_seen(stage, nk_cols, ts)
-    pairs = pairs.select("*", *[hash_key(pairs, cols).alias(name) for name, cols in parents])
-    pairs = pairs.select("*", link_hash_key(pairs, [p[0] for p in parents]).alias(link_hk))
+    if parts:
+        pairs = pairs.repartition(parts, link_hash_key_of(pairs, [cols for _, cols in parents]))
+    pairs = pairs.select("*", *[hash_key(pairs, cols).alias(name) for name, cols in parents],
+                         link_hash_key_of(pairs, [cols for _, cols in parents]).alias(link_hk))
     out = pairs.select(
         link_hk,
         *[p[0] for p in parents],

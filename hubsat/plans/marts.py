@@ -16,6 +16,7 @@ from hubsat.functions.dates import (
     date_key,
     iso_day_of_week,
 )
+from hubsat.functions.hashing import hash_key
 from hubsat.operators.current import PRESENT, key_lookup
 from hubsat.plans.business_vault import GEOGRAPHY, TableLookup, geography
 
@@ -115,24 +116,26 @@ def fact_lineitem(
     The customer lookup is joined to the orders before they meet the lines
     (orders are a fraction of the lines, and the lookup only needs the order's
     customer), so the line rows are shuffled for the order join and for the
-    supplier and part lookups only. Date keys are computed from the calendar's
+    supplier and part lookups only. Lookups take the dimensions' natural keys;
+    the hash keys are made of these at the end, since digests would be most of
+    what is shuffled. Date keys are computed from the calendar's
     range instead of three joins with it. Lookups that match several dimension
     rows multiply the line, as a join does.
     """
     orders = key_lookup(
         table("bdv_order_actual").select("order_nk", "o_custkey", "o_orderdate"),
-        table("dim_customer"), "o_custkey", "customer_nk", "customer_hk",
+        table("dim_customer"), "o_custkey", "customer_nk", "customer_nk",
     )
     rows = table("bdv_lineitem_actual").join(orders, F.col("l_orderkey") == F.col("order_nk"), "inner")
-    rows = key_lookup(rows, table("dim_supplier"), "l_suppkey", "supplier_nk", "supplier_hk")
-    rows = key_lookup(rows, table("dim_part"), "l_partkey", "part_nk", "part_hk")
+    rows = key_lookup(rows, table("dim_supplier"), "l_suppkey", "supplier_nk", "supplier_nk")
+    rows = key_lookup(rows, table("dim_part"), "l_partkey", "part_nk", "part_nk")
     net = F.col("l_extendedprice") * (F.lit(1) - F.col("l_discount"))
     return rows.select(
         calendar_key(F.col("o_orderdate"), start, days).alias("order_date_key"),
-        "supplier_hk", "part_hk", "customer_hk",
+        *[hash_key(rows, [f"{dim}_nk"]).alias(f"{dim}_hk") for dim in ("supplier", "part", "customer")],
         calendar_key(F.col("l_shipdate"), start, days).alias("ship_date_key"),
         calendar_key(F.col("l_commitdate"), start, days).alias("commit_date_key"),
-        "lineitem_hk", "l_orderkey", "l_linenumber", "l_quantity", "l_extendedprice",
+        hash_key(rows, ["l_orderkey", "l_linenumber"]).alias("lineitem_hk"), "l_orderkey", "l_linenumber", "l_quantity", "l_extendedprice",
         "l_discount", "l_tax",
         net.cast(AMOUNT).alias("net_price"),
         (net * (F.lit(1) + F.col("l_tax"))).cast(AMOUNT).alias("sales_amount"),

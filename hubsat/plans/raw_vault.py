@@ -13,8 +13,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hubsat.functions.hashing import hash_key, link_hash_key_of
 from hubsat.operators import loaders
-from hubsat.operators.staging import add_hashes, stamp_metadata, valid_keys
+from hubsat.operators.staging import LOAD_TS, RSRC, add_hashes, stamp_metadata, valid_keys
 from hubsat.plans.model import (
     ANY_KEY,
     HUBS,
@@ -37,8 +38,27 @@ StageLookup = Callable[[str], DataFrame]
 def stage_feed(feed_df: DataFrame, spec: StageSpec) -> DataFrame:
     """Stage a feed: declared columns, load time = snapshot time, source label, digests."""
     feed = FEEDS[spec.feed]
-    stamped = stamp_metadata(feed_df, feed.columns, F.col(SNAPSHOT_TS), spec.rsrc)
-    return add_hashes(stamped, spec.hash_keys, spec.link_keys, spec.diff)
+    return with_digests(stamp_metadata(feed_df, feed.columns, F.col(SNAPSHOT_TS), spec.rsrc), spec)
+
+
+def without_digests(stage: DataFrame, spec: StageSpec) -> DataFrame:
+    """What a stage's digests are made of, and its load metadata."""
+    return stage.select(*FEEDS[spec.feed].columns, LOAD_TS, RSRC)
+
+
+def with_digests(rows: DataFrame, spec: StageSpec, key: str | None = None, parts: int = 0) -> DataFrame:
+    """Add a stage's digests; with a ``key``, deal the rows by that hash key into ``parts`` partitions first.
+
+    Digests are as long as many a row and hardly compress, so they are better
+    made after a shuffle than sent through it. The key is made straight from the
+    columns that deal the rows, by which Spark knows how they lie.
+    """
+    if key is None:
+        return add_hashes(rows, spec.hash_keys, spec.link_keys, spec.diff)
+    natural, links = dict(spec.hash_keys), dict(spec.link_keys)
+    by = link_hash_key_of(rows, [natural[hk] for hk in links[key]]) if key in links else hash_key(rows, natural[key])
+    rows = rows.repartition(parts, by).select("*", by.alias(key))
+    return add_hashes(rows, [k for k in spec.hash_keys if k[0] != key], [k for k in spec.link_keys if k[0] != key], spec.diff)
 
 
 def valid_key_view(stage: DataFrame, spec: StageSpec) -> DataFrame:
@@ -51,22 +71,23 @@ def _existing(existing: Mapping[str, DataFrame] | None, name: str) -> DataFrame
     return existing.get(name)
 
 
-def hub_rows(name: str, stage: StageLookup, existing=None) -> DataFrame:
+def hub_rows(name: str, stage: StageLookup, existing=None, parts: int | None = None) -> DataFrame:
     spec = HUBS[name]
     if spec.rebuilt:
         # The line-item hub is rebuilt from the newest batch with a text key.
         rows = loaders.hub_load(newest_batch(stage(spec.stage), "load_ts"), spec.nk_cols, spec.hk,
-                                rsrc=spec.rsrc)
+                                rsrc=spec.rsrc, parts=parts)
         return rows.select(
             spec.hk,
             F.concat_ws("-", *[F.col(c).cast("string") for c in spec.nk_cols]).alias(spec.nk_name),
             "load_ts", "rsrc", "first_seen_ts",
         )
     return loaders.hub_load(stage(spec.stage), spec.nk_cols, spec.hk, [spec.nk_name],
-                            rsrc=spec.rsrc, existing=_existing(existing, name))
+                            rsrc=spec.rsrc, existing=_existing(existing, name), parts=parts)
 
 
-def link_rows(name: str, stage: StageLookup, existing=None, hub_nation: DataFrame | None = None) -> DataFrame:
+def link_rows(name: str, stage: StageLookup, existing=None, hub_nation: DataFrame | None = None,
+              parts: int | None = None) -> DataFrame:
     if name == LINK_CUSTOMER_NATION:
         return loaders.link_lookup_load(
             stage("stage_customer"), "c_custkey", "c_nationkey", hub_nation,
@@ -77,7 +98,7 @@ def link_rows(name: str, stage: StageLookup, existing=None, hub_nation: DataFram
         )
     spec = LINKS[name]
     return loaders.link_load(stage(spec.stage), spec.nk_cols, spec.parents, spec.hk, spec.nk_names,
-                             rsrc=spec.rsrc, existing=_existing(existing, name))
+                             rsrc=spec.rsrc, existing=_existing(existing, name), parts=parts)
 
 
 def keyed_rows(rows: DataFrame, spec: SatSpec) -> DataFrame:
@@ -87,7 +108,7 @@ def keyed_rows(rows: DataFrame, spec: SatSpec) -> DataFrame:
     return valid_keys(rows, spec.key_cols[0], None if spec.key_filter == PRESENT_KEY else -1)
 
 
-def sat_rows(name: str, stage: StageLookup, existing=None) -> DataFrame:
+def sat_rows(name: str, stage: StageLookup, existing=None, parts: int | None = None) -> DataFrame:
     if name == SAT_CUSTOMER_STATUS:
         return status_rows(stage, existing)
     if name == SAT_CUSTOMER_TRACKING:
@@ -99,6 +120,8 @@ def sat_rows(name: str, stage: StageLookup, existing=None) -> DataFrame:
     if spec.rebuilt:
         rows = newest_batch(rows, "load_ts")  # before keys are judged, so that an older batch never stands in
     rows = keyed_rows(rows, spec)
+    if parts:
+        rows = with_digests(without_digests(rows, STAGES[spec.stage]), STAGES[spec.stage], spec.hk, parts)
     if spec.rebuilt:
         # No history: every distinct payload of each key in the newest batch.
         return rows.select(*spec.columns).distinct()
@@ -126,13 +149,17 @@ def status_rows(stage: StageLookup, existing=None) -> DataFrame:
 
 
 def raw_vault_rows(name: str, stage: StageLookup, existing=None,
-                   hub_nation: DataFrame | None = None) -> DataFrame:
-    """Rows one load writes into a raw-vault dataset."""
+                   hub_nation: DataFrame | None = None, parts: int | None = None) -> DataFrame:
+    """Rows one load writes into a raw-vault dataset.
+
+    With ``parts`` hubs, links and versioned or rebuilt satellites come dealt by
+    hash key into that many partitions, after a shuffle without digests.
+    """
     if name in HUBS:
-        return hub_rows(name, stage, existing)
+        return hub_rows(name, stage, existing, parts)
     if name in LINKS or name == LINK_CUSTOMER_NATION:
-        return link_rows(name, stage, existing, hub_nation)
-    return sat_rows(name, stage, existing)
+        return link_rows(name, stage, existing, hub_nation, parts)
+    return sat_rows(name, stage, existing, parts)
 
 
 __all__ = [
@@ -140,4 +167,6 @@ __all__ = [
     "raw_vault_rows",
     "stage_feed",
     "valid_key_view",
+    "with_digests",
+    "without_digests",
 ]

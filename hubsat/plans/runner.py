@@ -5,8 +5,9 @@ stages one batch of each feed, appends the rows each incremental dataset lacks,
 rebuilds the line-item hub and satellite, and rebuilds the marts; current views
 stay lazy over the stored tables.
 
-Hubs, links and satellites are bucketed by hash key, so a load doesn't shuffle
-what is stored. The newest rows of every satellite are also kept on their own:
+Stages are stored without their digests, which are made when they are read. Hubs,
+links and satellites are bucketed by hash key, so a load doesn't shuffle what is
+stored, and shuffles what it adds once. The newest rows of every satellite are also kept on their own:
 loads compare with those, and current views read them, whatever the length of
 the history.
 
@@ -43,7 +44,7 @@ from hubsat.plans.model import (
     bucket_key,
     catalog,
 )
-from hubsat.plans.raw_vault import raw_vault_rows, stage_feed, valid_key_view
+from hubsat.plans.raw_vault import raw_vault_rows, stage_feed, valid_key_view, with_digests, without_digests
 from hubsat.sources.feeds import newest_batch, only_batch
 from hubsat.sources.schemas import SNAPSHOT_TS
 from hubsat.sources.sinks import scratch_folder
@@ -135,7 +136,7 @@ class VaultStore:
         df = self.read(name)
         if df is None:
             raise KeyError(f"{name} has not been loaded into {self.root}")
-        return df
+        return with_digests(without_digests(df, STAGES[name]), STAGES[name]) if name in STAGES else df
 
     __call__ = table
 
@@ -151,11 +152,12 @@ class VaultStore:
 
     def replace(self, name: str, rows: DataFrame, time: str | None = None) -> None:
         """Replace a table's rows."""
+        rows = without_digests(rows, STAGES[name]) if name in STAGES else rows
         self.tables.commit({name: self.tables.write(name, rows, time=time)})
 
     def _buckets(self, name: str) -> int:
         stored = self.tables.tables
-        if name in stored:
+        if name in stored and name not in REBUILT_VAULT:
             return stored[name].buckets
         staged = max((stored[source].rows for source in READS.get(name, ()) if source in STAGES and source in stored), default=0)
         return max(self.buckets, -(-staged // BUCKET_ROWS))
@@ -166,9 +168,15 @@ class VaultStore:
         found = {name: self.tables.extended(name, new)}
         if name in VERSIONED and (new.rows or newest_of(name) not in self.tables.tables):
             added = self.tables.frame(name, new).drop(PART)
+            if newest_of(name) not in self.tables.tables and self._of_one_load(name, new, added):
+                return found | {newest_of(name): new}  # all rows are newest, so both tables have this part
             found[newest_of(name)] = self._newest_after(name, added, added.select(bucket_key(name)))
         return found
 
+    def _of_one_load(self, name: str, table: Table, rows: DataFrame) -> bool:
+        part, = table.parts
+        return part.first is not None and part.first == part.last and rows.where(F.col(LOAD_TIME_COLUMN[name]).isNull()).isEmpty()
+
     def _newest_after(self, name: str, rows: DataFrame, changed: DataFrame) -> Table:
         """Each key's newest rows, once all rows of the ``changed`` keys that may be newest are in ``rows``.
 
@@ -257,7 +265,7 @@ class VaultStore:
         if name == "stage_customer" and erased is not None:  # what was erased doesn't come back with an old batch
             gone = erased.groupBy("customer_hk").agg(F.max("erased_until").alias("erased_until"))
             rows = rows.join(gone, (rows["customer_hk"] == gone["customer_hk"]) & (F.col("load_ts") <= F.col("erased_until")), "left_anti")
-        return {name: self.tables.write(name, rows, time="load_ts")}
+        return {name: self.tables.write(name, without_digests(rows, spec), time="load_ts")}
 
     def load_incremental(self, names: Iterable[str] = INCREMENTAL) -> None:
         """Append the rows each incremental dataset lacks, each after what it reads."""
@@ -271,15 +279,16 @@ class VaultStore:
             stored = self.tables.between(name, first=self.tables.tables["stage_customer"].parts[0].first)
         existing = {name: stored} if stored is not None else None
         hub_nation = self.read("hub_nation") if name == "link_customer_nation" else None
-        return raw_vault_rows(name, self.table, existing, hub_nation)
+        return raw_vault_rows(name, self.table, existing, hub_nation, self._buckets(name))
 
     def _rebuilt(self, name: str) -> dict[str, Table]:
         """A table built anew from the staged batch and the vault; views have none."""
         if name in BUSINESS_VAULT or name in VALID_VIEWS:
             return {}
         if name in REBUILT_VAULT:
-            rows = raw_vault_rows(name, self.table)
-        elif name == "dim_date":
+            buckets = self._buckets(name)
+            return {name: self.tables.write(name, raw_vault_rows(name, self.table, parts=buckets), bucket_key(name), buckets)}
+        if name == "dim_date":
             rows = marts.dim_date(self.spark, self.calendar_start, self.calendar_days)
         elif name == "fact_lineitem":
             rows = marts.fact_lineitem(self.table, self.calendar_start, self.calendar_days).sortWithinPartitions("order_date_key")

@@ -141,3 +141,21 @@ def test_large_first_loads_get_more_buckets_and_compress_hash_keys(spark, monkey
         assert {store.tables.tables[n].buckets for n in (*names, newest_of("sat_order"))} == {wanted}
     files = spark.read.format("binaryFile").load(store.tables.read("hub_order").inputFiles()).select("path").collect()
     assert wanted > 8 and files and all(".zstd." in row.path for row in files)
+
+
+def test_loads_shuffle_rows_once_and_without_digests(spark):
+    feeds, store = read_feeds(spark, data_dir("sf0.001")), VaultStore.fresh(spark, "shuffles")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for batch_ts in all_batch_times(feeds)[:2]:
+            store.stage_batch({n: only_batch(df, batch_ts) for n, df in feeds.items()})
+            assert not [c for c in store.read("stage_partsupp").columns if c.endswith(("_hk", "_hashdiff"))]
+            for name, most in (("hub_order", 2), ("link_order_lineitem", 2), ("sat_order", 1), ("sat_partsupp", 1), ("link_sat_partsupp", 1)):
+                rows = store.insert_rows(name).repartition(store._buckets(name), bucket_key(name))  # as they are written
+                shuffles = re.findall(r"Exchange hashpartitioning\((.*)", rows._jdf.queryExecution().executedPlan().toString())
+                assert len(shuffles) <= most and not [s for s in shuffles if re.match(r"\w+_(hk|hashdiff)#", s)], (name, shuffles)
+            store.load_incremental()
+        store.rebuild()
+        assert "Exchange" not in store.table("bdv_lineitem_actual")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
