@@ -85,10 +85,11 @@ def bdv_partsupp_actual(table: TableLookup) -> DataFrame:
     newest = latest_with_ties(table("link_sat_partsupp"), hk).select(
         hk, "ps_availqty", "ps_supplycost", "ps_comment", F.col("load_ts").alias("satellite_load_ts")
     )
-    link = table("link_part_supplier").select(hk, "part_hk", "supplier_hk")
+    # natural keys meet here, as hash keys would be most of what is shuffled
+    link = table("link_part_supplier").select(hk, "part_nk", "supplier_nk")
     parts = table("hub_part").select("part_hk", "part_nk")
     suppliers = table("hub_supplier").select("supplier_hk", "supplier_nk")
-    rows = link.join(parts, "part_hk").join(suppliers, "supplier_hk").join(newest, hk, "left")
+    rows = link.join(parts, "part_nk").join(suppliers, "supplier_nk").join(newest, hk, "left")
     return rows.select(hk, "part_hk", "part_nk", "supplier_hk", "supplier_nk",
                        "ps_availqty", "ps_supplycost", "ps_comment", "satellite_load_ts")
 

@@ -18,9 +18,13 @@ from hubsat.functions.dates import (
 )
 from hubsat.functions.hashing import hash_key
 from hubsat.operators.current import PRESENT, key_lookup
+from hubsat.operators.util import broadcast_if_bounded
 from hubsat.plans.business_vault import GEOGRAPHY, TableLookup, geography
+from hubsat.sources.sinks import stored
 
 AMOUNT = DecimalType(38, 6)
+#: Keys that a lookup treats apart are broadcast up to this number.
+EXCEPTIONS_BROADCAST_ROWS = 1_000_000
 
 
 def _geography(table: TableLookup) -> DataFrame:
@@ -106,10 +110,27 @@ def dim_date(
     ).orderBy("date_key")
 
 
+def exception_lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, take: str) -> DataFrame:
+    """What ``key_lookup`` gives for a dimension's own natural key, mostly without a shuffle of the facts.
+
+    A key with one dimension row stands for itself. The others, which match no
+    row or several, are found from the distinct keys and stored first; usually
+    they are few, and are broadcast.
+    """
+    side = dim.select(F.col(dim_key).alias("_match"))
+    single = side.groupBy("_match").agg(F.count("*").alias("_rows")).where("_rows = 1")
+    keys = facts.select(F.col(fact_key).alias("_key")).where("_key IS NOT NULL").distinct()
+    others = keys.join(single, F.col("_key") == F.col("_match"), "left_anti").join(side, F.col("_key") == F.col("_match"), "left")
+    others = broadcast_if_bounded(stored(others, "exceptions"), EXCEPTIONS_BROADCAST_ROWS)
+    found = F.when(F.col("_key").isNull(), F.col(fact_key)).otherwise(F.col("_match"))
+    return facts.join(others, F.col(fact_key) == F.col("_key"), "left").withColumn(take, found).drop("_key", "_match")
+
+
 def fact_lineitem(
     table: TableLookup,
     start: dt.date = DEFAULT_CALENDAR_START,
     days: int = DEFAULT_CALENDAR_DAYS,
+    lookup: Callable[[DataFrame, DataFrame, str, str, str], DataFrame] = key_lookup,
 ) -> DataFrame:
     """Current lines joined to their orders, with dimension keys, date keys and amounts.
 
@@ -120,15 +141,17 @@ def fact_lineitem(
     the hash keys are made of these at the end, since digests would be most of
     what is shuffled. Date keys are computed from the calendar's
     range instead of three joins with it. Lookups that match several dimension
-    rows multiply the line, as a join does.
+    rows multiply the line, as a join does. Over stored tables, which are cheap
+    to read twice, :func:`exception_lookup` can take the place of the joins with
+    suppliers and parts.
     """
     orders = key_lookup(
         table("bdv_order_actual").select("order_nk", "o_custkey", "o_orderdate"),
         table("dim_customer"), "o_custkey", "customer_nk", "customer_nk",
     )
-    rows = table("bdv_lineitem_actual").join(orders, F.col("l_orderkey") == F.col("order_nk"), "inner")
-    rows = key_lookup(rows, table("dim_supplier"), "l_suppkey", "supplier_nk", "supplier_nk")
-    rows = key_lookup(rows, table("dim_part"), "l_partkey", "part_nk", "part_nk")
+    rows = lookup(table("bdv_lineitem_actual"), table("dim_supplier"), "l_suppkey", "supplier_nk", "supplier_nk")
+    rows = lookup(rows, table("dim_part"), "l_partkey", "part_nk", "part_nk")
+    rows = rows.join(orders, F.col("l_orderkey") == F.col("order_nk"), "inner")
     net = F.col("l_extendedprice") * (F.lit(1) - F.col("l_discount"))
     return rows.select(
         calendar_key(F.col("o_orderdate"), start, days).alias("order_date_key"),

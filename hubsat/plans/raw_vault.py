@@ -57,7 +57,7 @@ def with_digests(rows: DataFrame, spec: StageSpec, key: str | None = None, parts
         return add_hashes(rows, spec.hash_keys, spec.link_keys, spec.diff)
     natural, links = dict(spec.hash_keys), dict(spec.link_keys)
     by = link_hash_key_of(rows, [natural[hk] for hk in links[key]]) if key in links else hash_key(rows, natural[key])
-    rows = rows.repartition(parts, by).select("*", by.alias(key))
+    rows = rows.drop(RSRC).repartition(parts, by).select("*", F.lit(spec.rsrc).alias(RSRC), by.alias(key))
     return add_hashes(rows, [k for k in spec.hash_keys if k[0] != key], [k for k in spec.link_keys if k[0] != key], spec.diff)
 
 
@@ -110,7 +110,7 @@ def keyed_rows(rows: DataFrame, spec: SatSpec) -> DataFrame:
 
 def sat_rows(name: str, stage: StageLookup, existing=None, parts: int | None = None) -> DataFrame:
     if name == SAT_CUSTOMER_STATUS:
-        return status_rows(stage, existing)
+        return status_rows(stage, existing, parts)
     if name == SAT_CUSTOMER_TRACKING:
         return loaders.tracking_load(stage("stage_customer"), ["c_custkey"], "customer_hk",
                                      source="CUSTOMER_SOURCE",
@@ -129,8 +129,10 @@ def sat_rows(name: str, stage: StageLookup, existing=None, parts: int | None = N
                                   existing=_existing(existing, name), one_per_load=spec.one_per_load)
 
 
-def status_rows(stage: StageLookup, existing=None) -> DataFrame:
+def status_rows(stage: StageLookup, existing=None, parts: int | None = None) -> DataFrame:
     rows = stage("stage_customer").where(F.col("c_custkey").isNotNull())
+    if parts:
+        rows = with_digests(without_digests(rows, STAGES["stage_customer"]), STAGES["stage_customer"], "customer_hk", parts)
     cols = ["c_custkey", "customer_hk", "customer_hashdiff", "c_mktsegment", "load_ts"]
     inserted = loaders.status_load(
         rows, "customer_hk", "customer_hashdiff", cols,

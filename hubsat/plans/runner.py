@@ -7,9 +7,9 @@ stay lazy over the stored tables.
 
 Stages are stored without their digests, which are made when they are read. Hubs,
 links and satellites are bucketed by hash key, so a load doesn't shuffle what is
-stored, and shuffles what it adds once. The newest rows of every satellite are also kept on their own:
-loads compare with those, and current views read them, whatever the length of
-the history.
+stored, and shuffles what it adds once. The parts that hold the newest rows of every satellite are also
+listed as a table of their own: loads compare with those, and current views read them, whatever the
+length of the history.
 
 Each dataset is committed when it is built, together with a record of the load.
 A dataset that fails leaves its old rows, and only what reads it is skipped; the
@@ -59,6 +59,10 @@ LOAD_TIME_COLUMN = {
                                    "sat_customer_tracking") else "load_ts")
     for name in INCREMENTAL
 }
+#: The table with the newest rows of each versioned satellite.
+NEWEST = {f"newest_{name}": name for name in VERSIONED}
+#: How far such a table may grow before it is written anew, as a multiple of its first part.
+NEWEST_GROWTH = 4
 #: Customers whose data was erased, and the load up to which it stays out.
 ERASED = "erased_customers"
 #: A new table gets a bucket for this many rows of its first load, so that a task sorts them in memory.
@@ -136,6 +140,8 @@ class VaultStore:
         df = self.read(name)
         if df is None:
             raise KeyError(f"{name} has not been loaded into {self.root}")
+        if name in NEWEST:  # its parts also hold rows that later ones have replaced
+            return latest_with_ties(df, bucket_key(NEWEST[name]))
         return with_digests(without_digests(df, STAGES[name]), STAGES[name]) if name in STAGES else df
 
     __call__ = table
@@ -170,9 +176,22 @@ class VaultStore:
             added = self.tables.frame(name, new).drop(PART)
             if newest_of(name) not in self.tables.tables and self._of_one_load(name, new, added):
                 return found | {newest_of(name): new}  # all rows are newest, so both tables have this part
-            found[newest_of(name)] = self._newest_after(name, added, added.select(bucket_key(name)))
+            found[newest_of(name)] = self._with_newer(name, new) or self._newest_after(name, added, added.select(bucket_key(name)))
         return found
 
+    def _with_newer(self, name: str, new: Table) -> Table | None:
+        """The newest rows with those of a load added as they lie; None once it is time to write them anew.
+
+        That is when the parts added since have ``NEWEST_GROWTH`` times the rows of
+        the first one. So readers open a bounded multiple of what is newest, and
+        rows are written again only after several times as many have come.
+        """
+        stored = self.tables.tables.get(newest_of(name))
+        if stored is None or stored.buckets != new.buckets:
+            return None
+        grown = self.tables.extended(newest_of(name), new)
+        return grown if sum(part.rows for part in grown.parts[1:]) <= NEWEST_GROWTH * grown.parts[0].rows else None
+
     def _of_one_load(self, name: str, table: Table, rows: DataFrame) -> bool:
         part, = table.parts
         return part.first is not None and part.first == part.last and rows.where(F.col(LOAD_TIME_COLUMN[name]).isNull()).isEmpty()
@@ -183,7 +202,7 @@ class VaultStore:
         Both sides lie by key already, so nothing is shuffled.
         """
         key, target = bucket_key(name), newest_of(name)
-        newest, stored = latest_with_ties(rows, key), self.read(target)
+        newest, stored = latest_with_ties(rows, key), self.table(target) if target in self.tables.tables else None
         if stored is not None:
             newest = stored.join(changed, key, "left_anti").unionByName(newest)
         return self.tables.write(target, newest, key, self._buckets(name), LOAD_TIME_COLUMN[name], dealt=stored is not None)
@@ -273,7 +292,8 @@ class VaultStore:
 
     def insert_rows(self, name: str) -> DataFrame:
         """What loading the staged batch would insert into ``name`` now."""
-        stored = self.read(newest_of(name) if name in VERSIONED else name)
+        source = newest_of(name) if name in VERSIONED else name
+        stored = self.table(source) if source in self.tables.tables else None
         if stored is not None and name == SAT_CUSTOMER_TRACKING:
             # rows only repeat within their own load, so earlier parts are never opened
             stored = self.tables.between(name, first=self.tables.tables["stage_customer"].parts[0].first)
@@ -291,7 +311,7 @@ class VaultStore:
         if name == "dim_date":
             rows = marts.dim_date(self.spark, self.calendar_start, self.calendar_days)
         elif name == "fact_lineitem":
-            rows = marts.fact_lineitem(self.table, self.calendar_start, self.calendar_days).sortWithinPartitions("order_date_key")
+            rows = marts.fact_lineitem(self.table, self.calendar_start, self.calendar_days, marts.exception_lookup).sortWithinPartitions("order_date_key")
         else:
             rows = marts.MART_BUILDERS[name](self.table)
         return {name: self.tables.write(name, rows)}
@@ -373,9 +393,10 @@ class VaultStore:
 
     def _log_tests(self, batch_ts) -> None:
         """Add every mart test to ``audit_tests``, and the rows that fail it to ``audit_failing_rows``."""
+        suspects = checks.suspects(self.table)
         _in_parallel([
-            lambda: self._log("audit_tests", batch_ts, checks.test_results(self.table)),
-            lambda: self._log("audit_failing_rows", batch_ts, checks.failing_rows(self.table)),
+            lambda: self._log("audit_tests", batch_ts, checks.test_results(self.table, suspects)),
+            lambda: self._log("audit_failing_rows", batch_ts, checks.failing_rows(self.table, suspects)),
         ])
 
     def backfill(self, feeds: Mapping[str, DataFrame], batch_times: Sequence) -> None:

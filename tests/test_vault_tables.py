@@ -8,8 +8,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hubsat.operators.current import latest_with_ties
-from hubsat.plans import repairs
+from hubsat.operators.current import key_lookup, latest_with_ties
+from hubsat.plans import checks, marts, repairs
 from hubsat.plans.model import BUSINESS_VAULT, INCREMENTAL, VAULT_AND_MARTS, VERSIONED, bucket_key
 from hubsat.plans.runner import VaultStore, all_batch_times, newest_of
 from hubsat.plans.vault import LazyVault
@@ -159,3 +159,36 @@ def test_loads_shuffle_rows_once_and_without_digests(spark):
         assert "Exchange" not in store.table("bdv_lineitem_actual")._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_newest_rows_are_not_written_again_by_every_load(spark):
+    feeds, store = read_feeds(spark, data_dir("sf0.001"), ["orders"]), VaultStore.fresh(spark, "newest")
+    for batch_ts in all_batch_times(feeds)[:2]:
+        store.stage_batch({n: only_batch(df, batch_ts) for n, df in feeds.items()})
+        store.load_incremental(["sat_order"])
+    parts, newest = (store.tables.tables[n].parts for n in ("sat_order", newest_of("sat_order")))
+    assert len(parts) == 2 and parts == newest
+    expected = latest_with_ties(store.table("sat_order"), "order_hk")
+    assert expected.count() < store.table("sat_order").count()
+    assert_same_rows(store.table(newest_of("sat_order")).select(*expected.columns).collect(), expected.collect())
+
+
+def test_lookup_by_exception_equals_the_join_and_leaves_facts_in_place(spark):
+    facts = spark.createDataFrame([(1, 1), (2, 1), (3, 2), (4, 3), (5, None), (6, 2)], "line long, part long")
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d"), (9, "e")], "part_nk long, name string")
+    found = marts.exception_lookup(facts, dim, "part", "part_nk", "part_nk")
+    assert_same_rows(found.collect(), key_lookup(facts, dim, "part", "part_nk", "part_nk").collect())
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_uniqueness_is_tested_by_short_hashes_first(spark):
+    keys = {"dim_customer": "customer", "dim_supplier": "supplier", "dim_part": "part"}
+    tables = {name: spark.createDataFrame([("a", 1, "x"), ("a", 2, "x"), ("b", 3, "x"), (None, 4, "x"), (None, 4, "x")], f"{k}_hk string, {k}_nk long, {k}_name string") for name, k in keys.items()}
+    tables["dim_date"] = spark.createDataFrame([(20260101,), (20260102,)], "date_key int")
+    tables["fact_lineitem"] = spark.createDataFrame(
+        [("l", 1, 1, "a"), ("l", 1, 2, "a"), ("m", 2, 1, None)], "lineitem_hk string, l_orderkey long, l_linenumber int, customer_hk string"
+    ).selectExpr("*", "CAST(0.05 AS DECIMAL(12, 2)) AS l_discount")
+    suspects = checks.suspects(tables.__getitem__)
+    assert {row.customer_nk for row in suspects("dim_customer", "customer_hk").collect()} == {1, 2}
+    for report in (checks.test_results, checks.failing_rows):
+        assert_same_rows(report(tables.__getitem__, suspects).collect(), report(tables.__getitem__).collect())
