@@ -80,7 +80,12 @@ def bdv_lineitem_actual(table: TableLookup) -> DataFrame:
     )
 
 
-def bdv_partsupp_actual(table: TableLookup) -> DataFrame:
+def bdv_partsupp_actual(table: TableLookup, to_count: bool = False) -> DataFrame:
+    """Current stock of every link whose part and supplier are in their hubs.
+
+    ``to_count`` joins the newest rows first. Then a count shuffles natural keys
+    alone, while a reader of all columns would shuffle the payload too.
+    """
     hk = "link_part_supplier_hk"
     newest = latest_with_ties(table("link_sat_partsupp"), hk).select(
         hk, "ps_availqty", "ps_supplycost", "ps_comment", F.col("load_ts").alias("satellite_load_ts")
@@ -89,7 +94,10 @@ def bdv_partsupp_actual(table: TableLookup) -> DataFrame:
     link = table("link_part_supplier").select(hk, "part_nk", "supplier_nk")
     parts = table("hub_part").select("part_hk", "part_nk")
     suppliers = table("hub_supplier").select("supplier_hk", "supplier_nk")
-    rows = link.join(parts, "part_nk").join(suppliers, "supplier_nk").join(newest, hk, "left")
+    if to_count:
+        rows = link.join(newest, hk, "left").join(parts, "part_nk").join(suppliers, "supplier_nk")
+    else:
+        rows = link.join(parts, "part_nk").join(suppliers, "supplier_nk").join(newest, hk, "left")
     return rows.select(hk, "part_hk", "part_nk", "supplier_hk", "supplier_nk",
                        "ps_availqty", "ps_supplycost", "ps_comment", "satellite_load_ts")
 

@@ -25,6 +25,7 @@ from hubsat.sources.sinks import stored
 AMOUNT = DecimalType(38, 6)
 #: Keys that a lookup treats apart are broadcast up to this number.
 EXCEPTIONS_BROADCAST_ROWS = 1_000_000
+FACT_DIMENSIONS = ("supplier", "part", "customer")
 
 
 def _geography(table: TableLookup) -> DataFrame:
@@ -126,7 +127,7 @@ def exception_lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: s
     return facts.join(others, F.col(fact_key) == F.col("_key"), "left").withColumn(take, found).drop("_key", "_match")
 
 
-def fact_lineitem(
+def fact_rows(
     table: TableLookup,
     start: dt.date = DEFAULT_CALENDAR_START,
     days: int = DEFAULT_CALENDAR_DAYS,
@@ -137,9 +138,9 @@ def fact_lineitem(
     The customer lookup is joined to the orders before they meet the lines
     (orders are a fraction of the lines, and the lookup only needs the order's
     customer), so the line rows are shuffled for the order join and for the
-    supplier and part lookups only. Lookups take the dimensions' natural keys;
-    the hash keys are made of these at the end, since digests would be most of
-    what is shuffled. Date keys are computed from the calendar's
+    supplier and part lookups only. Lookups take the dimensions' natural keys,
+    of which :func:`with_hash_keys` makes the hash keys, since digests would be
+    most of what is shuffled and stored. Date keys are computed from the calendar's
     range instead of three joins with it. Lookups that match several dimension
     rows multiply the line, as a join does. Over stored tables, which are cheap
     to read twice, :func:`exception_lookup` can take the place of the joins with
@@ -155,10 +156,10 @@ def fact_lineitem(
     net = F.col("l_extendedprice") * (F.lit(1) - F.col("l_discount"))
     return rows.select(
         calendar_key(F.col("o_orderdate"), start, days).alias("order_date_key"),
-        *[hash_key(rows, [f"{dim}_nk"]).alias(f"{dim}_hk") for dim in ("supplier", "part", "customer")],
+        *[f"{dim}_nk" for dim in FACT_DIMENSIONS],
         calendar_key(F.col("l_shipdate"), start, days).alias("ship_date_key"),
         calendar_key(F.col("l_commitdate"), start, days).alias("commit_date_key"),
-        hash_key(rows, ["l_orderkey", "l_linenumber"]).alias("lineitem_hk"), "l_orderkey", "l_linenumber", "l_quantity", "l_extendedprice",
+        "l_orderkey", "l_linenumber", "l_quantity", "l_extendedprice",
         "l_discount", "l_tax",
         net.cast(AMOUNT).alias("net_price"),
         (net * (F.lit(1) + F.col("l_tax"))).cast(AMOUNT).alias("sales_amount"),
@@ -166,6 +167,20 @@ def fact_lineitem(
     )
 
 
+def with_hash_keys(facts: DataFrame) -> DataFrame:
+    """The fact with the hash keys of its dimensions and lines in place of the dimensions' natural keys."""
+    dims = {f"{dim}_nk": hash_key(facts, [f"{dim}_nk"]).alias(f"{dim}_hk") for dim in FACT_DIMENSIONS}
+    line = {"l_orderkey": hash_key(facts, ["l_orderkey", "l_linenumber"]).alias("lineitem_hk")}
+    return facts.select(*(made for c in facts.columns for made in ([dims[c]] if c in dims else [line[c], c] if c in line else [c])))
+
+
+def fact_lineitem(
+    table: TableLookup, start: dt.date = DEFAULT_CALENDAR_START, days: int = DEFAULT_CALENDAR_DAYS,
+) -> DataFrame:
+    """The line-item fact: :func:`fact_rows` with hash keys."""
+    return with_hash_keys(fact_rows(table, start, days))
+
+
 def _mean(col: str):
     return F.try_divide(F.sum(col).cast("double"), F.count(col).cast("double"))
 

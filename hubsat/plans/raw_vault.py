@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hubsat.functions.hashing import hash_key, link_hash_key_of
+from hubsat.functions.hashing import hash_key, hashdiff, link_hash_key_of
 from hubsat.operators import loaders
 from hubsat.operators.staging import LOAD_TS, RSRC, add_hashes, stamp_metadata, valid_keys
 from hubsat.plans.model import (
@@ -61,6 +61,26 @@ def with_digests(rows: DataFrame, spec: StageSpec, key: str | None = None, parts
     return add_hashes(rows, [k for k in spec.hash_keys if k[0] != key], [k for k in spec.link_keys if k[0] != key], spec.diff)
 
 
+def as_stored(name: str, rows: DataFrame) -> DataFrame:
+    """A link or rebuilt satellite without the digests that :func:`as_read` makes of its other columns."""
+    if name in LINKS:
+        return rows.drop(*(hk for hk, _ in LINKS[name].parents))
+    return rows.drop(SATS[name].diff) if name in SATS and SATS[name].rebuilt else rows
+
+
+def as_read(name: str, rows: DataFrame) -> DataFrame:
+    """What :func:`as_stored` was given; tables stored with these digests are read alike."""
+    rows = as_stored(name, rows)
+    if name in LINKS:
+        spec = LINKS[name]
+        natural = dict(zip(spec.nk_cols, spec.nk_names))
+        parents = [hash_key(rows, [natural[c] for c in cols]).alias(hk) for hk, cols in spec.parents]
+        return rows.select(spec.hk, *parents, *(c for c in rows.columns if c != spec.hk))
+    if name in SATS and SATS[name].rebuilt:
+        return rows.select("*", hashdiff(rows, SATS[name].payload).alias(SATS[name].diff)).select(*SATS[name].columns)
+    return rows
+
+
 def valid_key_view(stage: DataFrame, spec: StageSpec) -> DataFrame:
     return valid_keys(stage, spec.valid_key, spec.valid_placeholder)
 
@@ -131,8 +151,10 @@ def sat_rows(name: str, stage: StageLookup, existing=None, parts: int | None = N
 
 def status_rows(stage: StageLookup, existing=None, parts: int | None = None) -> DataFrame:
     rows = stage("stage_customer").where(F.col("c_custkey").isNotNull())
-    if parts:
-        rows = with_digests(without_digests(rows, STAGES["stage_customer"]), STAGES["stage_customer"], "customer_hk", parts)
+    if parts:  # a payload is longer than its digest, which is shuffled as bytes
+        by = hash_key(rows, ["c_custkey"])
+        rows = rows.select("c_custkey", "c_mktsegment", "load_ts", F.unhex("customer_hashdiff").alias("_digest")).repartition(parts, by)
+        rows = rows.select("*", by.alias("customer_hk"), F.lower(F.hex("_digest")).alias("customer_hashdiff")).drop("_digest")
     cols = ["c_custkey", "customer_hk", "customer_hashdiff", "c_mktsegment", "load_ts"]
     inserted = loaders.status_load(
         rows, "customer_hk", "customer_hashdiff", cols,
@@ -166,6 +188,8 @@ def raw_vault_rows(name: str, stage: StageLookup, existing=None,
 
 __all__ = [
     "STAGES",
+    "as_read",
+    "as_stored",
     "raw_vault_rows",
     "stage_feed",
     "valid_key_view",

@@ -5,7 +5,8 @@ stages one batch of each feed, appends the rows each incremental dataset lacks,
 rebuilds the line-item hub and satellite, and rebuilds the marts; current views
 stay lazy over the stored tables.
 
-Stages are stored without their digests, which are made when they are read. Hubs,
+Digests that can be made of a table's other columns are mostly not stored, but made
+when it is read: those of stages, of the rebuilt satellite and the fact, and the parents' keys of links. Hubs,
 links and satellites are bucketed by hash key, so a load doesn't shuffle what is
 stored, and shuffles what it adds once. The parts that hold the newest rows of every satellite are also
 listed as a table of their own: loads compare with those, and current views read them, whatever the
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from hubsat.functions.dates import DEFAULT_CALENDAR_DAYS, DEFAULT_CALENDAR_START, timestamp_ntz_lit
 from hubsat.operators.current import latest_with_ties
 from hubsat.plans import checks, marts
-from hubsat.plans.business_vault import BUILDERS
+from hubsat.plans.business_vault import BUILDERS, bdv_partsupp_actual
 from hubsat.plans.model import (
     BUSINESS_VAULT,
     INCREMENTAL,
@@ -44,7 +45,7 @@ from hubsat.plans.model import (
     bucket_key,
     catalog,
 )
-from hubsat.plans.raw_vault import raw_vault_rows, stage_feed, valid_key_view, with_digests, without_digests
+from hubsat.plans.raw_vault import as_read, as_stored, raw_vault_rows, stage_feed, valid_key_view, with_digests, without_digests
 from hubsat.sources.feeds import newest_batch, only_batch
 from hubsat.sources.schemas import SNAPSHOT_TS
 from hubsat.sources.sinks import scratch_folder
@@ -128,7 +129,7 @@ class VaultStore:
         """Rows of an insert-only table stored at or before ``when``; parts that begin later are not opened."""
         if name not in self.tables.tables:
             raise KeyError(f"{name} has not been loaded into {self.root}")
-        return self.tables.between(name, last=when.isoformat(sep=" ")).where(F.col(LOAD_TIME_COLUMN[name]) <= timestamp_ntz_lit(when))
+        return as_read(name, self.tables.between(name, last=when.isoformat(sep=" "))).where(F.col(LOAD_TIME_COLUMN[name]) <= timestamp_ntz_lit(when))
 
     def table(self, name: str) -> DataFrame:
         """A stored dataset, or a view computed over stored datasets."""
@@ -142,7 +143,9 @@ class VaultStore:
             raise KeyError(f"{name} has not been loaded into {self.root}")
         if name in NEWEST:  # its parts also hold rows that later ones have replaced
             return latest_with_ties(df, bucket_key(NEWEST[name]))
-        return with_digests(without_digests(df, STAGES[name]), STAGES[name]) if name in STAGES else df
+        if name == "fact_lineitem":
+            return df if "lineitem_hk" in df.columns else marts.with_hash_keys(df)
+        return with_digests(without_digests(df, STAGES[name]), STAGES[name]) if name in STAGES else as_read(name, df)
 
     __call__ = table
 
@@ -150,6 +153,9 @@ class VaultStore:
         """What views of the current state read: of a satellite, each key's newest rows."""
         return self.table(newest_of(name) if name in VERSIONED else name)
 
+    def _count(self, name: str) -> int:
+        return (bdv_partsupp_actual(self._newest, to_count=True) if name == "bdv_partsupp_actual" else self.table(name)).count()
+
     # ------------------------------------------------------------ writing
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -170,7 +176,7 @@ class VaultStore:
 
     def _appended(self, name: str, rows: DataFrame) -> dict[str, Table]:
         """The dataset with more rows, and its newest rows after that; not committed yet."""
-        new = self.tables.write(name, rows, bucket_key(name), self._buckets(name), LOAD_TIME_COLUMN[name])
+        new = self.tables.write(name, as_stored(name, rows), bucket_key(name), self._buckets(name), LOAD_TIME_COLUMN[name])
         found = {name: self.tables.extended(name, new)}
         if name in VERSIONED and (new.rows or newest_of(name) not in self.tables.tables):
             added = self.tables.frame(name, new).drop(PART)
@@ -241,7 +247,7 @@ class VaultStore:
     def renew(self, name: str, stage: Callable[[str], DataFrame]) -> None:
         """Load a dataset anew from every batch that ``stage`` gives."""
         rows = raw_vault_rows(name, stage, None, self.read("hub_nation") if name == "link_customer_nation" else None)
-        self.tables.commit({name: self.tables.write(name, rows, bucket_key(name), self._buckets(name), LOAD_TIME_COLUMN[name])})
+        self.tables.commit({name: self.tables.write(name, as_stored(name, rows), bucket_key(name), self._buckets(name), LOAD_TIME_COLUMN[name])})
 
     def drop_keys(self, names: Iterable[str], hk: str, keys: DataFrame) -> None:
         """Remove all rows of some keys."""
@@ -260,7 +266,7 @@ class VaultStore:
         if PART in stored.columns:
             touched = {row[0] for row in stored.join(keys, hk, "left_semi").select(PART).distinct().collect()}
         parts = {kept: tuple(p for p in table.parts if (p.folder.rpartition("=")[2] not in touched) == kept) for kept in (True, False)}
-        new = self.tables.write(name, rows, bucket_key(name), table.buckets, LOAD_TIME_COLUMN[name])
+        new = self.tables.write(name, as_stored(name, rows), bucket_key(name), table.buckets, LOAD_TIME_COLUMN[name])
         added, left = self.tables.frame(name, new).drop(PART), new
         if touched:
             merged = self.tables.frame(name, replace(table, parts=parts[False])).drop(PART).join(keys, hk, "left_anti").unionByName(added)
@@ -307,11 +313,11 @@ class VaultStore:
             return {}
         if name in REBUILT_VAULT:
             buckets = self._buckets(name)
-            return {name: self.tables.write(name, raw_vault_rows(name, self.table, parts=buckets), bucket_key(name), buckets)}
+            return {name: self.tables.write(name, as_stored(name, raw_vault_rows(name, self.table, parts=buckets)), bucket_key(name), buckets)}
         if name == "dim_date":
             rows = marts.dim_date(self.spark, self.calendar_start, self.calendar_days)
         elif name == "fact_lineitem":
-            rows = marts.fact_lineitem(self.table, self.calendar_start, self.calendar_days, marts.exception_lookup).sortWithinPartitions("order_date_key")
+            rows = marts.fact_rows(self.table, self.calendar_start, self.calendar_days, marts.exception_lookup).sortWithinPartitions("order_date_key")
         else:
             rows = marts.MART_BUILDERS[name](self.table)
         return {name: self.tables.write(name, rows)}
@@ -326,7 +332,7 @@ class VaultStore:
         def one(name: str) -> Built:
             try:
                 made = make(name)
-                rows = made[name].rows if name in made else self.table(name).count() if count else None
+                rows = made[name].rows if name in made else self._count(name) if count else None
                 self.tables.commit(made, {f"built {name}": rows} if notes else None)
                 return Built(name, SUCCESS, rows)
             except ConcurrentCommit:
@@ -453,7 +459,7 @@ class VaultStore:
     def row_counts(self, names: Sequence[str] = VAULT_AND_MARTS) -> dict[str, int]:
         """Row count of each dataset; those of stored tables were taken when they were written."""
         stored = self.tables.tables
-        counts = _in_parallel([(lambda name=name: stored[name].rows if name in stored else self.table(name).count()) for name in names])
+        counts = _in_parallel([(lambda name=name: stored[name].rows if name in stored else self._count(name)) for name in names])
         return dict(zip(names, counts))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hubsat.operators.current import key_lookup, latest_with_ties
 from hubsat.plans import checks, marts, repairs
-from hubsat.plans.model import BUSINESS_VAULT, INCREMENTAL, VAULT_AND_MARTS, VERSIONED, bucket_key
+from hubsat.plans.model import BUSINESS_VAULT, INCREMENTAL, LINKS, VAULT_AND_MARTS, VERSIONED, bucket_key
 from hubsat.plans.runner import VaultStore, all_batch_times, newest_of
 from hubsat.plans.vault import LazyVault
 from hubsat.sources.feeds import only_batch, read_feeds
@@ -46,6 +46,19 @@ def test_newest_rows_follow_every_load(loaded):
         assert_same_rows(store.table(newest_of(name)).select(*expected.columns).collect(), expected.collect(), name)
 
 
+def test_digests_of_other_columns_are_made_when_tables_are_read(spark, loaded):
+    feeds, store = loaded
+    whole = LazyVault(spark, feeds)
+    made = {name: {hk for hk, _ in spec.parents} for name, spec in LINKS.items()} | {
+        "sat_lineitem_details": {"lineitem_hashdiff"}, "fact_lineitem": {"supplier_hk", "part_hk", "customer_hk", "lineitem_hk"},
+    }
+    for name, digests in made.items():
+        expected = whole.table(name)
+        assert not digests & set(store.read(name).columns) and store.table(name).columns == expected.columns, name
+        assert_same_rows(store.table(name).collect(), expected.collect(), name)
+    assert store.row_counts(["bdv_partsupp_actual"]) == {"bdv_partsupp_actual": whole.table("bdv_partsupp_actual").count()}
+
+
 def test_loads_do_not_shuffle_what_is_stored(spark, loaded):
     """The scan of a stored table reaches its join without an exchange in between."""
     _, store = loaded
