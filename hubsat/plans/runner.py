@@ -231,15 +231,23 @@ class VaultStore:
         self.tables.commit(changed)
 
     def reload_loads(self, names: Iterable[str], stage: Callable[[str], DataFrame], moment: dt.datetime) -> None:
-        """Load all keys anew that have a row of the load at ``moment``."""
+        """Load all keys anew that have a row of the load at ``moment``.
+
+        What ``stage`` gives is dealt by key once, before digests are made, and so meets the stored keys where they lie.
+        """
 
         def one(name: str) -> None:
             key, at = bucket_key(name), timestamp_ntz_lit(moment)
             keys = self.tables.between(name, str(moment), str(moment)).where(F.col(LOAD_TIME_COLUMN[name]) == at).select(key).distinct()
+            buckets = self.tables.tables[name].buckets
+
+            def dealt(source: str) -> DataFrame:
+                return with_digests(without_digests(stage(source), STAGES[source]), STAGES[source], key, buckets).join(keys, key, "left_semi")
+
             if name.startswith(("hub_", "link_")) and name not in VERSIONED:  # their hash keys are made while loading
-                rows = raw_vault_rows(name, stage).join(keys, key, "left_semi")
+                rows = raw_vault_rows(name, stage, parts=buckets).join(keys, key, "left_semi")
             else:
-                rows = raw_vault_rows(name, lambda source: stage(source).join(keys, key, "left_semi"))
+                rows = raw_vault_rows(name, dealt)
             self.tables.commit(self._reloaded(name, rows, key, keys))
 
         _in_parallel([(lambda name=name: one(name)) for name in names])
@@ -267,11 +275,12 @@ class VaultStore:
             touched = {row[0] for row in stored.join(keys, hk, "left_semi").select(PART).distinct().collect()}
         parts = {kept: tuple(p for p in table.parts if (p.folder.rpartition("=")[2] not in touched) == kept) for kept in (True, False)}
         new = self.tables.write(name, as_stored(name, rows), bucket_key(name), table.buckets, LOAD_TIME_COLUMN[name])
-        added, left = self.tables.frame(name, new).drop(PART), new
-        if touched:
-            merged = self.tables.frame(name, replace(table, parts=parts[False])).drop(PART).join(keys, hk, "left_anti").unionByName(added)
-            left = self.tables.write(name, merged, bucket_key(name), table.buckets, LOAD_TIME_COLUMN[name])
-        found = {name: replace(table, parts=tuple(sorted(parts[True] + left.parts, key=lambda p: p.first or "")))}
+        added, left = self.tables.frame(name, new).drop(PART), new.parts
+        if touched:  # the other keys' rows in these parts get a part of their own, so that new rows are written once
+            others = self.tables.frame(name, replace(table, parts=parts[False])).drop(PART).join(keys, hk, "left_anti")
+            left += self.tables.write(name, others, bucket_key(name), table.buckets, LOAD_TIME_COLUMN[name]).parts
+        filled = [part for part in parts[True] + left if part.rows] or new.parts
+        found = {name: replace(table, parts=tuple(sorted(filled, key=lambda p: p.first or "")))}
         if name in VERSIONED:
             found[newest_of(name)] = self._newest_after(name, added, keys)
         return found

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from hubsat.operators.current import key_lookup, latest_with_ties
 from hubsat.plans import checks, marts, repairs
-from hubsat.plans.model import BUSINESS_VAULT, INCREMENTAL, LINKS, VAULT_AND_MARTS, VERSIONED, bucket_key
+from hubsat.plans.model import BUSINESS_VAULT, INCREMENTAL, LINKS, STAGES, VAULT_AND_MARTS, VERSIONED, bucket_key
+from hubsat.plans.raw_vault import raw_vault_rows, stage_feed
 from hubsat.plans.runner import VaultStore, all_batch_times, newest_of
 from hubsat.plans.vault import LazyVault
 from hubsat.sources.feeds import only_batch, read_feeds
@@ -205,3 +206,22 @@ def test_uniqueness_is_tested_by_short_hashes_first(spark):
     assert {row.customer_nk for row in suspects("dim_customer", "customer_hk").collect()} == {1, 2}
     for report in (checks.test_results, checks.failing_rows):
         assert_same_rows(report(tables.__getitem__, suspects).collect(), report(tables.__getitem__).collect())
+
+
+def test_keys_of_a_withdrawn_load_are_written_once(spark, monkeypatch):
+    feeds, store = read_feeds(spark, data_dir("sf0.001"), ["orders"]), VaultStore.fresh(spark, "reloaded")
+    times, names, written = all_batch_times(feeds)[:3], ["hub_order", "sat_order"], []
+    for batch_ts in times:
+        store.stage_batch({n: only_batch(df, batch_ts) for n, df in feeds.items()})
+        store.load_incremental(names)
+
+    def stage(_):
+        return stage_feed(feeds["orders"].where(F.col("snapshot_ts").isin(times[0], times[2])), STAGES["stage_orders"])
+
+    write = store.tables.write
+    monkeypatch.setattr(store.tables, "write", lambda name, *args, **kwargs: written.append((name, write(name, *args, **kwargs))) or written[-1][1])
+    store.reload_loads(names, stage, times[1])
+    for name in names:
+        expected = raw_vault_rows(name, stage)
+        assert_same_rows(store.table(name).select(*expected.columns).collect(), expected.collect(), name)
+        assert {part for at, table in written if at == name for part in table.parts if part.rows} <= set(store.tables.tables[name].parts), name
